@@ -41,13 +41,11 @@ def read_rollup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv_dictionary(dictionary: DataFrame, path: str) -> None:
-    """Write ``pattern, note`` as a headerless CSV; quoting keeps spaces, tabs and commas exact."""
+    """Write ``pattern, note`` as a headerless CSV: an empty pattern is written ``""``, a null one as nothing."""
     (
         dictionary.select("pattern", "note")
-        .coalesce(1)
         .write.mode("errorifexists")
         .option("header", False)
-        .option("quoteAll", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -56,10 +54,15 @@ def write_csv_dictionary(dictionary: DataFrame, path: str) -> None:
 
 
 def read_csv_dictionary(spark: SparkSession, path: str) -> DataFrame:
-    """The dictionary as the first column of a headerless CSV file, values exactly as written."""
+    """The dictionary as the first column of a headerless CSV file, values exactly as written.
+
+    A quoted empty field is the empty pattern and an unquoted empty field is null:
+    the null marker is set to a character no dictionary holds, so ``""`` stays ''.
+    """
     return (
         spark.read.schema(CSV_DICTIONARY_SCHEMA)
         .option("header", False)
+        .option("nullValue", "\u0000")
         .option("escape", '"')
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
