@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logmotifs.functions.text import contains_literal
 from logmotifs.functions.time import bucket_start, seconds
+from logmotifs.storage import cut_lineage
 
 # Largest dictionary broadcast in one piece.  A larger one is matched in hash-split
 # chunks of about half this size, each broadcast on its own.
@@ -87,6 +88,7 @@ def match_as_of(messages: DataFrame, dictionaries: DataFrame, bucket_s: int = 60
         "pattern",
         F.explode(F.sequence(first_bucket, last_bucket, F.lit(us).cast("bigint"))).alias("_bucket"),
     ).unionByName(open_.select("valid_from", "valid_to", "pattern", F.lit(_OPEN_BUCKET).cast("bigint").alias("_bucket")))
+    expanded = cut_lineage(expanded)
 
     bucket = F.unix_micros(bucket_start(F.col("event_time"), us))
     if open_start is not None:

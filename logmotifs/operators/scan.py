@@ -19,19 +19,27 @@ def _block_offsets(df: DataFrame, block: str, value: str, agg, fill) -> DataFram
     return per_block.select(block, F.coalesce(agg("_block_value").over(before), fill).alias("_block_start"))
 
 
-def running_total(df: DataFrame, order: list[str], value: str, block: Column, out: str) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over all rows up to and including this one in ``order``.
+def running_totals(df: DataFrame, order: list[str], sums: dict[str, str], block: Column) -> DataFrame:
+    """Add, for each ``out: value`` in ``sums``, ``out`` = sum of ``value`` over rows up to and including this one.
 
-    ``block`` must be non-decreasing along ``order`` (for example a day of a time column).
+    ``block`` must be non-decreasing along ``order`` (for example the day of a time column).
     """
     df = df.withColumn("_block", block)
-    offsets = _block_offsets(df, "_block", value, F.sum, F.lit(0))
+    per_block = df.groupBy("_block").agg(*[F.sum(v).alias(f"_b_{o}") for o, v in sums.items()])
+    # One row per block: the global scan over block summaries is tiny by construction.
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(
+        "_block", *[F.coalesce(F.sum(f"_b_{o}").over(before), F.lit(0)).alias(f"_s_{o}") for o in sums])
     within = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        df.join(F.broadcast(offsets), "_block")
-        .withColumn(out, F.col("_block_start") + F.sum(value).over(within))
-        .drop("_block", "_block_start")
-    )
+    out = df.join(F.broadcast(offsets), "_block")
+    for o, v in sums.items():
+        out = out.withColumn(o, F.col(f"_s_{o}") + F.sum(v).over(within))
+    return out.drop("_block", *[f"_s_{o}" for o in sums])
+
+
+def running_total(df: DataFrame, order: list[str], value: str, block: Column, out: str) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over all rows up to and including this one in ``order``."""
+    return running_totals(df, order, {out: value}, block)
 
 
 def running_max_before(df: DataFrame, order: list[str], value: str, block: Column, out: str) -> DataFrame:
