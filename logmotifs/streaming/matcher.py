@@ -27,8 +27,8 @@ from logmotifs.operators.decode import rejects
 from logmotifs.operators.matching import match_bounded
 from logmotifs.params import DEFAULTS, Params
 from logmotifs.storage import cut_lineage
-from logmotifs.streaming.state import (BatchStore, Progress, decode_batch, new_messages, remember_keys,
-                                       with_lateness)
+from logmotifs.streaming.state import (BatchStore, Progress, decode_batch, new_messages, read_partials,
+                                       remember_keys, with_lateness, write_partials)
 
 HIT_COLUMNS = ["id", "time", "pattern", "occurrence"]
 ROLLUP_COLUMNS = ["window_start", "time", "pattern", "occurrence"]
@@ -85,8 +85,8 @@ class StreamingMatcher:
                    .withColumn("window_start", bucket_start(F.col("event_time"), us))
                    .groupBy("window_start", "pattern")
                    .agg(F.min("time").alias("time"), F.count(F.lit(1)).alias("occurrence"))
-                   .withColumn("w", F.unix_seconds("window_start")))
-        self.store.write(partial, "rollup_partials", batch_id, partition_by=["w"])
+                   .withColumn("w", F.unix_micros("window_start")))
+        write_partials(self.store, partial, "rollup_partials", batch_id)
 
         batch_max = flagged.agg(F.max("event_time")).first()[0]
         new_max = max([t for t in (carried_max, batch_max) if t is not None], default=None)
@@ -101,13 +101,12 @@ class StreamingMatcher:
         return max_event_time.timestamp() - self.params.match_delay_s - self.params.rollup_window_ms / 1000
 
     def _finalize(self, batch_id: int, after: float | None, upto: float | None) -> None:
-        partials = self.store.read("rollup_partials")
-        if partials is None or upto is None:
+        if upto is None:
+            return
+        closing = read_partials(self.store, "rollup_partials", batch_id,
+                                None if after is None else int(after * 1_000_000), int(upto * 1_000_000))
+        if closing is None:
             return
-        start = F.unix_micros("window_start")
-        closing = partials.where(start <= F.lit(int(upto * 1_000_000)))
-        if after is not None:
-            closing = closing.where(start > F.lit(int(after * 1_000_000)))
         rolled = closing.groupBy("window_start", "pattern").agg(
             F.min("time").alias("time"), F.sum("occurrence").cast("bigint").alias("occurrence"))
         self.store.write(rolled.select(*ROLLUP_COLUMNS), "rollup", batch_id)

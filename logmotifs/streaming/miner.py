@@ -24,8 +24,8 @@ from logmotifs.operators import mining
 from logmotifs.operators.decode import rejects
 from logmotifs.params import DEFAULTS, Params
 from logmotifs.storage import cut_lineage
-from logmotifs.streaming.state import (BatchStore, Progress, decode_batch, new_messages, remember_keys,
-                                       with_lateness)
+from logmotifs.streaming.state import (BatchStore, Progress, decode_batch, new_messages, read_partials,
+                                       remember_keys, with_lateness, write_partials)
 
 RANKED_COLUMNS = ["time", "pattern", "occurrence", "score", "rank"]
 
@@ -55,7 +55,7 @@ class StreamingMiner:
         self.store.write(rejects(flagged), "rejects", batch_id)
         kept = flagged.where(~F.col("late") & F.col("log").isNotNull())
         partial = mining.phrase_counts(kept, p.max_tokens).withColumn("w", F.unix_seconds("window_end"))
-        self.store.write(partial, "partials", batch_id, partition_by=["w"])
+        write_partials(self.store, partial, "partials", batch_id)
         self.store.write(flagged.where("late").select("topic", "partition", "offset", "event_time",
                                                       "window_end", "watermark"), "late", batch_id)
         batch_max = flagged.agg(F.max("event_time")).first()[0]
@@ -70,13 +70,11 @@ class StreamingMiner:
         return None if s is None else s - self.delay_s
 
     def _finalize(self, batch_id: int, after: int | None, upto: int | None) -> None:
-        partials = self.store.read("partials")
-        if partials is None or upto is None:
+        if upto is None:
             return
-        closing = partials.where(F.col("w") <= upto)
-        if after is not None:
-            closing = closing.where(F.col("w") > after)
-        self.store.write(self._rank(closing), "ranked", batch_id)
+        closing = read_partials(self.store, "partials", batch_id, after, upto)
+        if closing is not None:
+            self.store.write(self._rank(closing), "ranked", batch_id)
 
     def _rank(self, partials: DataFrame) -> DataFrame:
         p = self.params
