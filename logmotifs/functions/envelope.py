@@ -29,28 +29,40 @@ def _is_number(type_name: Column) -> Column:
     return type_name.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | type_name.startswith("DECIMAL")
 
 
-def decoded_fields(value: Column) -> Column:
-    """Struct ``(is_object, log, time, reason)`` decoded from the raw message bytes.
+def parse(value: Column) -> Column:
+    """The message bytes parsed once into a VARIANT (null when they are not valid JSON)."""
+    return F.try_parse_json(value.cast("string"))
+
+
+def is_object(value: Column, parsed: Column) -> Column:
+    """True when the bytes are one valid JSON object."""
+    return parsed.isNotNull() & F.ltrim(value.cast("string"), F.lit(_JSON_SPACE)).startswith("{")
+
+
+def fields_of(parsed: Column, object_flag: Column) -> Column:
+    """Struct ``(log, time, reason)`` read from a parsed message.
 
-    * is_object: the bytes are one valid JSON object.
     * log: the "log" field if it is a string (exact, untrimmed), the number's text if it is a number, else null.
     * time: the "timestamp" field if it is a JSON number, as a timestamp truncated to whole milliseconds.
     * reason: why the message cannot be used ('not_json', 'no_log', 'no_timestamp') or null if usable.
     """
-    text = value.cast("string")
-    parsed = F.try_parse_json(text)
-    is_object = parsed.isNotNull() & F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{")
     log_v = F.try_variant_get(parsed, "$.log", "variant")
     ts_v = F.try_variant_get(parsed, "$.timestamp", "variant")
     log_type = F.schema_of_variant(log_v)
     ts_type = F.schema_of_variant(ts_v)
     log_is_text = (log_type == "STRING") | _is_number(log_type)
-    log = F.when(is_object & log_is_text, F.try_variant_get(log_v, "$", "string"))
+    log = F.when(object_flag & log_is_text, F.try_variant_get(log_v, "$", "string"))
     epoch = F.try_variant_get(ts_v, "$", "decimal(38,18)")
-    time = F.when(is_object & _is_number(ts_type), epoch_seconds_to_millis_timestamp(epoch))
+    time = F.when(object_flag & _is_number(ts_type), epoch_seconds_to_millis_timestamp(epoch))
     reason = (
-        F.when(~is_object, F.lit(NOT_JSON))
+        F.when(~object_flag, F.lit(NOT_JSON))
         .when(log.isNull(), F.lit(NO_LOG))
         .when(time.isNull(), F.lit(NO_TIMESTAMP))
     )
-    return F.struct(is_object.alias("is_object"), log.alias("log"), time.alias("time"), reason.alias("reason"))
+    return F.struct(log.alias("log"), time.alias("time"), reason.alias("reason"))
+
+
+def decoded_fields(value: Column) -> Column:
+    """Struct ``(log, time, reason)`` decoded straight from the raw message bytes (for single expressions)."""
+    parsed = parse(value)
+    return fields_of(parsed, is_object(value, parsed))

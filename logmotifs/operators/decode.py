@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logmotifs.functions.envelope import decoded_fields
+from logmotifs.functions.envelope import fields_of, is_object, parse
 from logmotifs.sources.tables import ARRIVAL_ORDER, MESSAGE_KEY
 
 
+MESSAGE_COLUMNS = [*MESSAGE_KEY, "timestamp", "value"]
+
+
 def distinct_messages(records: DataFrame) -> DataFrame:
     """Drop re-read copies: rows sharing (topic, partition, offset) are the same message.
 
-    A retried send under a new offset is a different message and stays.  One hash
-    shuffle on the message key, which is unique per message and so never skewed.
+    Copies are whole-row repeats, so a distinct over the columns the jobs read keeps
+    exactly one row per message key.  That runs as a hash aggregate (keys only, no
+    buffer) with map-side dedupe, where a keyed first() over the binary value would
+    need a sort on both sides of the shuffle.  A retried send under a new offset is
+    a different message and stays.
     """
-    return records.dropDuplicates(MESSAGE_KEY)
+    return records.select(*MESSAGE_COLUMNS).distinct()
 
 
 def first_arrivals(records: DataFrame) -> DataFrame:
@@ -29,23 +35,30 @@ def first_arrivals(records: DataFrame) -> DataFrame:
 def decode(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """Decode envelopes into event_time (record time), time (payload time), log, ok and reason.
 
-    ok is true when both log and time are present; an empty log is usable.
+    ok is true when both log and time are present; an empty log is usable.  The JSON
+    is parsed once per message into a VARIANT column, and the fields come out of a
+    one-row generator: filters on them (usable only, log present) stay above it, so
+    Spark never pushes a copy of the parse below the dedupe or evaluates it twice.
     """
-    d = decoded_fields(F.col("value"))
     extra = [c for c in messages.columns if c.startswith("_")]
+    keep = ["topic", "partition", "offset", "timestamp", *(["value"] if keep_value else []), *extra]
+    parsed = messages.select(*keep, *([] if keep_value else ["value"]), parse(F.col("value")).alias("_json"))
+    parsed = parsed.select(*keep, "_json", is_object(F.col("value"), F.col("_json")).alias("_is_object"))
+    fields = F.inline(F.array(fields_of(F.col("_json"), F.col("_is_object"))))
+    decoded = parsed.select(*keep, fields)
     cols = [
         "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("event_time"),
-        d["time"].alias("time"),
-        d["log"].alias("log"),
-        d["reason"].isNull().alias("ok"),
-        d["reason"].alias("reason"),
+        "time",
+        "log",
+        F.col("reason").isNull().alias("ok"),
+        "reason",
     ]
     if keep_value:
         cols.append("value")
-    return messages.select(*cols, *extra)
+    return decoded.select(*cols, *extra)
 
 
 def decoded_messages(records: DataFrame, keep_value: bool = False) -> DataFrame:

@@ -152,3 +152,38 @@ SELECT DISTINCT t, pattern FROM newest WHERE rn <= 40
 """
 
 MINE_AND_MATCH_LOOP_SQL = _as_of_sql(_MINED_BY_TIME_SQL)
+
+
+def dictionary_coverage(spark: SparkSession, tables_dir: str, top_k: int = DEFAULTS.top_k,
+                        window_s: int = DEFAULTS.mine_window_s) -> DataFrame:
+    """Per window of record time: usable messages, those with at least one hit as of their time, and the share.
+
+    A falling share means the traffic has moved away from the phrases the miner last
+    ranked, which is the signal to look at the newest windows' top phrases.
+    """
+    msgs = usable_messages(spark, tables_dir)
+    hits = match_as_of_ranked(msgs, read_ranked_patterns(spark, tables_dir), 2 * top_k)
+    matched = hits.select("topic", "partition", "offset", "event_time").distinct()
+    per_window = mining.with_window_end(msgs, window_s).groupBy("window_end").agg(
+        F.count(F.lit(1)).alias("messages"))
+    hit_window = mining.with_window_end(matched, window_s).groupBy("window_end").agg(
+        F.count(F.lit(1)).alias("matched"))
+    return per_window.join(hit_window, "window_end", "left").select(
+        "window_end",
+        "messages",
+        F.coalesce(F.col("matched"), F.lit(0)).cast("bigint").alias("matched"),
+        (F.coalesce(F.col("matched"), F.lit(0)) / F.col("messages")).cast("double").alias("coverage"),
+    )
+
+
+DICTIONARY_COVERAGE_SQL = f"""
+WITH msgs AS ({_USABLE_SQL}),
+hits AS (SELECT DISTINCT topic, "partition", "offset", event_time FROM ({MATCH_AS_OF_SQL})),
+m AS (SELECT make_timestamp((epoch_us(event_time) // 60000000 + 1) * 60000000) AS window_end, count(*) AS messages
+      FROM msgs GROUP BY ALL),
+h AS (SELECT make_timestamp((epoch_us(event_time) // 60000000 + 1) * 60000000) AS window_end, count(*) AS matched
+      FROM hits GROUP BY ALL)
+SELECT m.window_end, m.messages, CAST(coalesce(h.matched, 0) AS BIGINT) AS matched,
+       coalesce(h.matched, 0) / m.messages AS coverage
+FROM m LEFT JOIN h USING (window_end)
+"""

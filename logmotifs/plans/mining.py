@@ -152,3 +152,27 @@ f AS (SELECT window_end, count(*) AS n FROM ({FREQUENT_PATTERNS_SQL}) GROUP BY A
 SELECT m.window_end, count(*) AS messages, count(log) AS lines, CAST(coalesce(any_value(f.n), 0) AS BIGINT) AS frequent_patterns
 FROM m LEFT JOIN f ON m.window_end = f.window_end GROUP BY m.window_end
 """
+
+
+def pattern_lifetimes(spark: SparkSession, tables_dir: str, min_occurrence: int = DEFAULTS.min_occurrence,
+                      top_k: int = DEFAULTS.top_k, window_s: int = DEFAULTS.mine_window_s) -> DataFrame:
+    """For every phrase that reached a window's top K: first and last such window, how many, and its best rank.
+
+    New entries point at messages that only started to recur; long-lived ones are
+    the steady background a dashboard can fold away.
+    """
+    ranked = top_patterns(spark, tables_dir, min_occurrence=min_occurrence, top_k=top_k, window_s=window_s)
+    return ranked.groupBy("pattern").agg(
+        F.min("time").alias("first_seen"),
+        F.max("time").alias("last_seen"),
+        F.count(F.lit(1)).alias("windows"),
+        F.min("rank").alias("best_rank"),
+        F.sum("occurrence").cast("bigint").alias("occurrences"),
+    )
+
+
+PATTERN_LIFETIMES_SQL = f"""
+SELECT pattern, min(time) AS first_seen, max(time) AS last_seen, count(*) AS windows, min(rank) AS best_rank,
+       CAST(sum(occurrence) AS BIGINT) AS occurrences
+FROM ({TOP_PATTERNS_SQL}) GROUP BY pattern
+"""

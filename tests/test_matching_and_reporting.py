@@ -31,6 +31,16 @@ def test_matches_duckdb(spark, which, job, sql):
 def test_mine_and_match_loop_low_threshold(spark):
     """With a threshold the small tables reach, mined phrases feed later messages only."""
     d = tables_dir("odd")
-    got = matching.mine_and_match_loop(spark, d, min_occurrence=300)
-    sql = matching.MINE_AND_MATCH_LOOP_SQL
-    assert_same(got, d, sql)
+    got = matching.mine_and_match_loop(spark, d, min_occurrence=20)
+    sql = matching.MINE_AND_MATCH_LOOP_SQL.replace(">= 300", ">= 20")
+    assert assert_same(got, d, sql) > 0
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_domain_summaries_match_duckdb(spark, which):
+    from logmotifs.plans import mining
+
+    d = tables_dir(which)
+    assert assert_same(matching.dictionary_coverage(spark, d), d, matching.DICTIONARY_COVERAGE_SQL) > 0
+    assert_same(mining.pattern_lifetimes(spark, d, min_occurrence=20), d,
+                mining.PATTERN_LIFETIMES_SQL.replace(">= 300", ">= 20"))
