@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logmotifs.operators import decode as dec
 from logmotifs.sources.tables import read_log_records
 
-# Decoding the envelope in DuckDB, shared by the reference SQL of every query over
+# Decoding the envelope in DuckDB, shared by the DuckDB statements of every query over
 # the topic: one row per distinct message key; json type names decide the fields.
 DECODED_MESSAGES_SQL = """
 WITH records AS (

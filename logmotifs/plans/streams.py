@@ -13,10 +13,10 @@ import time as _time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmotifs.operators.decode import decode, first_arrivals
+from logmotifs.operators.decode import first_arrivals
 from logmotifs.params import DEFAULTS, Params
 from logmotifs.plans.ingest import published_envelopes
-from logmotifs.sources.tables import read_log_records, table_path
+from logmotifs.sources.tables import ARRIVAL_ORDER, read_log_records, table_path
 from logmotifs.storage import new_folder
 from logmotifs.streaming.matcher import StreamingMatcher, start_matcher
 from logmotifs.streaming.miner import StreamingMiner, start_miner
@@ -67,8 +67,10 @@ def match_rollup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_late_rows(spark: SparkSession, tables_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """The messages the streaming miner drops as late, with their window end and the watermark they met."""
-    records = read_log_records(spark, tables_dir, with_position=True)
-    flagged = with_lateness(decode(first_arrivals(records)), None, params.mine_window_s, params.mine_delay_s)
+    # Only the key, record time and arrival position matter; the message bodies never leave the scan.
+    records = read_log_records(spark, tables_dir, with_position=True).select(
+        "topic", "partition", "offset", F.col("timestamp").alias("event_time"), *ARRIVAL_ORDER)
+    flagged = with_lateness(first_arrivals(records), None, params.mine_window_s, params.mine_delay_s)
     return flagged.where("late").select("topic", "partition", "offset", "event_time", "window_end", "watermark")
 
 
@@ -128,7 +130,7 @@ SELECT pattern, CAST(sum(occurrence) AS BIGINT) AS occurrences, max(id) AS max_i
 
 
 def late_rows_sql(log_records: str = "log_records") -> str:
-    """Reference SQL of the late rule over a relation with a file row number ``row_no`` (arrival order)."""
+    """DuckDB statement of the late rule over a relation with a file row number ``row_no`` (arrival order)."""
     return f"""
 WITH firsts AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY row_no) AS k

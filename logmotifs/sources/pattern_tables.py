@@ -70,3 +70,42 @@ def read_csv_dictionary(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
         .select("pattern")
     )
+
+
+# Insert batch sizes of the database sinks: hits are sent 100 rows per round trip, rollup rows 10.
+HIT_BATCH_SIZE = 100
+ROLLUP_BATCH_SIZE = 10
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int, properties: dict[str, str] | None = None) -> None:
+    """Append rows to a database table in insert batches of ``batch_size`` (one connection per task)."""
+    writer = df.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", batch_size)
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    writer.mode("append").save()
+
+
+def read_jdbc(spark: SparkSession, url: str, query_or_table: str, properties: dict[str, str] | None = None,
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              partitions: int | None = None) -> DataFrame:
+    """Read a database table or query; with a numeric ``partition_column`` the read is split over tasks.
+
+    Pass the dictionary query itself (newest rows first, limited) as ``query_or_table``
+    so the database sorts and limits instead of shipping the whole ranked table.
+    """
+    reader = spark.read.format("jdbc").option("url", url)
+    if query_or_table.lstrip().lower().startswith("select"):
+        reader = reader.option("query", query_or_table)
+    else:
+        reader = reader.option("dbtable", query_or_table)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
+                  .option("upperBound", upper).option("numPartitions", partitions))
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    return reader.load()
+
+
+def dictionary_from_list(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    """A static dictionary given inline, as the ``pattern`` column the matchers read."""
+    return spark.createDataFrame([(p,) for p in patterns], "pattern string")
