@@ -69,8 +69,9 @@ class StreamingMatcher:
         p = self.params
         window_s = p.rollup_window_ms / 1000
         carried_max, next_id = self.progress.load(batch_id)
-        msgs = cut_lineage(new_messages(batch, self.store, batch_id))
-        flagged = cut_lineage(with_lateness(decode_batch(msgs), carried_max, window_s, p.match_delay_s))
+        # Reused within this batch only; a lost block is recomputed from the batch's own input.
+        msgs = new_messages(batch, self.store, batch_id).persist()
+        flagged = with_lateness(decode_batch(msgs), carried_max, window_s, p.match_delay_s).persist()
         self.store.write(rejects(flagged), "rejects", batch_id)
 
         usable = flagged.where("ok").select("event_time", "time", "log", "late")
@@ -93,6 +94,8 @@ class StreamingMatcher:
         self._finalize(batch_id, self._closed_until(carried_max), self._closed_until(new_max))
         remember_keys(msgs, self.store, batch_id)
         self.progress.save(batch_id, new_max, next_id + issued)
+        flagged.unpersist()
+        msgs.unpersist()
 
     def _closed_until(self, max_event_time) -> float | None:
         """Seconds starting at or before this epoch time have closed (their end is at or before M - delay)."""

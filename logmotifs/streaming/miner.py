@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from logmotifs.operators import mining
 from logmotifs.operators.decode import rejects
 from logmotifs.params import DEFAULTS, Params
-from logmotifs.storage import cut_lineage
 from logmotifs.streaming.state import (BatchStore, Progress, decode_batch, new_messages, read_partials,
                                        remember_keys, with_lateness, write_partials)
 
@@ -50,8 +49,9 @@ class StreamingMiner:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         p = self.params
         carried_max, next_id = self.progress.load(batch_id)
-        msgs = cut_lineage(new_messages(batch, self.store, batch_id))
-        flagged = cut_lineage(with_lateness(decode_batch(msgs), carried_max, p.mine_window_s, self.delay_s))
+        # Reused within this batch only; a lost block is recomputed from the batch's own input.
+        msgs = new_messages(batch, self.store, batch_id).persist()
+        flagged = with_lateness(decode_batch(msgs), carried_max, p.mine_window_s, self.delay_s).persist()
         self.store.write(rejects(flagged), "rejects", batch_id)
         kept = flagged.where(~F.col("late") & F.col("log").isNotNull())
         partial = mining.phrase_counts(kept, p.max_tokens).withColumn("w", F.unix_seconds("window_end"))
@@ -63,6 +63,8 @@ class StreamingMiner:
         self._finalize(batch_id, self._closed_until(carried_max), self._closed_until(new_max))
         remember_keys(msgs, self.store, batch_id)
         self.progress.save(batch_id, new_max, next_id)
+        flagged.unpersist()
+        msgs.unpersist()
 
     def _closed_until(self, max_event_time) -> int | None:
         """Windows ending at or before this epoch second can receive no more rows."""
