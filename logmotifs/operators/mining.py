@@ -4,10 +4,13 @@ A token is a maximal run of characters other than U+0020; a phrase is 1 to
 ``max_tokens`` consecutive tokens cut verbatim from its line, inner spacing kept.
 Counts are of positions (overlaps count), per epoch-aligned window of record time.
 
-Two equivalent plans are offered:
+Three equivalent plans are offered:
 
 * one pass: explode every phrase of every line, partially aggregate map-side, one
-  shuffle of partial counts, keep those at or above the threshold;
+  shuffle of partial counts, keep those at or above the threshold (also the only
+  plan for counts without a threshold);
+* by runs: count single tokens first and cut phrases only inside runs of frequent
+  tokens, so phrases holding a rare token are never built or shuffled;
 * level-wise: count single tokens, then grow only occurrences whose prefix is
   frequent, one token per level (Apriori).  Every occurrence of a phrase is an
   occurrence of its prefix, so pruning never changes the answer; it shrinks the
@@ -75,6 +78,44 @@ def frequent_patterns(lines: DataFrame, min_occurrence: int = DEFAULTS.min_occur
     return phrase_counts(lines, max_tokens).where(F.col("occurrence") >= min_occurrence)
 
 
+def frequent_patterns_by_runs(lines: DataFrame, keys: list[str], min_occurrence: int = DEFAULTS.min_occurrence,
+                              max_tokens: int = DEFAULTS.max_tokens) -> DataFrame:
+    """Frequent phrases built only from runs of frequent tokens; same rows as ``frequent_patterns``.
+
+    Every occurrence of a phrase holds, at its own position, an occurrence of each of
+    its tokens, so a phrase is never more frequent than its rarest token.  Single
+    tokens are counted first; only positions of frequent tokens are kept (a semi
+    join, broadcast below a fixed bound) and regrouped per line (``keys`` identify a
+    line); phrases are then cut only inside runs of consecutive kept positions.
+    Phrases with an id, number or address in them are never built or shuffled,
+    which is most of what a one-pass count would send through the shuffle.
+    """
+    tokens = lines.select(*keys, "window_end", F.posexplode(pieces(F.col("log"))).alias("pos0", "piece"))
+    tokens = tokens.withColumn("token", token_of(F.col("piece")))
+    singles = (tokens.groupBy("window_end", "token").agg(F.count(F.lit(1)).alias("n"))
+               .where(F.col("n") >= min_occurrence).select("window_end", "token"))
+    singles = cut_lineage(singles)
+    if singles.count() <= BROADCAST_FREQUENT_ROWS:
+        singles = F.broadcast(singles)
+    kept = tokens.join(singles, ["window_end", "token"], "left_semi")
+    runs = kept.groupBy(*keys, "window_end").agg(
+        F.sort_array(F.collect_list(F.struct("pos0", "piece"))).alias("run"))
+    starts = runs.select("window_end", "run", F.posexplode("run").alias("i0", "first"))
+    longest = F.least(F.lit(max_tokens), F.size("run") - F.col("i0"))
+    spans = starts.select("window_end", "run", "i0", "first",
+                          F.explode(F.sequence(F.lit(1), longest)).alias("num_tokens"))
+    last = F.element_at(F.col("run"), F.col("i0") + F.col("num_tokens"))
+    consecutive = spans.where(last["pos0"] - F.col("first")["pos0"] == F.col("num_tokens") - 1)
+    phrases = consecutive.select(
+        "window_end",
+        F.col("num_tokens").cast("int").alias("num_tokens"),
+        F.ltrim(F.array_join(F.transform(F.slice("run", F.col("i0") + 1, F.col("num_tokens")), lambda x: x["piece"]),
+                             "")).alias("pattern"),
+    )
+    return (phrases.groupBy("window_end", "pattern", "num_tokens").agg(F.count(F.lit(1)).alias("occurrence"))
+            .where(F.col("occurrence") >= min_occurrence))
+
+
 def frequent_patterns_levelwise(lines: DataFrame, min_occurrence: int = DEFAULTS.min_occurrence,
                                 max_tokens: int = DEFAULTS.max_tokens) -> DataFrame:
     """Breadth-first mining: level n+1 grows only the occurrences of frequent level-n phrases.

@@ -39,9 +39,13 @@ def phrase_counts(spark: SparkSession, tables_dir: str, window_s: int = DEFAULTS
 
 def frequent_patterns(spark: SparkSession, tables_dir: str, min_occurrence: int = DEFAULTS.min_occurrence,
                       window_s: int = DEFAULTS.mine_window_s, max_tokens: int = DEFAULTS.max_tokens) -> DataFrame:
-    """Phrases with at least ``min_occurrence`` occurrences in their window (one-pass plan)."""
+    """Phrases with at least ``min_occurrence`` occurrences in their window.
+
+    Built from runs of frequent tokens: the same rows as counting every phrase,
+    without building or shuffling the phrases that hold a rare token.
+    """
     lines = mined_lines(spark, tables_dir, window_s)
-    return mining.frequent_patterns(lines, min_occurrence, max_tokens).select(
+    return mining.frequent_patterns_by_runs(lines, MESSAGE_KEY, min_occurrence, max_tokens).select(
         "window_end", "pattern", "num_tokens", "occurrence")
 
 
@@ -77,7 +81,7 @@ def window_counts(spark: SparkSession, tables_dir: str, min_occurrence: int = DE
     )
     lines = msgs.where(F.col("log").isNotNull())
     frequent = (
-        mining.frequent_patterns(lines, min_occurrence, max_tokens)
+        mining.frequent_patterns_by_runs(lines, MESSAGE_KEY, min_occurrence, max_tokens)
         .groupBy("window_end")
         .agg(F.count(F.lit(1)).alias("frequent_patterns"))
     )

@@ -62,6 +62,9 @@ def test_levelwise_equals_one_pass_on_edges(spark):
     lvl = sorted(map(tuple, mining.frequent_patterns_levelwise(df, 2).select(
         "pattern", "num_tokens", "occurrence").collect()))
     assert one == lvl
+    runs = sorted(map(tuple, mining.frequent_patterns_by_runs(df, ["line_id"], 2).select(
+        "pattern", "num_tokens", "occurrence").collect()))
+    assert one == runs
 
 
 def test_dictionary_reaches_back(spark):

@@ -38,8 +38,8 @@ def model_counts(rows, max_tokens=10):
 
 
 def frame(spark, rows):
-    df = spark.createDataFrame([(T0 + dt.timedelta(seconds=s), line) for s, line in rows],
-                               "event_time timestamp, log string")
+    df = spark.createDataFrame([(i, T0 + dt.timedelta(seconds=s), line) for i, (s, line) in enumerate(rows)],
+                               "line_id long, event_time timestamp, log string")
     return mining.with_window_end(df, 60)
 
 
@@ -54,6 +54,9 @@ def test_mining_matches_python_model(spark, rows, threshold):
     levels = {(r.window_end, r.pattern, r.num_tokens): r.occurrence
               for r in mining.frequent_patterns_levelwise(df, threshold).collect()}
     assert levels == want
+    runs = {(r.window_end, r.pattern, r.num_tokens): r.occurrence
+            for r in mining.frequent_patterns_by_runs(df, ["line_id"], threshold).collect()}
+    assert runs == want
     for (end, pattern, n), count in one.items():
         if n > 1:
             first = re.findall(" *[^ ]+", pattern)[0].lstrip(" ")
