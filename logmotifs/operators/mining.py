@@ -78,6 +78,27 @@ def frequent_patterns(lines: DataFrame, min_occurrence: int = DEFAULTS.min_occur
     return phrase_counts(lines, max_tokens).where(F.col("occurrence") >= min_occurrence)
 
 
+def _frequent_token_runs(lines: DataFrame, keys: list[str], min_occurrence: int):
+    """Frequent single tokens per window, and each line's frequent-token positions as a sorted run array."""
+    tokens = lines.select(*keys, "window_end", F.posexplode(pieces(F.col("log"))).alias("pos0", "piece"))
+    tokens = tokens.withColumn("token", token_of(F.col("piece")))
+    singles = cut_lineage(
+        tokens.groupBy("window_end", "token").agg(F.count(F.lit(1)).alias("occurrence"))
+        .where(F.col("occurrence") >= min_occurrence))
+    size = singles.count()
+    keep = singles.select("window_end", "token")
+    if size <= BROADCAST_FREQUENT_ROWS:
+        keep = F.broadcast(keep)
+    kept = tokens.join(keep, ["window_end", "token"], "left_semi")
+    runs = kept.groupBy(*keys, "window_end").agg(F.sort_array(F.collect_list(F.struct("pos0", "piece"))).alias("run"))
+    return singles, size, runs
+
+
+def _run_phrase(start: Column, length: Column) -> Column:
+    """The verbatim phrase of ``length`` run entries from 1-based entry ``start``."""
+    return F.ltrim(F.array_join(F.transform(F.slice(F.col("run"), start, length), lambda x: x["piece"]), ""))
+
+
 def frequent_patterns_by_runs(lines: DataFrame, keys: list[str], min_occurrence: int = DEFAULTS.min_occurrence,
                               max_tokens: int = DEFAULTS.max_tokens) -> DataFrame:
     """Frequent phrases built only from runs of frequent tokens; same rows as ``frequent_patterns``.
@@ -86,20 +107,12 @@ def frequent_patterns_by_runs(lines: DataFrame, keys: list[str], min_occurrence:
     its tokens, so a phrase is never more frequent than its rarest token.  Single
     tokens are counted first; only positions of frequent tokens are kept (a semi
     join, broadcast below a fixed bound) and regrouped per line (``keys`` identify a
-    line); phrases are then cut only inside runs of consecutive kept positions.
-    Phrases with an id, number or address in them are never built or shuffled,
-    which is most of what a one-pass count would send through the shuffle.
+    line, so a group is one line); phrases are then cut only inside runs of
+    consecutive kept positions.  Phrases with an id, number or address in them are
+    never built or shuffled, which is most of what a one-pass count would send
+    through the shuffle.
     """
-    tokens = lines.select(*keys, "window_end", F.posexplode(pieces(F.col("log"))).alias("pos0", "piece"))
-    tokens = tokens.withColumn("token", token_of(F.col("piece")))
-    singles = (tokens.groupBy("window_end", "token").agg(F.count(F.lit(1)).alias("n"))
-               .where(F.col("n") >= min_occurrence).select("window_end", "token"))
-    singles = cut_lineage(singles)
-    if singles.count() <= BROADCAST_FREQUENT_ROWS:
-        singles = F.broadcast(singles)
-    kept = tokens.join(singles, ["window_end", "token"], "left_semi")
-    runs = kept.groupBy(*keys, "window_end").agg(
-        F.sort_array(F.collect_list(F.struct("pos0", "piece"))).alias("run"))
+    _, _, runs = _frequent_token_runs(lines, keys, min_occurrence)
     starts = runs.select("window_end", "run", F.posexplode("run").alias("i0", "first"))
     longest = F.least(F.lit(max_tokens), F.size("run") - F.col("i0"))
     spans = starts.select("window_end", "run", "i0", "first",
@@ -109,60 +122,48 @@ def frequent_patterns_by_runs(lines: DataFrame, keys: list[str], min_occurrence:
     phrases = consecutive.select(
         "window_end",
         F.col("num_tokens").cast("int").alias("num_tokens"),
-        F.ltrim(F.array_join(F.transform(F.slice("run", F.col("i0") + 1, F.col("num_tokens")), lambda x: x["piece"]),
-                             "")).alias("pattern"),
+        _run_phrase(F.col("i0") + 1, F.col("num_tokens")).alias("pattern"),
     )
     return (phrases.groupBy("window_end", "pattern", "num_tokens").agg(F.count(F.lit(1)).alias("occurrence"))
             .where(F.col("occurrence") >= min_occurrence))
 
 
-def frequent_patterns_levelwise(lines: DataFrame, min_occurrence: int = DEFAULTS.min_occurrence,
+def frequent_patterns_levelwise(lines: DataFrame, keys: list[str], min_occurrence: int = DEFAULTS.min_occurrence,
                                 max_tokens: int = DEFAULTS.max_tokens) -> DataFrame:
     """Breadth-first mining: level n+1 grows only the occurrences of frequent level-n phrases.
 
-    Each level re-reads the tokenised lines (materialised once in the shared checkpoint
-    folder), keeps start positions whose n-token prefix is frequent with a semi join,
-    and counts the (n+1)-token phrases there.  Each frequent level is materialised too,
-    so the plan of level ten does not carry the nine before it.
+    Level 1 is the frequent tokens; every later occurrence lies inside a run of
+    frequent tokens, so the runs (one sorted array per line, ``keys`` identify a
+    line) are materialised once in the shared checkpoint folder and each level
+    explodes only run positions whose next n entries are consecutive, keeps those
+    whose n-token prefix is frequent (semi join, broadcast below a fixed bound) and
+    counts the (n+1)-token phrases.  Each level is materialised, so level ten does not
+    carry the plan of the nine before it.
     """
-    base = cut_lineage(
-        lines.select("window_end", pieces(F.col("log")).alias("pieces")).where(F.size("pieces") > 0)
-    )
-    starts = base.select("window_end", "pieces", F.posexplode("pieces").alias("pos0", "piece"))
-    starts = starts.select("window_end", "pieces", (F.col("pos0") + 1).cast("int").alias("pos"))
-
-    level = (
-        starts.select("window_end", phrase(F.col("pieces"), F.col("pos"), F.lit(1)).alias("pattern"))
-        .groupBy("window_end", "pattern")
-        .agg(F.count(F.lit(1)).alias("occurrence"))
-        .where(F.col("occurrence") >= min_occurrence)
-        .select("window_end", "pattern", F.lit(1).alias("num_tokens"), "occurrence")
-    )
-    level = cut_lineage(level)
+    singles, size, runs = _frequent_token_runs(lines, keys, min_occurrence)
+    level = singles.select("window_end", F.col("token").alias("pattern"), F.lit(1).alias("num_tokens"),
+                           "occurrence")
+    starts = cut_lineage(runs).select("window_end", "run", F.posexplode("run").alias("i0", "first"))
     levels = [level]
     for n in range(1, max_tokens):
-        size = level.count()
         if size == 0:
             break
         survivors = level.select("window_end", F.col("pattern").alias("prefix"))
         if size <= BROADCAST_FREQUENT_ROWS:
             survivors = F.broadcast(survivors)
+        last = F.element_at(F.col("run"), F.col("i0") + F.lit(n + 1))
         grown = (
-            starts.where(F.col("pos") + n <= F.size("pieces"))
-            .select(
-                "window_end",
-                phrase(F.col("pieces"), F.col("pos"), F.lit(n)).alias("prefix"),
-                phrase(F.col("pieces"), F.col("pos"), F.lit(n + 1)).alias("pattern"),
-            )
+            starts.where((F.col("i0") + n < F.size("run")) & (last["pos0"] - F.col("first")["pos0"] == n))
+            .select("window_end",
+                    _run_phrase(F.col("i0") + 1, F.lit(n)).alias("prefix"),
+                    _run_phrase(F.col("i0") + 1, F.lit(n + 1)).alias("pattern"))
             .join(survivors, ["window_end", "prefix"], "left_semi")
         )
-        level = (
-            grown.groupBy("window_end", "pattern")
-            .agg(F.count(F.lit(1)).alias("occurrence"))
+        level = cut_lineage(
+            grown.groupBy("window_end", "pattern").agg(F.count(F.lit(1)).alias("occurrence"))
             .where(F.col("occurrence") >= min_occurrence)
-            .select("window_end", "pattern", F.lit(n + 1).alias("num_tokens"), "occurrence")
-        )
-        level = cut_lineage(level)
+            .select("window_end", "pattern", F.lit(n + 1).alias("num_tokens"), "occurrence"))
+        size = level.count()
         levels.append(level)
     out = levels[0]
     for lv in levels[1:]:

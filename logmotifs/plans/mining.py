@@ -54,7 +54,7 @@ def frequent_patterns_pruned(spark: SparkSession, tables_dir: str, min_occurrenc
                              max_tokens: int = DEFAULTS.max_tokens) -> DataFrame:
     """The same frequent phrases found level by level, growing only frequent prefixes."""
     lines = mined_lines(spark, tables_dir, window_s)
-    return mining.frequent_patterns_levelwise(lines, min_occurrence, max_tokens).select(
+    return mining.frequent_patterns_levelwise(lines, MESSAGE_KEY, min_occurrence, max_tokens).select(
         "window_end", "pattern", "num_tokens", "occurrence")
 
 

@@ -42,4 +42,4 @@ def test_levelwise_shuffled_join_equals_one_pass(spark, monkeypatch):
                                    .where(F.col("log").isNotNull()), 60)
     monkeypatch.setattr(mining, "BROADCAST_FREQUENT_ROWS", 0)
     cols = ["window_end", "pattern", "num_tokens", "occurrence"]
-    assert rows(mining.frequent_patterns_levelwise(lines, 40), cols) == rows(mining.frequent_patterns(lines, 40), cols)
+    assert rows(mining.frequent_patterns_levelwise(lines, ["topic", "partition", "offset"], 40), cols) == rows(mining.frequent_patterns(lines, 40), cols)

@@ -59,7 +59,7 @@ def test_levelwise_equals_one_pass_on_edges(spark):
     lines = ["a b c", "a b c", "a b d", "a  b", "x x x", "", "a\tb c"] + ["p q r s"] * 3
     df = lines_df(spark, lines)
     one = sorted(map(tuple, mining.frequent_patterns(df, 2).select("pattern", "num_tokens", "occurrence").collect()))
-    lvl = sorted(map(tuple, mining.frequent_patterns_levelwise(df, 2).select(
+    lvl = sorted(map(tuple, mining.frequent_patterns_levelwise(df, ["line_id"], 2).select(
         "pattern", "num_tokens", "occurrence").collect()))
     assert one == lvl
     runs = sorted(map(tuple, mining.frequent_patterns_by_runs(df, ["line_id"], 2).select(

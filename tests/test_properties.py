@@ -52,7 +52,7 @@ def test_mining_matches_python_model(spark, rows, threshold):
            for r in mining.frequent_patterns(df, threshold).collect()}
     assert one == want
     levels = {(r.window_end, r.pattern, r.num_tokens): r.occurrence
-              for r in mining.frequent_patterns_levelwise(df, threshold).collect()}
+              for r in mining.frequent_patterns_levelwise(df, ["line_id"], threshold).collect()}
     assert levels == want
     runs = {(r.window_end, r.pattern, r.num_tokens): r.occurrence
             for r in mining.frequent_patterns_by_runs(df, ["line_id"], threshold).collect()}
