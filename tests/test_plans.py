@@ -36,3 +36,10 @@ def test_tail_filters_reach_the_scan(spark):
     p = plan(reporting.tail_delta(spark, tables_dir("sf0.001"), cursor=10))
     assert "PushedFilters" in p
     assert "GreaterThan(id,10)" in p
+
+
+def test_frequent_tokens_are_a_broadcast_semi_join(spark):
+    p = plan(mining.frequent_patterns(spark, tables_dir("sf0.001"), min_occurrence=5))
+    assert "BroadcastHashJoin" in p
+    assert "LeftSemi" in p
+    assert "EvalPython" not in p
