@@ -6,10 +6,14 @@ Per micro-batch:
 2. decode; unusable messages go to the quarantine table;
 3. flag late messages exactly (window end at or before the greatest earlier record
    time minus the delay), independent of batch boundaries;
-4. count the phrases of kept messages and store the partial counts by window;
+4. store the kept messages of the batch with the range of windows they cover;
 5. windows that the new greatest record time has closed are finalised: their
-   partial counts from all batches are summed, thresholded, scored and ranked, and
-   the top rows are appended to the ranked table.
+   messages from all batches are mined once with the runs-of-frequent-tokens plan,
+   scored and ranked, and the top rows are appended to the ranked table.
+
+Holding messages rather than per-batch phrase counts keeps each batch's work to a
+write, bounds what is held to the open windows' messages, and mines every message
+exactly once, with rare phrases never built.
 
 All outputs live in per-batch folders under the job folder, so a replayed batch
 replaces its own rows, and a restart resumes from the checkpointed offsets.
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from logmotifs.operators import mining
 from logmotifs.operators.decode import rejects
 from logmotifs.params import DEFAULTS, Params
+from logmotifs.sources.tables import MESSAGE_KEY
 from logmotifs.streaming.state import (BatchStore, Progress, decode_batch, new_messages, read_partials,
                                        remember_keys, with_lateness, write_partials)
 
@@ -53,9 +58,9 @@ class StreamingMiner:
         msgs = new_messages(batch, self.store, batch_id).persist()
         flagged = with_lateness(decode_batch(msgs), carried_max, p.mine_window_s, self.delay_s).persist()
         self.store.write(rejects(flagged), "rejects", batch_id)
-        kept = flagged.where(~F.col("late") & F.col("log").isNotNull())
-        partial = mining.phrase_counts(kept, p.max_tokens).withColumn("w", F.unix_seconds("window_end"))
-        write_partials(self.store, partial, "partials", batch_id)
+        kept = (flagged.where(~F.col("late") & F.col("log").isNotNull())
+                .select(*MESSAGE_KEY, "window_end", "log", F.unix_seconds("window_end").alias("w")))
+        write_partials(self.store, kept, "kept", batch_id)
         self.store.write(flagged.where("late").select("topic", "partition", "offset", "event_time",
                                                       "window_end", "watermark"), "late", batch_id)
         batch_max = flagged.agg(F.max("event_time")).first()[0]
@@ -74,15 +79,14 @@ class StreamingMiner:
     def _finalize(self, batch_id: int, after: int | None, upto: int | None) -> None:
         if upto is None:
             return
-        closing = read_partials(self.store, "partials", batch_id, after, upto)
+        closing = read_partials(self.store, "kept", batch_id, after, upto)
         if closing is not None:
             self.store.write(self._rank(closing), "ranked", batch_id)
 
-    def _rank(self, partials: DataFrame) -> DataFrame:
+    def _rank(self, lines: DataFrame) -> DataFrame:
+        """Top phrases of closed windows from their messages (keys are unique across batches)."""
         p = self.params
-        totals = partials.groupBy("window_end", "pattern", "num_tokens").agg(
-            F.sum("occurrence").alias("occurrence"))
-        frequent = totals.where(F.col("occurrence") >= p.min_occurrence)
+        frequent = mining.frequent_patterns_by_runs(lines, MESSAGE_KEY, p.min_occurrence, p.max_tokens)
         return mining.top_patterns(mining.scored_patterns(frequent), p.top_k)
 
     def finish(self) -> None:
