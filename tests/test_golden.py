@@ -184,3 +184,12 @@ def test_blank_line_advances_time(spark):
     folder = write_batches(spark, [[(1, "a")], [(200, "")]])
     miner = streams.run_miner(spark, folder, params=ONE, max_files_per_trigger=1, finish=False)
     assert mined(miner) == [(T0 + dt.timedelta(minutes=1), "a", 1)]
+
+
+def test_empty_pattern_matches_every_line(spark):
+    from logmotifs.sources.pattern_tables import dictionary_from_list
+
+    lines = spark.createDataFrame([(s,) for s in ["INFO x", "", "y"]], "log string")
+    got = sorted(map(tuple, matching.match(lines, dictionary_from_list(spark, ["", "INFO", "INFO"]))
+                     .select("log", "pattern").collect()))
+    assert got == [("", ""), ("INFO x", ""), ("INFO x", "INFO"), ("y", "")]
