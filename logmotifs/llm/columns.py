@@ -24,3 +24,21 @@ def words(text: Column) -> Column:
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept apart from training: every fifth by the CRC-32 of its id as text."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def running_totals(steps: Column, block: int = 256) -> Column:
+    """Sums of the first 0, 1, 2, ... elements of an array of numbers, in blocks so that long arrays stay cheap."""
+    zero = F.array(F.lit(0).cast("long"))
+
+    def chain(values: Column) -> Column:
+        return F.aggregate(values, zero, lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x))
+
+    def joined(blocks: Column) -> Column:
+        before = chain(F.transform(blocks, lambda sums: F.element_at(sums, -1)))
+        shifted = lambda known: F.transform(
+            blocks, lambda sums, k: F.transform(F.slice(sums, 2, block), lambda total: total + F.get(known, k))
+        )
+        return F.concat(zero, F.flatten(let(before, shifted)))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(steps), F.lit(1)), F.lit(block))
+    return let(F.transform(starts, lambda start: chain(F.slice(steps, start, block))), joined)

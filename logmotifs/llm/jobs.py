@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logmotifs.llm import quality_rules
+from logmotifs.llm import quality_rules, secret_scan
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -16,3 +16,8 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents")
     examples = quality_rules.labelled_examples(documents, _table(spark, tables_dir, "labels"))
     return quality_rules.judge(documents, quality_rules.learn_rules(examples))
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of credentials in every document."""
+    return secret_scan.scan(_table(spark, tables_dir, "documents"))
