@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A run of the characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -26,6 +26,12 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def labelled_sample(labels: DataFrame, max_rows: int) -> DataFrame:
+    """doc_id and quality of at most `max_rows` labelled training documents, spread evenly over all ids."""
+    usable = F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))
+    return labels.where(usable).select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_rows)
+
+
 def running_totals(steps: Column, block: int = 256) -> Column:
     """Sums of the first 0, 1, 2, ... elements of an array of numbers, in blocks so that long arrays stay cheap."""
     zero = F.array(F.lit(0).cast("long"))

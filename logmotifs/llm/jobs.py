@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logmotifs import storage
+from logmotifs.llm import language_id, packing, quality_classifier, quality_rules, secret_scan
+
+from logmotifs.llm.columns import held_out
 
-from logmotifs.llm import quality_rules, secret_scan
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,3 +29,27 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spans of credentials in every document."""
     return secret_scan.scan(_table(spark, tables_dir, "documents"))
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens placed in training sequences of at most 4096 tokens.
+
+    tokenizer_dir: the folder of tokenizer files, by default the one that TOKENIZER_DIR names.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    return packing.pack(storage.cut_lineage(packing.pieces(_table(spark, tables_dir, "documents"), path)))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document by compression, with held-out documents marked."""
+    documents = _table(spark, tables_dir, "documents")
+    return language_id.identify(documents, language_id.learn_dictionaries(documents)).withColumn(
+        "held_out", held_out(F.col("doc_id"))
+    )
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality, with held-out documents marked."""
+    documents = _table(spark, tables_dir, "documents")
+    model = quality_classifier.fit(documents, _table(spark, tables_dir, "labels"))
+    return quality_classifier.score(documents, model).withColumn("held_out", held_out(F.col("doc_id")))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmotifs.llm.columns import held_out, let, words
+from logmotifs.llm.columns import labelled_sample, let, words
 
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
@@ -172,21 +172,15 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, max_examples: int
 
     Documents that the fixed rule rejects, held-out ones and rows with a null id or label are left out.
     """
-    chosen = (
-        labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-        .select("doc_id", "quality")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
-        .limit(max_examples)
-    )
     counted = (
         documents.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(labelled_sample(labels, max_examples)), "doc_id")
         .select("doc_id", "quality", text_counts(F.col("text")).alias("counts"))
-        .where(~base_failed(F.col("counts")))
     )
     measured = features(F.col("counts"))
-    rows = counted.select("doc_id", "quality", *(value.alias(name) for name, value in measured.items())).collect()
-    return [({name: row[name] for name in measured}, row["quality"] == 0) for row in sorted(rows)]
+    failed = base_failed(F.col("counts")).alias("failed")  # tested below: as a filter it would run before the join
+    rows = counted.select("doc_id", "quality", failed, *(value.alias(name) for name, value in measured.items())).collect()
+    return [({name: row[name] for name in measured}, row["quality"] == 0) for row in sorted(rows, key=str) if not row["failed"]]
 
 
 def rejected(counts: Column, rules: list[Rule]) -> Column:
