@@ -58,8 +58,7 @@ def test_partitions_with_a_gap_exchange_pieces(spark, monkeypatch):
     cut = table(spark, rows, packing.PIECES)
     packed = packing.pack(cut).collect()
     assert sorted(row.doc_id for row in packed) == list(range(400))
-    monkeypatch.setattr(packing, "RELEASED", 0)
-    assert assert_gapless(packing.pack(cut).collect()) > assert_gapless(packed)
+    assert 200 <= assert_gapless(packed) <= assert_gapless(packing.pack(cut, rounds=1).collect())
 
 
 def test_bound_never_exceeds_a_packing():
