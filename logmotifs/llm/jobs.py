@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmotifs import storage
-from logmotifs.llm import language_id, packing, quality_classifier, quality_rules, secret_scan
+from logmotifs.llm import language_id, packing, quality_classifier, quality_rules, secret_scan, sharding
 
 from logmotifs.llm.columns import held_out
 
@@ -53,3 +53,8 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents")
     model = quality_classifier.fit(documents, _table(spark, tables_dir, "labels"))
     return quality_classifier.score(documents, model).withColumn("held_out", held_out(F.col("doc_id")))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document, none above 64 MiB of text."""
+    return sharding.shard(_table(spark, tables_dir, "documents"))
