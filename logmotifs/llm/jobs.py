@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmotifs import storage
-from logmotifs.llm import language_id, packing, quality_classifier, quality_rules, secret_scan, sharding
+from logmotifs.llm import byte_repeats, language_id, packing, quality_classifier, quality_rules, secret_scan, sharding, word_repeats
 
 from logmotifs.llm.columns import held_out
 
@@ -58,3 +58,15 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of every document, none above 64 MiB of text."""
     return sharding.shard(_table(spark, tables_dir, "documents"))
+
+
+def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of 35 words that occur again, and a digest of the others."""
+    kept = word_repeats.remove_repeated_words(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def drop_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of every document lie in strings of 50 bytes that an earlier document has, and a digest of the others."""
+    kept = byte_repeats.remove_repeated_bytes(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

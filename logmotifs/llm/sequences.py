@@ -131,20 +131,45 @@ def usable_starts(offsets: np.ndarray, length: int) -> np.ndarray:
     return usable
 
 
-def window_fingerprints(symbols: np.ndarray, gram: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest gram hash inside every window of `length` symbols, and which grams are the smallest of a window.
+NO_WINDOW = np.uint64(2**64 - 1)
 
-    Equal windows have equal fingerprints, and their smallest grams stand at different places.
+
+def window_fingerprints(symbols: np.ndarray, offsets: np.ndarray, gram: int, length: int) -> np.ndarray:
+    """For every symbol, the smallest gram hash inside the `length` symbols from it; NO_WINDOW where a text ends first.
+
+    Equal windows have equal fingerprints, and neighbouring windows mostly share one, so fingerprints are a small
+    sample by which equal windows meet.
     """
-    hashes = grams(symbols, gram)
-    width = length - gram + 1
-    least = _sliding(np.minimum, hashes, width)
-    edge = np.zeros(width - 1, np.uint64)
-    chosen = _sliding(np.maximum, np.concatenate((edge, least, edge)), width) == hashes
-    return least, chosen
+    least = np.full(len(symbols), NO_WINDOW)
+    for begin in range(0, max(len(symbols) - length + 1, 0), CHUNK):
+        hashes = grams(symbols[begin : begin + CHUNK + length - 1], gram)
+        smallest = _sliding(np.minimum, hashes, length - gram + 1)
+        least[begin : begin + len(smallest)] = smallest
+    least[~usable_starts(offsets, length)] = NO_WINDOW
+    return least
 
 
-def chunks(n: int, overlap: int) -> Iterator[tuple[int, int]]:
-    """Ranges of at most CHUNK + overlap positions that cover n positions, each going `overlap` into the next."""
-    for begin in range(0, max(n - overlap, 0), CHUNK):
-        yield begin, min(n, begin + CHUNK + overlap)
+def fingerprint_places(symbols: np.ndarray, fingerprints: np.ndarray, gram: int, length: int) -> np.ndarray:
+    """The gram hashes that are a window's fingerprint, once for every place: equal windows always have two places."""
+    width = length - gram + 1
+    largest = np.concatenate((np.zeros(width - 1, np.uint64), np.where(fingerprints == NO_WINDOW, np.uint64(0), fingerprints)))
+    found = [np.zeros(0, np.uint64)]
+    for begin in range(0, max(len(symbols) - gram + 1, 0), CHUNK):
+        hashes = grams(symbols[begin : begin + CHUNK + gram - 1], gram)
+        found.append(hashes[_sliding(np.maximum, largest[begin : begin + len(hashes) + width - 1], width) == hashes])
+    return np.concatenate(found)
+
+
+def gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given spans of an array in a row, and where each begins, with the end as last entry."""
+    sizes = ends - starts
+    bounds = np.concatenate(([0], np.cumsum(sizes)))
+    return data[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)], bounds
+
+
+def covered(marked: np.ndarray, n: int, length: int) -> np.ndarray:
+    """Which of n symbols lie in a window of `length` symbols that starts at a marked position."""
+    change = np.zeros(n + 1, np.int32)
+    np.add.at(change, marked, 1)
+    np.subtract.at(change, marked + length, 1)
+    return np.cumsum(change[:n]) > 0
