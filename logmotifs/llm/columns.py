@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 #: A run of the characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SEPARATOR_RUN = r"\s+"
 
+#: Rows up to which a table of a few numbers a row is sent to every executor.
+BROADCAST_ROWS = 500_000
+
+
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for a broadcast join if it is small; else the join shuffles."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with the value computed once per row, however often `use` refers to it."""

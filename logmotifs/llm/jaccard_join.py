@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logmotifs.llm.columns import sent_if_small
 from logmotifs.llm.components import components
 from logmotifs.llm.sequences import gather, grams, mix, split_batch, text_bytes, word_bounds, word_hashes
 from logmotifs.storage import cut_lineage
@@ -65,7 +66,8 @@ def _measure(batches):
         hashes, bounds = shingle_sets(*text_bytes(batch.column("text")))
         sizes = np.diff(bounds)
         keys = pa.array(_set_keys(hashes, bounds), mask=sizes == 0)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), keys], ["doc_id", "n_shingles", "set_key"])
+        columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes), keys]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "set_key"])
 
 
 class _Sets:
@@ -191,14 +193,15 @@ def _compare(percent: int):
 
 
 def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and, for telling equal sets, set_key.
+    """One row per document: doc_id, n_shingles, component_id and text_key, the XXH64 of its text.
 
     Documents are linked if their common shingles are at least `percent` of the shingles in either; component_id is the
-    least doc_id that links lead to. A text without words has no shingle, no set_key and no link. Rows with a null
+    least doc_id that links lead to. A text without words has no shingle and no link. Rows with a null
     doc_id take part, and a component of such rows alone has a null component_id.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    measured = cut_lineage(texts.mapInArrow(_measure, "doc_id long, n_shingles long, set_key long"))
+    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    measured = cut_lineage(keyed.mapInArrow(_measure, "doc_id long, text_key long, n_shingles long, set_key long"))
     total = documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     n = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // BLOCK_BYTES))
     block = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(n)).alias("block")
@@ -225,6 +228,19 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     linked = cut_lineage(components(links)).select(F.col("node").alias("set_key"), "label")
     named = measured.join(linked, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
     first = named.groupBy("label").agg(F.min("doc_id").alias("first_id"))
-    return named.join(first, "label", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("first_id")).alias("component_id"), "set_key"
-    )
+    component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("first_id"))
+    return named.join(first, "label", "left").select("doc_id", "n_shingles", component.alias("component_id"), "text_key")
+
+
+def keep_one_of_each(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The documents with the least doc_id of their component, with all their columns.
+
+    Of repeated rows one stays. Rows without a doc_id stay unless a row with one is linked to them.
+    """
+    found = cut_lineage(near_duplicates(documents, percent))
+    stays = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    gone = cut_lineage(found.where(~stays).select("doc_id", "text_key").distinct())
+    same = documents["doc_id"].eqNullSafe(F.col("gone.doc_id")) & (F.xxhash64(documents["text"]) == F.col("gone.text_key"))
+    kept = documents.join(sent_if_small(gone).alias("gone"), same, "left_anti")
+    repeated = found.where(stays).groupBy("doc_id", "text_key").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmotifs import storage
-from logmotifs.llm import byte_repeats, language_id, packing, quality_classifier, quality_rules, secret_scan, sharding, word_repeats
+from logmotifs.llm import byte_repeats, decontamination, jaccard_join, language_id, packing, quality_classifier, quality_rules, secret_scan, sharding, word_repeats
 
 from logmotifs.llm.columns import held_out
 
@@ -70,3 +70,13 @@ def drop_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many bytes of every document lie in strings of 50 bytes that an earlier document has, and a digest of the others."""
     kept = byte_repeats.remove_repeated_bytes(_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, also one with other numbers, names or units."""
+    return decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of near duplicates that every document belongs to."""
+    return jaccard_join.near_duplicates(_table(spark, tables_dir, "documents")).drop("text_key")
