@@ -30,42 +30,67 @@ ROUNDS = 3
 RELEASED = 8
 #: Words tokenized together.
 WORD_BATCH = 20_000
+#: Distinct words beyond which a process starts anew, to bound its memory.
+MAX_VOCABULARY = 2_000_000
 
 NAMES = ("doc_id", "piece", "start", "length", "ids_crc32")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
+class Vocabulary:
+    """The ids of every distinct word that a process has met, so that each is tokenized once.
 
+    The tokenizer never joins characters across white space, so a text's ids are those of its words in a row.
+    """
 
-def token_ids(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row and where each text's ids start, with the end as last entry.
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        ids, sizes = [self.ids], []
+        for at in range(0, len(words), WORD_BATCH):
+            part = [word.decode() for word in words[at : at + WORD_BATCH]]
+            known = [x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            sizes += map(len, known)
+            ids.append(np.fromiter((i for word in known for i in word), np.uint32))
+        size = np.array(sizes, np.int64)
+        begin = len(self.ids) + np.cumsum(size) - size
+        every = np.concatenate((self.hashes, hashes))
+        order = np.argsort(every, kind="stable")
+        self.hashes, self.ids = every[order], np.concatenate(ids)
+        self.begin, self.size = np.concatenate((self.begin, begin))[order], np.concatenate((self.size, size))[order]
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row and where each text's ids start, with the end as last entry."""
+        starts, ends = word_bounds(data, offsets)
+        hashes, first, which = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.hashes) > MAX_VOCABULARY:
+            self.forget()
+        if len(new := np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))):
+            raw = data.tobytes()
+            self._learn(hashes[new], [raw[starts[i] : ends[i]] for i in first[new]])
+        place = np.searchsorted(self.hashes, hashes)[which]
+        lengths = self.size[place]
+        totals = np.concatenate(([0], np.cumsum(lengths)))
+        where = np.arange(totals[-1]) + np.repeat(self.begin[place] - totals[:-1], lengths)
+        return self.ids[where], totals[np.searchsorted(starts, offsets)]
 
-    The tokenizer never joins characters across white space, so every distinct word is tokenized once.
-    """
-    starts, ends = word_bounds(data, offsets)
-    _, first, which = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    raw = data.tobytes()
-    ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-    for at in range(0, len(first), WORD_BATCH):
-        words = [raw[starts[i] : ends[i]].decode() for i in first[at : at + WORD_BATCH]]
-        known = [x.ids for x in _tokenizer(path).encode_batch_fast(words, add_special_tokens=False)]
-        sizes.append(np.fromiter(map(len, known), np.int64, len(known)))
-        ids.append(np.fromiter((i for word in known for i in word), np.uint32, int(sizes[-1].sum())))
-    distinct, size = np.concatenate(ids), np.concatenate(sizes)
-    begin = np.cumsum(size) - size
-    lengths = size[which]
-    totals = np.concatenate(([0], np.cumsum(lengths)))
-    where = np.arange(totals[-1]) + np.repeat(begin[which] - totals[:-1], lengths)
-    return distinct[where], totals[np.searchsorted(starts, offsets)]
+
+@lru_cache(maxsize=1)
+def _vocabulary(path: str) -> Vocabulary:
+    return Vocabulary(path)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], path: str, capacity: int) -> Iterator[pa.RecordBatch]:
     """The pieces of every document: its ids and the end mark, cut only where they exceed the capacity."""
     for batch in (part for batch in batches for part in split_batch(batch)):
-        ids, bounds = token_ids(*text_bytes(batch.column("text")), path)
+        ids, bounds = _vocabulary(path).encode(*text_bytes(batch.column("text")))
         rows = []
         for doc_id, begin, end in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:], strict=True):
             whole = np.append(ids[begin:end], END_OF_DOCUMENT).astype("<u4")
