@@ -29,31 +29,64 @@ def _is_number(type_name: Column) -> Column:
     return type_name.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | type_name.startswith("DECIMAL")
 
 
+def _listed(value: Column) -> Column:
+    """The message as the only element of a JSON array: text after the object then makes it invalid."""
+    return F.concat(F.lit("["), value.cast("string"), F.lit("]"))
+
+
 def parse(value: Column) -> Column:
-    """The message bytes parsed once into a VARIANT (null when they are not valid JSON)."""
-    return F.try_parse_json(value.cast("string"))
+    """The message bytes parsed once into a VARIANT array (null if they are not valid JSON or repeat a field)."""
+    return F.try_parse_json(_listed(value))
 
 
 def is_object(value: Column, parsed: Column) -> Column:
-    """True when the bytes are one valid JSON object."""
-    return parsed.isNotNull() & F.ltrim(value.cast("string"), F.lit(_JSON_SPACE)).startswith("{")
+    """True when the bytes are one valid JSON object and nothing else.
+
+    VARIANT refuses objects that repeat a field, and a message may close the array itself, so messages of either
+    kind are read once more as the value of a field.
+    """
+    text = value.cast("string")
+    single = F.coalesce(F.json_array_length(_listed(value)) == 1, F.lit(False))
+    as_field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string")["v"].isNotNull()
+    suspicious = parsed.isNull() | text.rlike(r"\}\s*[\],]")
+    starts = F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{")
+    return F.coalesce(F.when(starts & suspicious, single & as_field).otherwise(starts), F.lit(False))
+
+
+def _number_text(value: Column, field: str, number: Column) -> Column:
+    """A number field as it is written in the message, such as 1.50 or 1e3."""
+    written = F.regexp_extract_all(value.cast("string"), F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    return F.coalesce(F.get(F.filter(written, lambda x: x.try_cast("double") == number.try_cast("double")), F.lit(0)), number)
+
+
+def _repeated_field(value: Column, field: str) -> Column:
+    """Struct ``(text, number)`` of a field in an object that VARIANT refuses; both null if it is neither."""
+    written = F.get_json_object(_listed(value), f"$[*].{field}")
+    text = F.when(written.startswith('"'), F.get_json_object(value.cast("string"), f"$.{field}"))
+    return F.struct(text.alias("text"), F.when(written.rlike("^-?[0-9]"), written).alias("number"))
+
+
+def _field(value: Column, parsed: Column, field: str) -> Column:
+    """Struct ``(text, number)``: the field if it is a string, or its number as text."""
+    found = F.try_variant_get(parsed, f"$[0].{field}", "variant")
+    kind = F.schema_of_variant(found)
+    as_text = F.try_variant_get(found, "$", "string")
+    known = F.struct(F.when(kind == "STRING", as_text).alias("text"), F.when(_is_number(kind), as_text).alias("number"))
+    return F.when(parsed.isNotNull(), known).otherwise(_repeated_field(value, field))
 
 
-def fields_of(parsed: Column, object_flag: Column) -> Column:
+def fields_of(value: Column, parsed: Column, object_flag: Column) -> Column:
     """Struct ``(log, time, reason)`` read from a parsed message.
 
-    * log: the "log" field if it is a string (exact, untrimmed), the number's text if it is a number, else null.
+    * log: the "log" field if it is a string (exact, untrimmed), the number's JSON text if it is a number, else null.
     * time: the "timestamp" field if it is a JSON number, as a timestamp truncated to whole milliseconds.
     * reason: why the message cannot be used ('not_json', 'no_log', 'no_timestamp') or null if usable.
     """
-    log_v = F.try_variant_get(parsed, "$.log", "variant")
-    ts_v = F.try_variant_get(parsed, "$.timestamp", "variant")
-    log_type = F.schema_of_variant(log_v)
-    ts_type = F.schema_of_variant(ts_v)
-    log_is_text = (log_type == "STRING") | _is_number(log_type)
-    log = F.when(object_flag & log_is_text, F.try_variant_get(log_v, "$", "string"))
-    epoch = F.try_variant_get(ts_v, "$", "decimal(38,18)")
-    time = F.when(object_flag & _is_number(ts_type), epoch_seconds_to_millis_timestamp(epoch))
+    log_field = _field(value, parsed, "log")
+    written = F.when(log_field["number"].isNotNull(), _number_text(value, "log", log_field["number"]))
+    log = F.when(object_flag, F.coalesce(log_field["text"], written))
+    epoch = _field(value, parsed, "timestamp")["number"].try_cast("decimal(38,18)")
+    time = F.when(object_flag, epoch_seconds_to_millis_timestamp(epoch))
     reason = (
         F.when(~object_flag, F.lit(NOT_JSON))
         .when(log.isNull(), F.lit(NO_LOG))
@@ -65,4 +98,4 @@ def fields_of(parsed: Column, object_flag: Column) -> Column:
 def decoded_fields(value: Column) -> Column:
     """Struct ``(log, time, reason)`` decoded straight from the raw message bytes (for single expressions)."""
     parsed = parse(value)
-    return fields_of(parsed, is_object(value, parsed))
+    return fields_of(value, parsed, is_object(value, parsed))

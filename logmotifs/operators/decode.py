@@ -41,10 +41,10 @@ def decode(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     Spark never pushes a copy of the parse below the dedupe or evaluates it twice.
     """
     extra = [c for c in messages.columns if c.startswith("_")]
-    keep = ["topic", "partition", "offset", "timestamp", *(["value"] if keep_value else []), *extra]
-    parsed = messages.select(*keep, *([] if keep_value else ["value"]), parse(F.col("value")).alias("_json"))
+    keep = ["topic", "partition", "offset", "timestamp", "value", *extra]
+    parsed = messages.select(*keep, parse(F.col("value")).alias("_json"))
     parsed = parsed.select(*keep, "_json", is_object(F.col("value"), F.col("_json")).alias("_is_object"))
-    fields = F.inline(F.array(fields_of(F.col("_json"), F.col("_is_object"))))
+    fields = F.inline(F.array(fields_of(F.col("value"), F.col("_json"), F.col("_is_object"))))
     decoded = parsed.select(*keep, fields)
     cols = [
         "topic",

@@ -14,15 +14,11 @@ from pyspark.sql import functions as F
 
 from logmotifs.functions.text import contains_literal
 from logmotifs.functions.time import bucket_start, seconds
+from logmotifs.operators.scan import running_max_before
 from logmotifs.storage import cut_lineage
 
-# Largest dictionary broadcast in one piece.  A larger one is matched in hash-split
-# chunks of about half this size, each broadcast on its own.
-BROADCAST_PATTERNS = 50_000
-# Largest as-of dictionary table (one row per time bucket and pattern) broadcast whole.
-BROADCAST_DICTIONARY_ROWS = 2_000_000
-# Salts spreading one busy time bucket over many tasks when the as-of table is shuffled.
-AS_OF_SALTS = 32
+# Bytes of patterns that are sent to every executor at a time.
+PART_BYTES = 4 << 20
 
 
 def distinct_patterns(dictionary: DataFrame) -> DataFrame:
@@ -35,74 +31,47 @@ def match_bounded(lines: DataFrame, patterns: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(patterns), contains_literal(F.col("log"), F.col("pattern")))
 
 
-def match(lines: DataFrame, dictionary: DataFrame, broadcast_patterns: int = BROADCAST_PATTERNS) -> DataFrame:
+def match(lines: DataFrame, dictionary: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Hits of ``lines`` (with a ``log`` column) against a dictionary of any size.
 
-    The dictionary's size is counted first.  Up to ``broadcast_patterns`` it is
-    broadcast whole; beyond, it is split by pattern hash into chunks small enough to
-    broadcast and the chunk results are unioned, so no executor ever holds more than
-    a bounded part of it.
+    The dictionary is matched in parts of about ``part_bytes``, by pattern hash, so no
+    executor ever holds more of it.  An ordinary dictionary is one part.
     """
     patterns = distinct_patterns(dictionary)
-    n = patterns.count()
-    if n <= broadcast_patterns:
-        return match_bounded(lines, patterns)
-    chunks = math.ceil(2 * n / broadcast_patterns)
-    keyed = patterns.withColumn("_chunk", F.pmod(F.xxhash64("pattern"), F.lit(chunks)))
-    parts = [match_bounded(lines, keyed.where(F.col("_chunk") == c).drop("_chunk")) for c in range(chunks)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    size = patterns.agg(F.sum(F.octet_length("pattern") + F.lit(16))).first()[0] or 0
+    parts = max(1, math.ceil(size / part_bytes))
+    part = F.pmod(F.xxhash64("pattern"), F.lit(parts))
+    out = match_bounded(lines, patterns.where(part == 0))
+    for number in range(1, parts):
+        out = out.unionByName(match_bounded(lines, patterns.where(part == number)))
     return out
 
 
-# Bucket key of messages at or after the start of the still-current dictionary.
-_OPEN_BUCKET = -(2**63)
-
-
-def match_as_of(messages: DataFrame, dictionaries: DataFrame, bucket_s: int = 60,
-                broadcast_rows: int = BROADCAST_DICTIONARY_ROWS, salts: int = AS_OF_SALTS,
-                salt_key: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
+def match_as_of(messages: DataFrame, dictionaries: DataFrame, bucket_s: int = 60) -> DataFrame:
     """Match each message against the dictionary current at its record time.
 
     ``dictionaries`` holds ``valid_from, valid_to, pattern``: the dictionary that is
     current from valid_from until valid_to (exclusive; null = still current).  A
     message at event_time t sees the entries with valid_from <= t < valid_to.
 
-    Closed intervals are expanded to the time buckets they overlap; the
-    still-current dictionary gets one extra key that every message after its start
-    carries.  The messages are then equi-joined on the bucket in one pass and each
-    pair is checked exactly.  The table is broadcast when its counted size allows;
-    otherwise both sides are salted so a burst bucket is spread over ``salts`` tasks.
+    Every time bucket that holds messages gets the dictionaries current in it: the one
+    from before its start, found by a running maximum over bucket starts and ranking
+    times together, and those that begin within it.  A dictionary is one row with its
+    patterns in an array, so the table follows the number of busy buckets and ranking
+    times, however far apart they are.  ``messages`` are read twice.
     """
     us = seconds(bucket_s)
-    closed = dictionaries.where(F.col("valid_to").isNotNull() & (F.col("valid_from") < F.col("valid_to")))
-    open_ = dictionaries.where(F.col("valid_to").isNull())
-    open_start = open_.agg(F.min("valid_from")).first()[0]
-
-    first_bucket = F.unix_micros(bucket_start(F.col("valid_from"), us))
-    last_bucket = F.unix_micros(bucket_start(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"), us))
-    expanded = closed.select(
-        "valid_from",
-        "valid_to",
-        "pattern",
-        F.explode(F.sequence(first_bucket, last_bucket, F.lit(us).cast("bigint"))).alias("_bucket"),
-    ).unionByName(open_.select("valid_from", "valid_to", "pattern", F.lit(_OPEN_BUCKET).cast("bigint").alias("_bucket")))
-    expanded = cut_lineage(expanded)
-
-    bucket = F.unix_micros(bucket_start(F.col("event_time"), us))
-    if open_start is not None:
-        bucket = F.when(F.col("event_time") >= F.lit(open_start), F.lit(_OPEN_BUCKET).cast("bigint")).otherwise(bucket)
-    msgs = messages.withColumn("_bucket", bucket)
-    in_interval = (F.col("valid_from") <= F.col("event_time")) & (
-        F.col("valid_to").isNull() | (F.col("event_time") < F.col("valid_to")))
-    cond = in_interval & contains_literal(F.col("log"), F.col("pattern"))
-
-    if expanded.count() <= broadcast_rows:
-        hits = msgs.join(F.broadcast(expanded), "_bucket").where(cond)
-    else:
-        salted = expanded.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        # The salt is a hash of each message's unique key, so a retried task salts alike.
-        keyed = msgs.withColumn("_salt", F.pmod(F.xxhash64(*salt_key), F.lit(salts)).cast("int"))
-        hits = keyed.join(salted, ["_bucket", "_salt"]).where(cond)
-    return hits.select(*messages.columns, "pattern")
+    current = F.coalesce(F.col("valid_from") < F.col("valid_to"), F.lit(True))
+    valid = dictionaries.where(current & F.col("pattern").isNotNull())
+    lists = cut_lineage(valid.groupBy("valid_from", "valid_to").agg(F.collect_set("pattern").alias("patterns")))
+    busy = messages.select(bucket_start(F.col("event_time"), us).alias("at")).distinct().where(F.col("at").isNotNull())
+    begins = lists.select(F.col("valid_from").alias("at"), F.col("valid_from").alias("begin"), F.lit(0).alias("busy"))
+    marks = begins.unionByName(busy.select("at", F.lit(None).cast("timestamp").alias("begin"), F.lit(1).alias("busy")))
+    placed = running_max_before(marks, ["at", "busy"], "begin", F.to_date("at"), "before").where(F.col("busy") == 1)
+    first = placed.select(F.col("at").alias("bucket"), F.col("before").alias("valid_from"))
+    within = lists.select(bucket_start(F.col("valid_from"), us).alias("bucket"), "valid_from").join(busy.select(F.col("at").alias("bucket")), "bucket", "left_semi")
+    known = first.unionByName(within).distinct().join(lists, "valid_from")
+    seen = (F.col("valid_from") <= F.col("event_time")) & F.coalesce(F.col("event_time") < F.col("valid_to"), F.lit(True))
+    found = F.filter("patterns", lambda pattern: contains_literal(F.col("log"), pattern))
+    joined = messages.withColumn("bucket", bucket_start(F.col("event_time"), us)).join(known, "bucket").where(seen)
+    return joined.select(*messages.columns, F.explode(found).alias("pattern"))

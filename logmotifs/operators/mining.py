@@ -25,11 +25,8 @@ from pyspark.sql import functions as F
 from logmotifs.functions.text import phrase, pieces, token_of
 from logmotifs.functions.time import bucket_end, seconds
 from logmotifs.params import DEFAULTS
-from logmotifs.storage import cut_lineage
+from logmotifs.storage import broadcast_if_small, cut_lineage
 
-# Frequent sets up to this many rows are broadcast to the level-wise join; larger
-# ones are joined by a shuffle, where adaptive execution splits skewed keys.
-BROADCAST_FREQUENT_ROWS = 2_000_000
 
 
 def with_window_end(lines: DataFrame, window_s: int = DEFAULTS.mine_window_s, ts: str = "event_time") -> DataFrame:
@@ -78,25 +75,37 @@ def frequent_patterns(lines: DataFrame, min_occurrence: int = DEFAULTS.min_occur
     return phrase_counts(lines, max_tokens).where(F.col("occurrence") >= min_occurrence)
 
 
-def _frequent_token_runs(lines: DataFrame, keys: list[str], min_occurrence: int):
+def _frequent_token_runs(lines: DataFrame, keys: list[str], min_occurrence: int) -> tuple[DataFrame, DataFrame]:
     """Frequent single tokens per window, and each line's frequent-token positions as a sorted run array."""
     tokens = lines.select(*keys, "window_end", F.posexplode(pieces(F.col("log"))).alias("pos0", "piece"))
     tokens = tokens.withColumn("token", token_of(F.col("piece")))
     singles = cut_lineage(
         tokens.groupBy("window_end", "token").agg(F.count(F.lit(1)).alias("occurrence"))
         .where(F.col("occurrence") >= min_occurrence))
-    size = singles.count()
-    keep = singles.select("window_end", "token")
-    if size <= BROADCAST_FREQUENT_ROWS:
-        keep = F.broadcast(keep)
+    keep = broadcast_if_small(singles.select("window_end", "token"))
     kept = tokens.join(keep, ["window_end", "token"], "left_semi")
     runs = kept.groupBy(*keys, "window_end").agg(F.sort_array(F.collect_list(F.struct("pos0", "piece"))).alias("run"))
-    return singles, size, runs
+    return singles, runs
 
 
-def _run_phrase(start: Column, length: Column) -> Column:
-    """The verbatim phrase of ``length`` run entries from 1-based entry ``start``."""
-    return F.ltrim(F.array_join(F.transform(F.slice(F.col("run"), start, length), lambda x: x["piece"]), ""))
+def _starts(runs: DataFrame, longest: int) -> DataFrame:
+    """One row per run entry: ``window_end, next``, the entry and up to ``longest - 1`` that follow it.
+
+    A row carries only what a phrase from there can hold, so a very long line costs no more per token than a short one.
+    """
+    following = F.transform("run", lambda _, i: F.slice("run", i + 1, longest))
+    return runs.select("window_end", F.explode(following).alias("next"))
+
+
+def _is_phrase(length: Column) -> Column:
+    """The first ``length`` entries of ``next`` exist and stand side by side in their line."""
+    last = F.get(F.col("next"), length - 1)
+    return last["pos0"] - F.col("next")[0]["pos0"] == length - 1
+
+
+def _run_phrase(length: Column) -> Column:
+    """The verbatim phrase of the first ``length`` entries of ``next``."""
+    return F.ltrim(F.array_join(F.slice(F.col("next")["piece"], F.lit(1), length), ""))
 
 
 def frequent_patterns_by_runs(lines: DataFrame, keys: list[str], min_occurrence: int = DEFAULTS.min_occurrence,
@@ -106,23 +115,18 @@ def frequent_patterns_by_runs(lines: DataFrame, keys: list[str], min_occurrence:
     Every occurrence of a phrase holds, at its own position, an occurrence of each of
     its tokens, so a phrase is never more frequent than its rarest token.  Single
     tokens are counted first; only positions of frequent tokens are kept (a semi
-    join, broadcast below a fixed bound) and regrouped per line (``keys`` identify a
-    line, so a group is one line); phrases are then cut only inside runs of
-    consecutive kept positions.  Phrases with an id, number or address in them are
-    never built or shuffled, which is most of what a one-pass count would send
-    through the shuffle.
+    join) and regrouped per line (``keys`` identify a line, so a group is one line);
+    phrases are then cut only inside runs of consecutive kept positions.  Phrases with
+    an id, number or address in them are never built or shuffled, which is most of
+    what a one-pass count would send through the shuffle.  ``lines`` are read twice.
     """
-    _, _, runs = _frequent_token_runs(lines, keys, min_occurrence)
-    starts = runs.select("window_end", "run", F.posexplode("run").alias("i0", "first"))
-    longest = F.least(F.lit(max_tokens), F.size("run") - F.col("i0"))
-    spans = starts.select("window_end", "run", "i0", "first",
-                          F.explode(F.sequence(F.lit(1), longest)).alias("num_tokens"))
-    last = F.element_at(F.col("run"), F.col("i0") + F.col("num_tokens"))
-    consecutive = spans.where(last["pos0"] - F.col("first")["pos0"] == F.col("num_tokens") - 1)
-    phrases = consecutive.select(
+    _, runs = _frequent_token_runs(lines, keys, min_occurrence)
+    spans = _starts(runs, max_tokens).select(
+        "window_end", "next", F.explode(F.sequence(F.lit(1), F.size("next"))).alias("num_tokens"))
+    phrases = spans.where(_is_phrase(F.col("num_tokens"))).select(
         "window_end",
         F.col("num_tokens").cast("int").alias("num_tokens"),
-        _run_phrase(F.col("i0") + 1, F.col("num_tokens")).alias("pattern"),
+        _run_phrase(F.col("num_tokens")).alias("pattern"),
     )
     return (phrases.groupBy("window_end", "pattern", "num_tokens").agg(F.count(F.lit(1)).alias("occurrence"))
             .where(F.col("occurrence") >= min_occurrence))
@@ -136,34 +140,28 @@ def frequent_patterns_levelwise(lines: DataFrame, keys: list[str], min_occurrenc
     frequent tokens, so the runs (one sorted array per line, ``keys`` identify a
     line) are materialised once in the shared checkpoint folder and each level
     explodes only run positions whose next n entries are consecutive, keeps those
-    whose n-token prefix is frequent (semi join, broadcast below a fixed bound) and
-    counts the (n+1)-token phrases.  Each level is materialised, so level ten does not
-    carry the plan of the nine before it.
+    whose n-token prefix is frequent (semi join) and counts the (n+1)-token phrases.
+    Each level is materialised, so level ten does not carry the plan of the nine
+    before it.
     """
-    singles, size, runs = _frequent_token_runs(lines, keys, min_occurrence)
+    singles, runs = _frequent_token_runs(lines, keys, min_occurrence)
     level = singles.select("window_end", F.col("token").alias("pattern"), F.lit(1).alias("num_tokens"),
                            "occurrence")
-    starts = cut_lineage(runs).select("window_end", "run", F.posexplode("run").alias("i0", "first"))
+    runs = cut_lineage(runs)
     levels = [level]
     for n in range(1, max_tokens):
-        if size == 0:
+        if level.isEmpty():
             break
-        survivors = level.select("window_end", F.col("pattern").alias("prefix"))
-        if size <= BROADCAST_FREQUENT_ROWS:
-            survivors = F.broadcast(survivors)
-        last = F.element_at(F.col("run"), F.col("i0") + F.lit(n + 1))
+        survivors = broadcast_if_small(level.select("window_end", F.col("pattern").alias("prefix")))
         grown = (
-            starts.where((F.col("i0") + n < F.size("run")) & (last["pos0"] - F.col("first")["pos0"] == n))
-            .select("window_end",
-                    _run_phrase(F.col("i0") + 1, F.lit(n)).alias("prefix"),
-                    _run_phrase(F.col("i0") + 1, F.lit(n + 1)).alias("pattern"))
+            _starts(runs, n + 1).where(_is_phrase(F.lit(n + 1)))
+            .select("window_end", _run_phrase(F.lit(n)).alias("prefix"), _run_phrase(F.lit(n + 1)).alias("pattern"))
             .join(survivors, ["window_end", "prefix"], "left_semi")
         )
         level = cut_lineage(
             grown.groupBy("window_end", "pattern").agg(F.count(F.lit(1)).alias("occurrence"))
             .where(F.col("occurrence") >= min_occurrence)
             .select("window_end", "pattern", F.lit(n + 1).alias("num_tokens"), "occurrence"))
-        size = level.count()
         levels.append(level)
     out = levels[0]
     for lv in levels[1:]:

@@ -12,13 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _block_offsets(df: DataFrame, block: str, value: str, agg, fill) -> DataFrame:
-    per_block = df.groupBy(block).agg(agg(value).alias("_block_value"))
-    # One row per block: the global scan over block summaries is tiny by construction.
-    before = Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    return per_block.select(block, F.coalesce(agg("_block_value").over(before), fill).alias("_block_start"))
-
-
 def running_totals(df: DataFrame, order: list[str], sums: dict[str, str], block: Column) -> DataFrame:
     """Add, for each ``out: value`` in ``sums``, ``out`` = sum of ``value`` over rows up to and including this one.
 
@@ -37,18 +30,21 @@ def running_totals(df: DataFrame, order: list[str], sums: dict[str, str], block:
     return out.drop("_block", *[f"_s_{o}" for o in sums])
 
 
-def running_total(df: DataFrame, order: list[str], value: str, block: Column, out: str) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over all rows up to and including this one in ``order``."""
-    return running_totals(df, order, {out: value}, block)
+def running_max_before(df: DataFrame, order: list[str], value: str, block: Column, out: str,
+                       within: list[str] | None = None) -> DataFrame:
+    """Add ``out`` = greatest ``value`` among rows strictly before this one in ``order`` (null for the first).
 
-
-def running_max_before(df: DataFrame, order: list[str], value: str, block: Column, out: str) -> DataFrame:
-    """Add ``out`` = greatest ``value`` among rows strictly before this one in ``order`` (null for the first)."""
+    With ``within`` only rows equal in those columns are looked at.
+    """
+    keys = within or []
     df = df.withColumn("_block", block)
-    offsets = _block_offsets(df, "_block", value, F.max, F.lit(None).cast(df.schema[value].dataType))
-    before = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    per_block = df.groupBy(*keys, "_block").agg(F.max(value).alias("_block_value"))
+    # One row per block: the scan over block summaries is tiny by construction.
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(*keys, "_block", F.max("_block_value").over(earlier_blocks).alias("_block_start"))
+    before = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        df.join(F.broadcast(offsets), "_block")
+        df.join(F.broadcast(offsets), [*keys, "_block"])
         .withColumn(out, F.greatest(F.col("_block_start"), F.max(value).over(before)))
         .drop("_block", "_block_start")
     )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmotifs.functions.time import bucket_start
 from logmotifs.functions.text import strip_whitespace
 from logmotifs.operators import decode as dec
 from logmotifs.operators import dictionary as dic
@@ -13,9 +16,10 @@ from logmotifs.operators.rollup import rollup
 from logmotifs.params import DEFAULTS
 from logmotifs.plans.dictionary import DICTIONARY_BY_TIME_SQL
 from logmotifs.plans.messages import DECODED_MESSAGES_SQL, decoded
-from logmotifs.plans.mining import TOP_PATTERNS_SQL
+from logmotifs.plans.mining import TOP_PATTERNS_SQL, top_patterns
 from logmotifs.sources import pattern_tables
 from logmotifs.sources.tables import read_ranked_patterns, read_raw_lines, read_seed_patterns
+from logmotifs.storage import cut_lineage, kept_folder, new_folder
 
 HIT_COLUMNS = ["topic", "partition", "offset", "event_time", "time", "pattern", "occurrence"]
 
@@ -63,21 +67,34 @@ def match_as_of_ranked(messages: DataFrame, ranked: DataFrame, rows: int) -> Dat
 
 def match_as_of(spark: SparkSession, tables_dir: str, top_k: int = DEFAULTS.top_k) -> DataFrame:
     """Backfill: every usable message matched against exactly the dictionary current at its record time."""
-    return match_as_of_ranked(usable_messages(spark, tables_dir), read_ranked_patterns(spark, tables_dir), 2 * top_k)
+    messages = cut_lineage(usable_messages(spark, tables_dir))
+    return match_as_of_ranked(messages, read_ranked_patterns(spark, tables_dir), 2 * top_k)
 
 
 def backfill_rollup(spark: SparkSession, tables_dir: str, top_k: int = DEFAULTS.top_k,
-                    rollup_ms: int = DEFAULTS.rollup_window_ms, target: str | None = None) -> DataFrame:
+                    rollup_ms: int = DEFAULTS.rollup_window_ms, target: str | None = None,
+                    start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
     """Per-second dashboard rollup rebuilt from the topic, bucketed on record time; nothing dropped as late.
 
-    With ``target`` the rows are also written there, replacing the rollup of the
-    backfilled span (one partition per day of window_start) and nothing else.
+    The span from ``start`` up to ``end``, by default all of the topic's, is written to
+    the rollup table ``target``: its earlier rows there are replaced, also in seconds
+    that no longer have hits, and all other rows stay.  Returns the span as stored.
     """
-    hits = match_as_of(spark, tables_dir, top_k)
-    out = rollup(hits, rollup_ms, bucket_on="event_time")
-    if target is not None:
-        pattern_tables.replace_rollup_span(out, target)
-    return out
+    messages = usable_messages(spark, tables_dir)
+    if start is not None:
+        messages = messages.where(F.col("event_time") >= F.lit(start))
+    if end is not None:
+        messages = messages.where(F.col("event_time") < F.lit(end))
+    messages = cut_lineage(messages)
+    window = bucket_start(F.col("event_time"), rollup_ms * 1000)
+    first, last = messages.agg(F.min(window), F.max(window) + F.make_dt_interval(secs=F.lit(rollup_ms / 1000))).first()
+    target = target or kept_folder(spark, "rollup", tables_dir)
+    hits = match_as_of_ranked(messages, read_ranked_patterns(spark, tables_dir), 2 * top_k)
+    rows = cut_lineage(rollup(hits, rollup_ms, bucket_on="event_time"))
+    start, end = start or first, end or last
+    if start is not None and end is not None:
+        pattern_tables.replace_rollup_span(rows, target, start, end)
+    return rows
 
 
 def mine_and_match_loop(spark: SparkSession, tables_dir: str, ranked_target: str | None = None,
@@ -89,15 +106,11 @@ def mine_and_match_loop(spark: SparkSession, tables_dir: str, ranked_target: str
     a message at t sees the newest 2 * top_k mined rows with time <= t, so messages of
     the first window, before any window has closed, get no hits.
     """
-    from logmotifs.plans.mining import top_patterns
-    from logmotifs.storage import new_folder
-
-    mined = top_patterns(spark, tables_dir, min_occurrence=min_occurrence, top_k=top_k, window_s=window_s)
     target = ranked_target or new_folder(spark, "ranked-patterns")
-    pattern_tables.append_ranked(mined, target)
+    top_patterns(spark, tables_dir, min_occurrence=min_occurrence, top_k=top_k, window_s=window_s, target=target)
     stored = pattern_tables.read_ranked(spark, target)
     # Among one window's rows, rank ascending is the same order as score descending, pattern ascending.
-    return match_as_of_ranked(usable_messages(spark, tables_dir), stored, 2 * top_k)
+    return match_as_of_ranked(cut_lineage(usable_messages(spark, tables_dir)), stored, 2 * top_k)
 
 
 _USABLE_SQL = f"SELECT topic, \"partition\", \"offset\", event_time, time, log FROM ({DECODED_MESSAGES_SQL}) WHERE ok"
@@ -161,7 +174,7 @@ def dictionary_coverage(spark: SparkSession, tables_dir: str, top_k: int = DEFAU
     A falling share means the traffic has moved away from the phrases the miner last
     ranked, which is the signal to look at the newest windows' top phrases.
     """
-    msgs = usable_messages(spark, tables_dir)
+    msgs = cut_lineage(usable_messages(spark, tables_dir))
     hits = match_as_of_ranked(msgs, read_ranked_patterns(spark, tables_dir), 2 * top_k)
     matched = hits.select("topic", "partition", "offset", "event_time").distinct()
     per_window = mining.with_window_end(msgs, window_s).groupBy("window_end").agg(

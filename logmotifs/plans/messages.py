@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logmotifs.operators import decode as dec
 from logmotifs.sources.tables import read_log_records
+from logmotifs.storage import cut_lineage, new_folder
 
 # Decoding the envelope in DuckDB, shared by the DuckDB statements of every query over
 # the topic: one row per distinct message key; json type names decide the fields.
@@ -56,9 +57,14 @@ def decoded(spark: SparkSession, tables_dir: str, keep_value: bool = False) -> D
     return dec.decoded_messages(read_log_records(spark, tables_dir), keep_value=keep_value)
 
 
-def decode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct topic message with record time, payload time, log text and whether it is usable."""
-    return decoded(spark, tables_dir).drop("reason")
+def decode_envelopes(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Every distinct topic message with record time, payload time, log text and whether it is usable.
+
+    Unusable messages are also written to the quarantine table, by default a new one, with the reason and raw value.
+    """
+    messages = cut_lineage(decoded(spark, tables_dir, keep_value=True))
+    dec.rejects(messages).write.mode("append").parquet(quarantine or new_folder(spark, "quarantine"))
+    return messages.drop("reason", "value")
 
 
 def envelope_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from logmotifs.operators import mining
 from logmotifs.params import DEFAULTS
 from logmotifs.plans.messages import DECODED_MESSAGES_SQL, decoded
+from logmotifs.sources import pattern_tables
 from logmotifs.sources.tables import MESSAGE_KEY
+from logmotifs.storage import cut_lineage, new_folder
 
 
 def mined_lines(spark: SparkSession, tables_dir: str, window_s: int = DEFAULTS.mine_window_s) -> DataFrame:
@@ -20,6 +22,11 @@ def mined_lines(spark: SparkSession, tables_dir: str, window_s: int = DEFAULTS.m
     return mining.with_window_end(lines, window_s)
 
 
+def stored_lines(spark: SparkSession, tables_dir: str, window_s: int) -> DataFrame:
+    """The lines to mine, decoded once and stored for plans that read them more than once."""
+    return cut_lineage(mined_lines(spark, tables_dir, window_s).select(*MESSAGE_KEY, "window_end", "log"))
+
+
 def token_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each usable line's tokens with their 1-based positions."""
     return mining.token_positions(mined_lines(spark, tables_dir), MESSAGE_KEY)
@@ -44,7 +51,7 @@ def frequent_patterns(spark: SparkSession, tables_dir: str, min_occurrence: int
     Built from runs of frequent tokens: the same rows as counting every phrase,
     without building or shuffling the phrases that hold a rare token.
     """
-    lines = mined_lines(spark, tables_dir, window_s)
+    lines = stored_lines(spark, tables_dir, window_s)
     return mining.frequent_patterns_by_runs(lines, MESSAGE_KEY, min_occurrence, max_tokens).select(
         "window_end", "pattern", "num_tokens", "occurrence")
 
@@ -53,7 +60,7 @@ def frequent_patterns_pruned(spark: SparkSession, tables_dir: str, min_occurrenc
                              window_s: int = DEFAULTS.mine_window_s,
                              max_tokens: int = DEFAULTS.max_tokens) -> DataFrame:
     """The same frequent phrases found level by level, growing only frequent prefixes."""
-    lines = mined_lines(spark, tables_dir, window_s)
+    lines = stored_lines(spark, tables_dir, window_s)
     return mining.frequent_patterns_levelwise(lines, MESSAGE_KEY, min_occurrence, max_tokens).select(
         "window_end", "pattern", "num_tokens", "occurrence")
 
@@ -66,15 +73,20 @@ def score_patterns(spark: SparkSession, tables_dir: str, min_occurrence: int = D
 
 def top_patterns(spark: SparkSession, tables_dir: str, min_occurrence: int = DEFAULTS.min_occurrence,
                  top_k: int = DEFAULTS.top_k, window_s: int = DEFAULTS.mine_window_s,
-                 max_tokens: int = DEFAULTS.max_tokens) -> DataFrame:
-    """The best ``top_k`` phrases of each window, labelled with the window's end (the miner's backfill)."""
-    return mining.top_patterns(score_patterns(spark, tables_dir, min_occurrence, window_s, max_tokens), top_k)
+                 max_tokens: int = DEFAULTS.max_tokens, target: str | None = None) -> DataFrame:
+    """The best ``top_k`` phrases of each window, labelled with the window's end (the miner's backfill).
+
+    The rows are appended to the ranked-pattern table ``target``, by default a new one, and returned as stored there.
+    """
+    target = target or new_folder(spark, "ranked-patterns")
+    ranked = mining.top_patterns(score_patterns(spark, tables_dir, min_occurrence, window_s, max_tokens), top_k)
+    return pattern_tables.append_ranked(ranked, target)
 
 
 def window_counts(spark: SparkSession, tables_dir: str, min_occurrence: int = DEFAULTS.min_occurrence,
                   window_s: int = DEFAULTS.mine_window_s, max_tokens: int = DEFAULTS.max_tokens) -> DataFrame:
     """Progress figures per window: messages, lines with a log, and distinct frequent phrases."""
-    msgs = mining.with_window_end(decoded(spark, tables_dir), window_s)
+    msgs = cut_lineage(mining.with_window_end(decoded(spark, tables_dir), window_s).select(*MESSAGE_KEY, "window_end", "log"))
     per_window = msgs.groupBy("window_end").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count("log").alias("lines"),

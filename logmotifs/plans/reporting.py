@@ -12,26 +12,30 @@ from logmotifs.operators import tail
 from logmotifs.params import DEFAULTS
 from logmotifs.sources import pattern_tables
 from logmotifs.sources.tables import read_pattern_hits
-from logmotifs.storage import new_folder
+from logmotifs.storage import cut_lineage, kept_folder, new_folder
 
 
 def rollup_hits(spark: SparkSession, tables_dir: str, rollup_ms: int = DEFAULTS.rollup_window_ms,
                 target: str | None = None) -> DataFrame:
     """Per pattern and bucket of payload time, summed occurrence and earliest time of the stored hits.
 
-    With ``target`` the rollup table is written there first, replacing the days it
-    covers from an earlier run of the same input, and the result is read back.
+    With ``target`` the rollup table is written there first, replacing the span of these
+    hits from an earlier run of the same input, and the rows are returned as stored.
     """
-    rows = ru.rollup(read_pattern_hits(spark, tables_dir), rollup_ms)
+    hits = read_pattern_hits(spark, tables_dir)
+    rows = ru.rollup(hits, rollup_ms)
     if target is None:
         return rows
-    pattern_tables.replace_rollup_span(rows, target)
-    return pattern_tables.read_rollup(spark, target)
+    rows = cut_lineage(rows)
+    start, end = rows.agg(F.min("window_start"), F.max("window_start") + F.make_dt_interval(secs=F.lit(rollup_ms / 1000))).first()
+    if start is not None:
+        pattern_tables.replace_rollup_span(rows, target, start, end)
+    return rows
 
 
 def rollup_per_second(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Per-pattern, per-second sums of the stored hits, written to the rollup table."""
-    return rollup_hits(spark, tables_dir, 1000, target or new_folder(spark, "rollup-1s"))
+    """Per-pattern, per-second sums of the stored hits, written to the rollup table of these hits."""
+    return rollup_hits(spark, tables_dir, 1000, target or kept_folder(spark, "rollup-1s", tables_dir))
 
 
 def rollup_per_100ms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from logmotifs.streaming.matcher import StreamingMatcher, start_matcher
 from logmotifs.streaming.miner import StreamingMiner, start_miner
 from logmotifs.streaming.producer import start_producer
 from logmotifs.streaming.source import hit_stream, raw_line_stream, topic_stream
-from logmotifs.streaming.state import with_lateness
+from logmotifs.streaming.state import State, with_lateness
 from logmotifs.streaming.tail import start_tail
 
 
@@ -70,7 +70,7 @@ def stream_late_rows(spark: SparkSession, tables_dir: str, params: Params = DEFA
     # Only the key, record time and arrival position matter; the message bodies never leave the scan.
     records = read_log_records(spark, tables_dir, with_position=True).select(
         "topic", "partition", "offset", F.col("timestamp").alias("event_time"), *ARRIVAL_ORDER)
-    flagged = with_lateness(first_arrivals(records), None, params.mine_window_s, params.mine_delay_s)
+    flagged = with_lateness(first_arrivals(records), State(), params.mine_window_s, params.mine_delay_s)
     return flagged.where("late").select("topic", "partition", "offset", "event_time", "window_end", "watermark")
 
 
@@ -91,37 +91,31 @@ def ingest_log_stream(spark: SparkSession, tables_dir: str, ingest_time: float |
     return published_envelopes(spark, producer.topic_folder())
 
 
-def stream_feedback_loop(spark: SparkSession, tables_dir: str, params: Params = DEFAULTS) -> DataFrame:
-    """Miner and matcher side by side on the topic; the matcher reloads what the miner appends each batch.
+def run_feedback_loop(spark: SparkSession, source: str, params: Params = DEFAULTS,
+                      max_files_per_trigger: int | None = None) -> tuple[StreamingMiner, StreamingMatcher]:
+    """Miner and matcher side by side on a topic; the matcher reloads what the miner appends each batch.
 
-    Both run in one micro-batch loop: the miner step first appends newly closed
-    windows to its ranked table, then the matcher step reloads its dictionary from
-    that table, so each message sees the dictionary current when it is processed.
-    Returns the matcher's hit table.
+    Both run in one micro-batch loop: the matcher step first matches the batch with the
+    dictionary of windows that closed before it, then the miner step appends the windows
+    that the batch closes, so no message meets phrases mined from later ones.
     """
     root = new_folder(spark, "feedback")
     miner = StreamingMiner(spark, f"{root}/miner", params)
-    empty = spark.createDataFrame([], "time timestamp, pattern string, occurrence bigint, score double, rank int")
-
-    def ranked_now() -> DataFrame:
-        stored = miner.store.read("ranked")
-        return empty if stored is None else stored.select(*empty.columns)
-
-    matcher = StreamingMatcher(spark, f"{root}/matcher", miner.store.path("ranked"), params, ranked_now)
+    matcher = StreamingMatcher(spark, f"{root}/matcher", miner.store.path("ranked"), params)
 
     def both(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        miner.process(batch, batch_id)
         matcher.process(batch, batch_id)
+        miner.process(batch, batch_id)
         batch.unpersist()
 
-    query = (topic_stream(spark, table_path(tables_dir, "log_records"))
+    query = (topic_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
              .writeStream.foreachBatch(both).option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     miner.finish()
     matcher.finish()
-    return matcher.hits()
+    return miner, matcher
 
 
 STREAM_TAIL_TOTALS_SQL = """

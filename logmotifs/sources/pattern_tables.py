@@ -8,36 +8,63 @@ same DataFrames can be sent to a database with ``df.write.format("jdbc")``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logmotifs.sources.tables import RANKED_SCHEMA
+from logmotifs.storage import cut_lineage, path_exists
+
 RANKED_COLUMNS = ["time", "pattern", "occurrence", "score", "rank"]
+ROLLUP_TYPES = {"window_start": "timestamp", "time": "timestamp", "pattern": "string", "occurrence": "bigint"}
+ROLLUP_COLUMNS = list(ROLLUP_TYPES)
 CSV_DICTIONARY_SCHEMA = T.StructType([T.StructField("pattern", T.StringType()), T.StructField("note", T.StringType())])
 
 
-def append_ranked(ranked: DataFrame, path: str) -> None:
-    """Append ranked rows (``time, pattern, occurrence, score, rank``) to the ranked-pattern table."""
-    ranked.select(*RANKED_COLUMNS).write.mode("append").parquet(path)
+def append_ranked(ranked: DataFrame, path: str) -> DataFrame:
+    """Append ranked rows (``time, pattern, occurrence, score, rank``) to the table and return the appended rows."""
+    rows = cut_lineage(ranked.select(*RANKED_COLUMNS))
+    rows.write.mode("append").parquet(path)
+    return rows
 
 
 def read_ranked(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def replace_rollup_span(rollup_rows: DataFrame, path: str) -> None:
-    """Write rollup rows, replacing only the days they cover (partition ``day`` of window_start)."""
-    (
-        rollup_rows.withColumn("day", F.to_date("window_start"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+def read_ranked_if_any(spark: SparkSession, path: str) -> DataFrame:
+    """The ranked-pattern table, empty as long as the miner has not stored anything there."""
+    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], RANKED_SCHEMA)
+
+
+def _utc_day(column: str) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(column) / 86_400).cast("int"))
+
+
+def replace_rollup_span(rollup_rows: DataFrame, path: str, start: dt.datetime, end: dt.datetime) -> None:
+    """Make the table's rows with start <= window_start < end exactly ``rollup_rows``, and leave all others as they are.
+
+    The table is partitioned by UTC day. Rows of the first and last day that lie outside the span are written again with
+    the new ones. Every day of the span also gets a row without a pattern, so that days without hits are replaced too.
+    """
+    spark = rollup_rows.sparkSession
+    inside = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))
+    rows = rollup_rows.where(inside).select(*ROLLUP_COLUMNS)
+    days = spark.range(1).select(F.lit(start).alias("start"), (F.lit(end) - F.expr("INTERVAL 1 MICROSECOND")).alias("end"))
+    days = days.select(F.explode(F.sequence(_utc_day("start"), _utc_day("end"))).alias("day"))
+    marks = days.select(*(F.lit(None).cast(kind).alias(name) for name, kind in ROLLUP_TYPES.items()), "day")
+    written = rows.withColumn("day", _utc_day("window_start")).unionByName(marks)
+    if path_exists(spark, path):
+        stored = spark.read.schema(f"{', '.join(f'{k} {v}' for k, v in ROLLUP_TYPES.items())}, day date").parquet(path)
+        edges = stored.join(F.broadcast(days.agg(F.min("day").alias("first"), F.max("day").alias("last"))), F.col("day").isin(F.col("first"), F.col("last")))
+        written = written.unionByName(cut_lineage(edges.where(~inside).select(*ROLLUP_COLUMNS, "day")))
+    written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("window_start", "time", "pattern", "occurrence")
+    return spark.read.parquet(path).where(F.col("pattern").isNotNull()).select(*ROLLUP_COLUMNS)
 
 
 def write_csv_dictionary(dictionary: DataFrame, path: str) -> None:

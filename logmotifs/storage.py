@@ -12,6 +12,12 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Tables up to this size are sent to every executor by the joins that ask for it.
+BROADCAST_BYTES = 32 << 20
+# What a row and each of its values take besides the characters of strings.
+VALUE_BYTES = 16
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,7 +40,27 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def kept_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the shared root that every run of a job over the same source writes to."""
+    return f"{shared_root(spark)}/{name}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:12]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint directory so later stages restart from it."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored table, marked for a broadcast join if its measured size allows; else the join shuffles."""
+    strings = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in stored.schema if f.dataType.simpleString() == "string"]
+    row = F.lit(VALUE_BYTES * (1 + len(stored.columns))).cast("bigint")
+    for length in strings:
+        row = row + length
+    return F.broadcast(stored) if (stored.agg(F.sum(row)).first()[0] or 0) <= BROADCAST_BYTES else stored

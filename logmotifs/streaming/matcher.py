@@ -5,7 +5,8 @@ Per micro-batch:
 1. keep the first arrival of each new message and decode it; unusable messages go
    to the quarantine table and are not matched;
 2. reload the dictionary from the ranked-pattern table (the newest 2 * top_k rows),
-   so patterns the miner appends are picked up by the next batch;
+   so patterns the miner appends are picked up by the next batch; a table that does
+   not exist yet is an empty dictionary;
 3. match by literal substring against the broadcast dictionary (at most 2 * top_k
    patterns by construction);
 4. give the hits ids that are unique and never decrease in commit order (the ids
@@ -26,11 +27,11 @@ from logmotifs.operators import dictionary as dic
 from logmotifs.operators.decode import rejects
 from logmotifs.operators.matching import match_bounded
 from logmotifs.params import DEFAULTS, Params
+from logmotifs.sources.pattern_tables import read_ranked_if_any
 from logmotifs.storage import cut_lineage
-from logmotifs.streaming.state import (BatchStore, Progress, decode_batch, new_messages, read_partials,
-                                       remember_keys, with_lateness, write_partials)
+from logmotifs.streaming.state import (BatchStore, Progress, advanced_clocks, decode_batch, free_unused, held_rows, hold,
+                                       new_messages, release, remember_keys, with_lateness)
 
-HIT_COLUMNS = ["id", "time", "pattern", "occurrence"]
 ROLLUP_COLUMNS = ["window_start", "time", "pattern", "occurrence"]
 
 
@@ -58,83 +59,73 @@ class StreamingMatcher:
         self.spark = spark
         self.params = params
         self.ranked_path = ranked_path
-        self.ranked_reader = ranked_reader or (lambda: spark.read.parquet(ranked_path))
+        self.ranked_reader = ranked_reader or (lambda: read_ranked_if_any(spark, ranked_path))
         self.store = BatchStore(spark, root)
         self.progress = Progress(self.store)
 
     def dictionary(self) -> DataFrame:
         return dic.active_dictionary(self.ranked_reader(), self.params.dictionary_rows)
 
+    @property
+    def window_s(self) -> float:
+        return self.params.rollup_window_ms / 1000
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         p = self.params
-        window_s = p.rollup_window_ms / 1000
-        carried_max, next_id = self.progress.load(batch_id)
+        state = self.progress.load(batch_id)
+        free_unused(self.store, state)
+        closed = state.closed_until(p.match_delay_s)
         # Reused within this batch only; a lost block is recomputed from the batch's own input.
-        msgs = new_messages(batch, self.store, batch_id).persist()
-        flagged = with_lateness(decode_batch(msgs), carried_max, window_s, p.match_delay_s).persist()
+        msgs = new_messages(batch, self.store, state).persist()
+        flagged = with_lateness(decode_batch(msgs), state, self.window_s, p.match_delay_s).persist()
         self.store.write(rejects(flagged), "rejects", batch_id)
 
         usable = flagged.where("ok").select("event_time", "time", "log", "late")
         hits = cut_lineage(match_bounded(usable, self.dictionary()).select("event_time", "time", "pattern", "late"))
-        with_ids = assign_ids(hits, next_id)
-        self.store.write(with_ids.select("id", "time", "pattern", F.lit(1).cast("int").alias("occurrence")),
-                         "hits", batch_id)
-        issued = hits.count()
+        stored = assign_ids(hits, state.next_id).select("id", "time", "pattern", F.lit(1).cast("bigint").alias("occurrence"))
+        self.store.write(stored, "hits", batch_id)
+        state.next_id += hits.count()
 
-        us = seconds(window_s)
+        us = seconds(self.window_s)
         partial = (hits.where(~F.col("late"))
                    .withColumn("window_start", bucket_start(F.col("event_time"), us))
                    .groupBy("window_start", "pattern")
                    .agg(F.min("time").alias("time"), F.count(F.lit(1)).alias("occurrence"))
-                   .withColumn("w", F.unix_micros("window_start")))
-        write_partials(self.store, partial, "rollup_partials", batch_id)
-
-        batch_max = flagged.agg(F.max("event_time")).first()[0]
-        new_max = max([t for t in (carried_max, batch_max) if t is not None], default=None)
-        self._finalize(batch_id, self._closed_until(carried_max), self._closed_until(new_max))
-        remember_keys(msgs, self.store, batch_id)
-        self.progress.save(batch_id, new_max, next_id + issued)
+                   .withColumn("w", F.unix_micros("window_start") + us))
+        hold(self.store, partial, "rollup_partials", batch_id, state)
+        state.clocks = advanced_clocks(state, flagged)
+        upto = state.closed_until(p.match_delay_s)
+        if upto is not None:
+            self._store_rollup(held_rows(self.store, "rollup_partials", state, closed, upto), "rollup", batch_id)
+        release(state, "rollup_partials", upto)
+        remember_keys(msgs, self.store, batch_id, state)
+        self.progress.save(batch_id, state)
         flagged.unpersist()
         msgs.unpersist()
 
-    def _closed_until(self, max_event_time) -> float | None:
-        """Seconds starting at or before this epoch time have closed (their end is at or before M - delay)."""
-        if max_event_time is None:
-            return None
-        return max_event_time.timestamp() - self.params.match_delay_s - self.params.rollup_window_ms / 1000
-
-    def _finalize(self, batch_id: int, after: float | None, upto: float | None) -> None:
-        if upto is None:
+    def _store_rollup(self, partials: DataFrame | None, table: str, batch_id: int) -> None:
+        if partials is None:
             return
-        closing = read_partials(self.store, "rollup_partials", batch_id,
-                                None if after is None else int(after * 1_000_000), int(upto * 1_000_000))
-        if closing is None:
-            return
-        rolled = closing.groupBy("window_start", "pattern").agg(
+        rolled = partials.groupBy("window_start", "pattern").agg(
             F.min("time").alias("time"), F.sum("occurrence").cast("bigint").alias("occurrence"))
-        self.store.write(rolled.select(*ROLLUP_COLUMNS), "rollup", batch_id)
+        self.store.write(rolled.select(*ROLLUP_COLUMNS), table, batch_id)
 
     def finish(self) -> None:
-        """End of input: append every second still open."""
-        clock = self.store.read("clock")
-        if clock is None:
-            return
-        last = clock.agg(F.max("batch_id")).first()[0]
-        carried_max, _ = self.progress.load(last + 1)
-        self._finalize(last + 1, self._closed_until(carried_max), float(2**40))
+        """End of input: store every second still open, apart from the others, until a later batch exists."""
+        last, state = self.progress.latest()
+        if last is not None:
+            partials = held_rows(self.store, "rollup_partials", state, state.closed_until(self.params.match_delay_s), 2**62)
+            self._store_rollup(partials, "rollup_open", last)
 
     def hits(self) -> DataFrame:
-        df = self.store.read("hits")
-        if df is None:
-            return self.spark.createDataFrame([], "id bigint, time timestamp, pattern string, occurrence int")
-        return df.select(*HIT_COLUMNS)
+        """The hit table."""
+        schema = "id bigint, time timestamp, pattern string, occurrence bigint"
+        hits = self.store.read("hits")
+        return self.spark.createDataFrame([], schema) if hits is None else hits.drop("batch_id")
 
     def rollup(self) -> DataFrame:
-        df = self.store.read("rollup")
-        if df is None:
-            return self.spark.createDataFrame([], "window_start timestamp, time timestamp, pattern string, "
-                                                  "occurrence bigint")
-        return df.select(*ROLLUP_COLUMNS)
+        """The rollup table, with the seconds left open by ``finish`` if nothing came after it."""
+        return self.store.read_with_open("rollup", self.progress, "window_start timestamp, time timestamp, pattern string, occurrence bigint")
 
 
 def start_matcher(spark: SparkSession, records: DataFrame, root: str, ranked_path: str, params: Params = DEFAULTS,

@@ -6,14 +6,14 @@ Per micro-batch:
 2. decode; unusable messages go to the quarantine table;
 3. flag late messages exactly (window end at or before the greatest earlier record
    time minus the delay), independent of batch boundaries;
-4. store the kept messages of the batch with the range of windows they cover;
+4. hold the kept messages of the batch, with the range of windows they cover;
 5. windows that the new greatest record time has closed are finalised: their
    messages from all batches are mined once with the runs-of-frequent-tokens plan,
    scored and ranked, and the top rows are appended to the ranked table.
 
 Holding messages rather than per-batch phrase counts keeps each batch's work to a
 write, bounds what is held to the open windows' messages, and mines every message
-exactly once, with rare phrases never built.
+exactly once, with rare phrases never built.  Messages of closed windows are deleted.
 
 All outputs live in per-batch folders under the job folder, so a replayed batch
 replaces its own rows, and a restart resumes from the checkpointed offsets.
@@ -28,15 +28,8 @@ from logmotifs.operators import mining
 from logmotifs.operators.decode import rejects
 from logmotifs.params import DEFAULTS, Params
 from logmotifs.sources.tables import MESSAGE_KEY
-from logmotifs.streaming.state import (BatchStore, Progress, decode_batch, new_messages, read_partials,
-                                       remember_keys, with_lateness, write_partials)
-
-RANKED_COLUMNS = ["time", "pattern", "occurrence", "score", "rank"]
-
-
-def _seconds(ts) -> int | None:
-    return None if ts is None else int(ts.timestamp())
-
+from logmotifs.streaming.state import (BatchStore, Progress, advanced_clocks, decode_batch, free_unused, held_rows, hold,
+                                       new_messages, release, remember_keys, with_lateness)
 
 class StreamingMiner:
     """foreachBatch logic of the miner; ``root`` is the job folder on shared storage."""
@@ -53,35 +46,31 @@ class StreamingMiner:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         p = self.params
-        carried_max, next_id = self.progress.load(batch_id)
+        state = self.progress.load(batch_id)
+        free_unused(self.store, state)
+        closed = state.closed_until(self.delay_s)
         # Reused within this batch only; a lost block is recomputed from the batch's own input.
-        msgs = new_messages(batch, self.store, batch_id).persist()
-        flagged = with_lateness(decode_batch(msgs), carried_max, p.mine_window_s, self.delay_s).persist()
+        msgs = new_messages(batch, self.store, state).persist()
+        flagged = with_lateness(decode_batch(msgs), state, p.mine_window_s, self.delay_s).persist()
         self.store.write(rejects(flagged), "rejects", batch_id)
         kept = (flagged.where(~F.col("late") & F.col("log").isNotNull())
-                .select(*MESSAGE_KEY, "window_end", "log", F.unix_seconds("window_end").alias("w")))
-        write_partials(self.store, kept, "kept", batch_id)
+                .select(*MESSAGE_KEY, "window_end", "log", F.unix_micros("window_end").alias("w")))
+        hold(self.store, kept, "kept", batch_id, state)
         self.store.write(flagged.where("late").select("topic", "partition", "offset", "event_time",
                                                       "window_end", "watermark"), "late", batch_id)
-        batch_max = flagged.agg(F.max("event_time")).first()[0]
-        new_max = max([t for t in (carried_max, batch_max) if t is not None], default=None)
-        self._finalize(batch_id, self._closed_until(carried_max), self._closed_until(new_max))
-        remember_keys(msgs, self.store, batch_id)
-        self.progress.save(batch_id, new_max, next_id)
+        state.clocks = advanced_clocks(state, flagged)
+        upto = state.closed_until(self.delay_s)
+        if upto is not None:
+            self._store_ranked(held_rows(self.store, "kept", state, closed, upto), "ranked", batch_id)
+        release(state, "kept", upto)
+        remember_keys(msgs, self.store, batch_id, state)
+        self.progress.save(batch_id, state)
         flagged.unpersist()
         msgs.unpersist()
 
-    def _closed_until(self, max_event_time) -> int | None:
-        """Windows ending at or before this epoch second can receive no more rows."""
-        s = _seconds(max_event_time)
-        return None if s is None else s - self.delay_s
-
-    def _finalize(self, batch_id: int, after: int | None, upto: int | None) -> None:
-        if upto is None:
-            return
-        closing = read_partials(self.store, "kept", batch_id, after, upto)
-        if closing is not None:
-            self.store.write(self._rank(closing), "ranked", batch_id)
+    def _store_ranked(self, lines: DataFrame | None, table: str, batch_id: int) -> None:
+        if lines is not None:
+            self.store.write(self._rank(lines), table, batch_id)
 
     def _rank(self, lines: DataFrame) -> DataFrame:
         """Top phrases of closed windows from their messages (keys are unique across batches)."""
@@ -90,20 +79,19 @@ class StreamingMiner:
         return mining.top_patterns(mining.scored_patterns(frequent), p.top_k)
 
     def finish(self) -> None:
-        """End of input: emit every window still open, as if the stream had moved far ahead."""
-        clock = self.store.read("clock")
-        if clock is None:
-            return
-        last = clock.agg(F.max("batch_id")).first()[0]
-        carried_max, _ = self.progress.load(last + 1)
-        self._finalize(last + 1, self._closed_until(carried_max), 2**62)
+        """End of input: rank every window still open, as if the stream had moved far ahead.
+
+        These rows are kept apart and count only as long as no later batch exists.  If the
+        job goes on, the windows are ranked again with all their messages once they close.
+        """
+        last, state = self.progress.latest()
+        if last is not None:
+            lines = held_rows(self.store, "kept", state, state.closed_until(self.delay_s), 2**62)
+            self._store_ranked(lines, "ranked_open", last)
 
     def ranked(self) -> DataFrame:
-        df = self.store.read("ranked")
-        if df is None:
-            return self.spark.createDataFrame([], "time timestamp, pattern string, occurrence bigint, "
-                                                  "score double, rank int")
-        return df.select(*RANKED_COLUMNS)
+        """The ranked-pattern table, with the windows left open by ``finish`` if nothing came after it."""
+        return self.store.read_with_open("ranked", self.progress, "time timestamp, pattern string, occurrence bigint, score double, rank int")
 
     def late_rows(self) -> DataFrame | None:
         return self.store.read("late")

@@ -1,12 +1,12 @@
-"""The paths taken when a dictionary or frequent set is too large to broadcast give the same answers."""
+"""Tables too large to send to every executor give the same answers as small ones."""
 
 from pyspark.sql import functions as F
 
+from logmotifs import storage
 from logmotifs.operators import decode as dec
-from logmotifs.operators import dictionary as dic
 from logmotifs.operators import matching, mining
 from logmotifs.plans.matching import usable_messages
-from logmotifs.sources.tables import read_ranked_patterns, read_seed_patterns
+from logmotifs.sources.tables import read_seed_patterns
 from tests.conftest import tables_dir
 
 
@@ -14,32 +14,21 @@ def rows(df, cols):
     return sorted(map(tuple, df.select(*cols).collect()))
 
 
-def test_chunked_dictionary_equals_broadcast(spark):
+def test_dictionary_in_parts_equals_whole(spark):
     d = tables_dir("odd")
     msgs = usable_messages(spark, d)
     seeds = read_seed_patterns(spark, d)
     whole = matching.match(msgs, seeds)
-    chunked = matching.match(msgs, seeds, broadcast_patterns=4)
+    parts = matching.match(msgs, seeds, part_bytes=100)
     cols = ["topic", "partition", "offset", "pattern"]
-    assert rows(chunked, cols) == rows(whole, cols)
+    assert rows(parts, cols) == rows(whole, cols)
     assert len(rows(whole, cols)) > 0
 
 
-def test_salted_as_of_equals_broadcast(spark):
-    d = tables_dir("sf0.001")
-    msgs = usable_messages(spark, d)
-    dictionaries = dic.dictionary_by_time(read_ranked_patterns(spark, d), 40)
-    broadcast = matching.match_as_of(msgs, dictionaries)
-    salted = matching.match_as_of(msgs, dictionaries, broadcast_rows=0, salts=4)
-    cols = ["topic", "partition", "offset", "pattern"]
-    assert rows(salted, cols) == rows(broadcast, cols)
-    assert len(rows(broadcast, cols)) > 0
-
-
 def test_levelwise_shuffled_join_equals_one_pass(spark, monkeypatch):
     d = tables_dir("odd")
     lines = mining.with_window_end(dec.decoded_messages(spark.read.parquet(f"{d}/log_records.parquet"))
                                    .where(F.col("log").isNotNull()), 60)
-    monkeypatch.setattr(mining, "BROADCAST_FREQUENT_ROWS", 0)
+    monkeypatch.setattr(storage, "BROADCAST_BYTES", 0)
     cols = ["window_end", "pattern", "num_tokens", "occurrence"]
     assert rows(mining.frequent_patterns_levelwise(lines, ["topic", "partition", "offset"], 40), cols) == rows(mining.frequent_patterns(lines, 40), cols)

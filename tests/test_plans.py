@@ -1,5 +1,6 @@
 """The physical plans have the shape the jobs are designed for."""
 
+from logmotifs.operators import mining as mining_operators
 from logmotifs.plans import matching, mining, reporting
 from tests.conftest import tables_dir
 
@@ -9,7 +10,7 @@ def plan(df) -> str:
 
 
 def test_mining_runs_in_the_jvm_with_partial_aggregation(spark):
-    p = plan(mining.frequent_patterns(spark, tables_dir("sf0.001")))
+    p = plan(mining.phrase_counts(spark, tables_dir("sf0.001")))
     assert "EvalPython" not in p
     assert "Generate" in p
     assert p.count("HashAggregate") >= 2
@@ -17,7 +18,7 @@ def test_mining_runs_in_the_jvm_with_partial_aggregation(spark):
 
 
 def test_top_k_is_limited_per_task_before_the_shuffle(spark):
-    p = plan(mining.top_patterns(spark, tables_dir("sf0.001")))
+    p = plan(mining_operators.top_patterns(mining.score_patterns(spark, tables_dir("sf0.001"))))
     assert "WindowGroupLimit" in p
 
 
@@ -27,11 +28,6 @@ def test_static_dictionary_is_broadcast(spark):
     assert "EvalPython" not in p
 
 
-def test_as_of_match_is_a_broadcast_hash_join(spark):
-    p = plan(matching.match_as_of(spark, tables_dir("sf0.001")))
-    assert "BroadcastHashJoin" in p
-
-
 def test_tail_filters_reach_the_scan(spark):
     p = plan(reporting.tail_delta(spark, tables_dir("sf0.001"), cursor=10))
     assert "PushedFilters" in p

@@ -14,7 +14,7 @@ from logmotifs.params import Params
 from logmotifs.plans import streams
 from logmotifs.sources.tables import read_log_records
 from logmotifs.storage import new_folder
-from logmotifs.streaming.state import with_lateness
+from logmotifs.streaming.state import State, with_lateness
 from tests.conftest import tables_dir
 from tests.oracle import duck, normalise
 
@@ -76,7 +76,7 @@ def test_late_rows_match_duckdb(spark):
 def expected_ranked(spark, d, params):
     """Batch mining over the messages the stream keeps (not late), with the batch operators."""
     recs = read_log_records(spark, d, with_position=True)
-    flagged = with_lateness(dec.decode(dec.first_arrivals(recs)), None, params.mine_window_s, params.mine_delay_s)
+    flagged = with_lateness(dec.decode(dec.first_arrivals(recs)), State(), params.mine_window_s, params.mine_delay_s)
     kept = flagged.where(~F.col("late") & F.col("log").isNotNull())
     freq = mining.frequent_patterns(kept, params.min_occurrence, params.max_tokens)
     return mining.top_patterns(mining.scored_patterns(freq), params.top_k)
