@@ -76,6 +76,6 @@ def remove_repeated_bytes(documents: DataFrame, length: int = LENGTH, crowd: int
     A byte goes if it lies in a string of `length` bytes that also starts in a document with a smaller doc_id. A null text
     is empty, and a null doc_id comes after all others. Rows with equal ids keep what only they share.
     """
-    kind = Windows(length, GRAM, of_words=False)
+    kind = Windows(length, GRAM, of_words=False, block_bytes=4 << 20)
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     return remove_repeats(documents, kind, partial(_repeated, length=length), _cut, schema, crowd)

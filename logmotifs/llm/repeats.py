@@ -24,20 +24,24 @@ from logmotifs.llm.sequences import (
     BYTE_CODES, NO_WINDOW, covered, fingerprint_places, gather, grams, text_bytes, window_fingerprints, word_bounds, word_hashes,
 )
 
-#: Bytes of text in a block, on average. A task holds one or a few blocks in memory.
-BLOCK_BYTES = 8 << 20
 #: Places with one fingerprint beyond which its windows travel one by one.
 CROWD = 50_000
 #: Windows in a stretch, at most: one bit each in a mask.
 STRETCH = 64
+#: Stretches whose masks are made at a time.
+SLICE = 1 << 15
 
 
 class Windows(NamedTuple):
-    """Windows of `length` words or bytes; `gram` symbols decide a fingerprint."""
+    """Windows of `length` words or bytes; `gram` of them decide a fingerprint.
+
+    A task holds a block of about `block_bytes` of text at a time, with several numbers for each word or byte.
+    """
 
     length: int
     gram: int
     of_words: bool
+    block_bytes: int
 
 
 #: For distinct stretches (bytes, bounds, windows in each, least document, copies): the value that a window must
@@ -197,21 +201,23 @@ def _compare(index: Index):
         data, bounds = gather(content, ends[pick] - sizes[pick], ends[pick])
         limits = index(data, bounds, windows[pick], owners[pick], np.bincount(distinct, copies, len(pick)).astype(np.int64))
         begin = np.cumsum(windows[pick]) - windows[pick]
-        grid = np.full((len(pick), STRETCH), np.iinfo(np.int64).max)
-        line = np.repeat(np.arange(len(pick)), windows[pick])
-        grid[line, np.arange(len(line)) - begin[line]] = limits
         alone = np.array(table["alone"].to_pylist(), bool)[row]
-        rows = {name: [] for name in ("block", "alone", "ids", "values")}
+        values = np.zeros(len(ids), np.int64)
+        for at in range(0, len(ids), SLICE):
+            part = distinct[at : at + SLICE]
+            inside = np.arange(STRETCH) < windows[pick[part], None]
+            bits = limits[np.where(inside, begin[part, None] + np.arange(STRETCH), 0)] < owners[at : at + SLICE, None]
+            values[at : at + SLICE] = np.packbits(bits & inside, axis=1, bitorder="little").view("<i8")[:, 0]
+        values[alone] = limits[begin[distinct[alone]]]
+        use = np.where(alone, values < np.iinfo(np.int64).max, values != 0)
         blocks = table["block"].to_numpy()[row]
-        for block, single in {*zip(blocks.tolist(), alone.tolist(), strict=True)}:
-            own = np.flatnonzero((blocks == block) & (alone == single))
-            if single:
-                values = grid[distinct[own], 0]
-                use = values < np.iinfo(np.int64).max
-            else:
-                values = np.packbits(grid[distinct[own]] < owners[own, None], axis=1, bitorder="little").view("<u8")[:, 0]
-                use = values > 0
-            for name, value in (("block", block), ("alone", single), ("ids", ids[own][use].tobytes()), ("values", values[use].tobytes())):
+        order = np.lexsort((alone, blocks))
+        order = order[use[order]]
+        edges = np.flatnonzero(np.diff(blocks[order], prepend=-1, append=-1) | np.diff(alone[order].astype(int), prepend=-1, append=-1))
+        rows = {name: [] for name in ("block", "alone", "ids", "values")}
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            own = order[a:b]
+            for name, value in (("block", blocks[own[0]]), ("alone", alone[own[0]]), ("ids", ids[own].tobytes()), ("values", values[own].tobytes())):
                 rows[name].append(value)
         return pa.table(rows, pa.schema([("block", pa.int64()), ("alone", pa.bool_()), ("ids", pa.binary()), ("values", pa.binary())]))
 
@@ -266,7 +272,7 @@ def remove_repeats(
     """Run the exchange over all documents and let `cut` make the result of each block from the answers."""
     total = documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     spark = documents.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // BLOCK_BYTES))
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // kind.block_bytes))
     block = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(n)).alias("block")
     blocks = documents.select(block, F.col("doc_id").cast("long"), F.col("text").cast("binary")).repartition(n, "block")
     sent = blocks.groupBy("block").applyInArrow(_send_fingerprints(kind, n), "bucket long, block long, prints binary, levels binary")

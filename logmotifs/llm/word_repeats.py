@@ -79,5 +79,5 @@ def remove_repeated_words(documents: DataFrame, length: int = LENGTH, crowd: int
     A word goes if it lies in a run of `length` words that occurs anywhere else, in the same text too. A null, empty or
     blank text has no words. Repeated rows are repeats of each other.
     """
-    kind = Windows(length, GRAM, of_words=True)
+    kind = Windows(length, GRAM, of_words=True, block_bytes=8 << 20)
     return remove_repeats(documents, kind, partial(_repeated, depth=length), _cut, "doc_id long, n_words long, n_removed long, kept binary", crowd)
