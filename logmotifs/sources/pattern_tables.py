@@ -39,7 +39,7 @@ def read_ranked_if_any(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], RANKED_SCHEMA)
 
 
-def _utc_day(column: str) -> Column:
+def _utc_day(column: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(column) / 86_400).cast("int"))
 
 
@@ -47,19 +47,20 @@ def replace_rollup_span(rollup_rows: DataFrame, path: str, start: dt.datetime, e
     """Make the table's rows with start <= window_start < end exactly ``rollup_rows``, and leave all others as they are.
 
     The table is partitioned by UTC day. Rows of the first and last day that lie outside the span are written again with
-    the new ones. Every day of the span also gets a row without a pattern, so that days without hits are replaced too.
+    the new ones. Days of the span that the table holds get a row without a pattern, so that days without new rows are
+    replaced too.
     """
     spark = rollup_rows.sparkSession
     inside = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))
-    rows = rollup_rows.where(inside).select(*ROLLUP_COLUMNS)
-    days = spark.range(1).select(F.lit(start).alias("start"), (F.lit(end) - F.expr("INTERVAL 1 MICROSECOND")).alias("end"))
-    days = days.select(F.explode(F.sequence(_utc_day("start"), _utc_day("end"))).alias("day"))
-    marks = days.select(*(F.lit(None).cast(kind).alias(name) for name, kind in ROLLUP_TYPES.items()), "day")
-    written = rows.withColumn("day", _utc_day("window_start")).unionByName(marks)
+    written = rollup_rows.where(inside).select(*ROLLUP_COLUMNS, _utc_day("window_start").alias("day"))
     if path_exists(spark, path):
-        stored = spark.read.schema(f"{', '.join(f'{k} {v}' for k, v in ROLLUP_TYPES.items())}, day date").parquet(path)
-        edges = stored.join(F.broadcast(days.agg(F.min("day").alias("first"), F.max("day").alias("last"))), F.col("day").isin(F.col("first"), F.col("last")))
-        written = written.unionByName(cut_lineage(edges.where(~inside).select(*ROLLUP_COLUMNS, "day")))
+        schema = ", ".join(f"{name} {kind}" for name, kind in ROLLUP_TYPES.items())
+        stored = spark.read.schema(f"{schema}, day date").parquet(path)
+        first, last = (spark.range(1).select(_utc_day(F.lit(t))).first()[0] for t in (start, end - dt.timedelta(microseconds=1)))
+        outside = stored.where(F.col("day").isin(first, last) & F.col("pattern").isNotNull() & ~inside)
+        days = stored.where(F.col("day").between(F.lit(first), F.lit(last))).select("day").distinct()
+        marks = days.select(*(F.lit(None).cast(kind).alias(name) for name, kind in ROLLUP_TYPES.items()), "day")
+        written = written.unionByName(cut_lineage(outside.unionByName(marks)))
     written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
