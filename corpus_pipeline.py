@@ -22,8 +22,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return jaccard_join.keep_one_of_each(docs)
+    """Keep one document of each group of near duplicates, which share 80 % of their shingles of five words."""
+    return jaccard_join.keep_one_of_each(docs, percent=80, length=5)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -61,20 +61,23 @@ def _set_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def _measure(batches):
-    for batch in (part for batch in batches for part in split_batch(batch)):
-        hashes, bounds = shingle_sets(*text_bytes(batch.column("text")))
-        sizes = np.diff(bounds)
-        keys = pa.array(_set_keys(hashes, bounds), mask=sizes == 0)
-        columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes), keys]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "set_key"])
+def _measure(length: int):
+    def measure(batches):
+        for batch in (part for batch in batches for part in split_batch(batch)):
+            hashes, bounds = shingle_sets(*text_bytes(batch.column("text")), length)
+            sizes = np.diff(bounds)
+            keys = pa.array(_set_keys(hashes, bounds), mask=sizes == 0)
+            columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes), keys]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "set_key"])
+
+    return measure
 
 
 class _Sets:
     """The distinct shingle sets of a block."""
 
-    def __init__(self, table: pa.Table):
-        hashes, bounds = shingle_sets(*text_bytes(table["text"]))
+    def __init__(self, table: pa.Table, length: int):
+        hashes, bounds = shingle_sets(*text_bytes(table["text"]), length)
         keys, first = np.unique(_set_keys(hashes, bounds), return_index=True)
         filled = np.diff(bounds)[first] > 0
         self.keys, first = keys[filled], first[filled]
@@ -88,9 +91,9 @@ class _Sets:
         return values[order], counts[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 
-def _send_counts(buckets: int):
+def _send_counts(buckets: int, length: int):
     def send(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        values, counts, at = _Sets(table).counted(buckets)
+        values, counts, at = _Sets(table, length).counted(buckets)
         used = np.flatnonzero(np.diff(at))
         cut = lambda array: pa.array([array[at[k] : at[k + 1]].tobytes() for k in used], pa.binary())
         return pa.table({
@@ -112,10 +115,10 @@ def _add_counts(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     return pa.table({"block": table["block"], "bucket": table["bucket"], "levels": pa.array(parts, pa.binary())})
 
 
-def _send_candidates(buckets: int, percent: int):
+def _send_candidates(buckets: int, percent: int, length: int):
     def send(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
         """The sets that share one of their rarest shingles with others: their shingles, and those rarest ones."""
-        sets = _Sets(table)
+        sets = _Sets(table, length)
         values, _, at = sets.counted(buckets)
         levels = np.zeros(len(values), np.uint8)
         for bucket, part in zip(answers["bucket"].to_pylist(), answers["levels"].to_pylist(), strict=True):
@@ -192,26 +195,26 @@ def _compare(percent: int):
     return compare
 
 
-def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = PERCENT, length: int = SHINGLE) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and text_key, the XXH64 of its text.
 
-    Documents are linked if their common shingles are at least `percent` of the shingles in either; component_id is the
-    least doc_id that links lead to. A text without words has no shingle and no link. Rows with a null
+    Documents are linked if their common shingles, of `length` words each, are at least `percent` of the shingles in
+    either; component_id is the least doc_id that links lead to. A text without words has no shingle and no link. Rows with a null
     doc_id take part, and a component of such rows alone has a null component_id.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     keyed = texts.withColumn("text_key", F.xxhash64("text"))
-    measured = cut_lineage(keyed.mapInArrow(_measure, "doc_id long, text_key long, n_shingles long, set_key long"))
+    measured = cut_lineage(keyed.mapInArrow(_measure(length), "doc_id long, text_key long, n_shingles long, set_key long"))
     total = documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     n = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // BLOCK_BYTES))
     block = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(n)).alias("block")
     blocks = texts.select(block, F.col("text").cast("binary")).repartition(n, "block")
-    counts = blocks.groupBy("block").applyInArrow(_send_counts(n), "bucket long, block long, shingles binary, counts binary")
+    counts = blocks.groupBy("block").applyInArrow(_send_counts(n, length), "bucket long, block long, shingles binary, counts binary")
     levels = counts.groupBy("bucket").applyInArrow(_add_counts, "block long, bucket long, levels binary")
     candidates = cut_lineage(
         blocks.groupBy("block")
         .cogroup(levels.groupBy("block"))
-        .applyInArrow(_send_candidates(n, percent), "set_key long, shingles binary, rarest binary")
+        .applyInArrow(_send_candidates(n, percent, length), "set_key long, shingles binary, rarest binary")
     )
     held = candidates.select("set_key", "rarest").mapInArrow(_links, "shingle long, set_key long")
     heads = held.groupBy("shingle").agg(F.min("set_key").alias("head"), F.max("set_key").alias("last")).where("head != last")
@@ -232,12 +235,12 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     return named.join(first, "label", "left").select("doc_id", "n_shingles", component.alias("component_id"), "text_key")
 
 
-def keep_one_of_each(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+def keep_one_of_each(documents: DataFrame, percent: int = PERCENT, length: int = SHINGLE) -> DataFrame:
     """The documents with the least doc_id of their component, with all their columns.
 
     Of repeated rows one stays. Rows without a doc_id stay unless a row with one is linked to them.
     """
-    found = cut_lineage(near_duplicates(documents, percent))
+    found = cut_lineage(near_duplicates(documents, percent, length))
     stays = F.col("doc_id").eqNullSafe(F.col("component_id"))
     gone = cut_lineage(found.where(~stays).select("doc_id", "text_key").distinct())
     same = documents["doc_id"].eqNullSafe(F.col("gone.doc_id")) & (F.xxhash64(documents["text"]) == F.col("gone.text_key"))

@@ -36,3 +36,10 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {row.text for row in docs.where("doc_id < 200").collect()} == set(good)
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(-1 if row.doc_id is None else row.doc_id for row in packed) == ids[3]
+
+
+def test_copies_with_a_few_changed_words_go(spark):
+    text = lambda changed: " ".join(f"{'x' if i in changed else 'w'}{i}" for i in range(100))
+    rows = [(1, text([])), (2, text([20, 60])), (3, text([10, 45, 80]))]  # 81 and 73 % of the shingles in common with the first
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {row.doc_id for row in corpus_pipeline.keep_one_near_duplicate(spark, docs, "").collect()} == {1, 3}

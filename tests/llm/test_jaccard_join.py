@@ -9,17 +9,17 @@ from logmotifs.llm import jaccard_join
 from logmotifs.llm.components import components
 
 
-def shingles(text):
+def shingles(text, length=4):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i : i + 4]) for i in range(len(words) - 3)} or ({tuple(words)} if words else set())
+    return {tuple(words[i : i + length]) for i in range(len(words) - length + 1)} or ({tuple(words)} if words else set())
 
 
-def expected(texts):
-    sets = [shingles(text) for text in texts]
+def expected(texts, percent=85, length=4):
+    sets = [shingles(text, length) for text in texts]
     root = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b) and root[i] != root[j]:
+            if a and b and 100 * len(a & b) >= percent * len(a | b) and root[i] != root[j]:
                 low, high = sorted((root[i], root[j]))
                 root = [low if x == high else x for x in root]
     return [(i, len(s), r) for i, (s, r) in enumerate(zip(sets, root, strict=True))]
@@ -54,6 +54,15 @@ def test_components_agree_with_all_pairs(spark, monkeypatch, part):
     assert len({row.component_id for row in rows}) < len(rows) - 20
 
 
+def test_other_lengths_and_shares(spark):
+    texts = corpus(5)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = jaccard_join.near_duplicates(table, percent=80, length=5).orderBy("doc_id").collect()
+    assert [(row.doc_id, row.n_shingles, row.component_id) for row in rows] == expected(texts, 80, 5)
+    kept = jaccard_join.keep_one_of_each(table, percent=80, length=5).collect()
+    assert {row.doc_id for row in kept} == {row.component_id for row in rows}
+
+
 def test_groups_skip_no_link():
     rng = np.random.default_rng(2)
     origin = rng.integers(0, 2**60, 60).astype(np.uint64)
