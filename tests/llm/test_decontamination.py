@@ -26,7 +26,18 @@ def test_copies_and_changed_values(spark):
     found = leaks(spark, texts, [ITEM, ITEM[10:], None, "", SHORT])
     assert {(0, 0), (1, 0), (7, 0)} <= set(found)
     assert found[0, 0] == 0 and found[1, 0] == 4
-    assert {doc for doc, _ in found} == {0, 1, 7}
+    assert {doc for doc, _ in found} == {0, 1, 7, 9}
+
+
+def test_items_of_slots_and_short_items(spark):
+    sums = "Evaluate 12 + 7 - 3 * 4 + 9 / 3 - 2"
+    names = "Anna, Bob, Carla, Dmitri, Elena, Farid, Greta, Hugo, Ines, Jonas"
+    partly = f"Miller bought fresh bread for his old mother today and paid {sums}"
+    items = [sums, names, SHORT, "Who wrote Faust?", partly]
+    texts = [f"{FILLER} {item} {FILLER}" for item in items[:4]]
+    texts += [sums.replace("7", "8"), names.replace("Elena", "Erik"), "Who wrote Hamlet?", "wrote Faust", names.upper(), FILLER]
+    texts += [partly.replace("Miller", "Lopez").replace("12", "15")]
+    assert set(leaks(spark, texts, items)) == {(0, 0), (1, 1), (2, 2), (3, 3), (8, 1), (10, 4)}
 
 
 def test_whole_items_are_found_and_random_texts_kept(spark):
