@@ -38,6 +38,7 @@ class CharacterClass(NamedTuple):
 CLASSES = (
     CharacterClass(r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
     CharacterClass(r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$", 3.8),
+    CharacterClass(r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$", 3.8),
     CharacterClass(r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[0-9A-Za-z+/_=-]+$", 4.0),
 )
 #: UUIDs, dashed dates, file paths and names of words joined by dashes or underscores, and placeholders.

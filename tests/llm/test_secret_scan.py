@@ -59,6 +59,14 @@ def test_entropy_finds_random_strings_only(spark):
     assert rows[10].spans == rows[3].spans == ""
 
 
+def test_random_small_letters_and_digits(spark):
+    key = "q7zk3m9xw2v8tj5hr4ny6pb1gs0dlfuc"  # made up for the test
+    texts = [f"key {key} here", f"KEY {key.upper()}", "internationalization2internationalization zzzzyyyy1111zzzzyyyy1111xyxy"]
+    rows = secret_scan.scan(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.spans for row in rows] == ["entropy:4:36", "entropy:4:36", ""]
+    assert secret_scan.mask(documents(spark, texts[:1])).first().text == "key [SECRET] here"
+
+
 def test_masking_leaves_the_rest_of_the_text(spark):
     texts = [row.text for row in secret_scan.mask(documents(spark, TEXTS)).orderBy("doc_id").collect()]
     assert texts[:4] == TEXTS[:4]
