@@ -39,12 +39,15 @@ def _letters(text: str) -> str:
 def learn_dictionaries(documents: DataFrame) -> dict[str, bytes]:
     """Raw text for each language, from a bounded sample of its documents that are not held out.
 
-    Languages with more documents come first.
+    Each document gives a part from a place that its id decides, because many may open with the same header. Languages
+    with more documents come first.
     """
     usable = documents.where(F.col("lang").isNotNull() & (F.length("text") > 0) & ~held_out(F.col("doc_id")))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    places = F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("doc_id", F.lit("place")), places).cast("int") + 1
     chosen = (
-        usable.select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("part"))
+        usable.select("lang", "doc_id", F.substring(F.col("text"), start, F.lit(SAMPLE_CHARACTERS)).alias("part"))
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= SAMPLE_DOCUMENTS)
     )

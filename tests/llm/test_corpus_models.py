@@ -5,6 +5,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logmotifs import storage
@@ -93,6 +94,14 @@ def test_language_of_held_out_documents(spark):
     assert language_id.identify(corpus, language_id.learn_dictionaries(corpus.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+def test_languages_are_learned_behind_a_shared_header(spark):
+    corpus = made_up_corpus(spark)
+    header = "all of these pages open with the same notice " * 25
+    known = language_id.learn_dictionaries(corpus.withColumn("text", F.concat(F.lit(header), F.repeat("text", 10))))
+    rows = language_id.identify(corpus, known).join(corpus, "doc_id").collect()
+    assert np.mean([row.lang == row.lang_pred for row in rows]) > 0.95
+
+
 def test_quality_scores_of_held_out_documents(spark):
     corpus = made_up_corpus(spark)
     model = quality_classifier.fit(corpus, corpus.select("doc_id", "quality"))
