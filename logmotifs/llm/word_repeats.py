@@ -1,9 +1,8 @@
-"""Removal of repeated passages of words, found with prefix-partitioned suffix trees.
+"""Removal of repeated passages of words, found by naming equal windows.
 
-The suffixes of all texts are split by prefix into groups that fit into memory, and each group gets a suffix tree. A
-prefix is as long as it has to be: usually the few words that name a fingerprint, and a whole window where very many
-suffixes begin alike. Below a tree's inner node of depth 35 or more, every leaf starts a passage that occurs again,
-and the deepest such node gives the longest one.
+Windows of 35 words are split by fingerprint into groups that fit into memory. In each group equal windows get the same
+name, which is that of the node at this depth in a suffix tree. No other node matters for what is removed, so none is
+built: a window whose name occurs again is a repeat, and longer passages are runs of such windows.
 """
 
 from __future__ import annotations
