@@ -28,10 +28,10 @@ PARTITION_PIECES = 50_000
 ROUNDS = 3
 #: Sequences given up for each one that the bound says could be saved.
 RELEASED = 8
-#: Words tokenized together.
-WORD_BATCH = 20_000
+#: Bytes of text, and distinct words, tokenized together.
+SLICE_BYTES, WORD_BATCH = 2 << 20, 20_000
 #: Distinct words beyond which a process starts anew, to bound its memory.
-MAX_VOCABULARY = 2_000_000
+MAX_VOCABULARY = 200_000
 
 NAMES = ("doc_id", "piece", "start", "length", "ids_crc32")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -89,7 +89,7 @@ def _vocabulary(path: str) -> Vocabulary:
 
 def _cut(batches: Iterator[pa.RecordBatch], path: str, capacity: int) -> Iterator[pa.RecordBatch]:
     """The pieces of every document: its ids and the end mark, cut only where they exceed the capacity."""
-    for batch in (part for batch in batches for part in split_batch(batch)):
+    for batch in (part for batch in batches for part in split_batch(batch, limit=SLICE_BYTES)):
         ids, bounds = _vocabulary(path).encode(*text_bytes(batch.column("text")))
         rows = []
         for doc_id, begin, end in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:], strict=True):
