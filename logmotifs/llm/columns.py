@@ -40,6 +40,43 @@ def labelled_sample(labels: DataFrame, max_rows: int) -> DataFrame:
     return labels.where(usable).select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_rows)
 
 
+def match_spans(text: Column, pattern: str) -> Column:
+    """Where a pattern matches, leftmost first: structs of start and end, in code points, and the matched value."""
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    lengths = lambda strings: F.transform(strings, lambda s: F.length(s).cast("long"))
+
+    def spans(values: Column) -> Column:
+        steps = F.zip_with(lengths(F.split(text, pattern)), lengths(values), lambda gap, size: F.array(gap, size))
+        ends = running_totals(F.filter(F.flatten(steps), lambda x: x.isNotNull()))
+        return let(ends, lambda at: F.transform(values, lambda value, k: F.struct(
+            F.get(at, 2 * k + 1).alias("start"), F.get(at, 2 * k + 2).alias("end"), value.alias("value")
+        )))
+
+    none = F.array().cast("array<struct<start:bigint,end:bigint,value:string>>")
+    return F.when(text.rlike(pattern), let(matches, spans)).otherwise(none)
+
+
+def without_spans(text: Column, spans: Column, mask: str) -> Column:
+    """A text with each of the spans, which are ordered by start and may overlap, replaced by `mask`."""
+
+    def cut(state: Column, x: Column) -> Column:
+        gap = F.substring(text, (state["at"] + 1).cast("int"), F.greatest(x["start"] - state["at"], F.lit(0)).cast("int"))
+        kept = F.when(x["start"] >= state["at"], F.array_append(state["kept"], gap)).otherwise(state["kept"])
+        return F.struct(kept.alias("kept"), F.greatest(state["at"], x["end"]).alias("at"))
+
+    start = F.struct(F.array().cast("array<string>").alias("kept"), F.lit(0).cast("long").alias("at"))
+    rest = lambda state: F.array_append(state["kept"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text)))
+    return F.array_join(F.aggregate(spans, start, cut, rest), mask)
+
+
+def listed_spans(spans: Column, kinds: tuple[str, ...]) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    names = F.array(*map(F.lit, kinds))
+    return F.array_join(
+        F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"].cast("string"), x["end"].cast("string"))), ","
+    )
+
+
 def running_totals(steps: Column, block: int = 256) -> Column:
     """Sums of the first 0, 1, 2, ... elements of an array of numbers, in blocks so that long arrays stay cheap."""
     zero = F.array(F.lit(0).cast("long"))

@@ -3,7 +3,8 @@
 The patterns know three shapes: assignments to a telling name, cloud access keys and long hexadecimal strings. For
 secrets of no known shape, every long unbroken string is read with a sliding window. The window's Shannon entropy
 is kept up to date from the counts of the character that enters and the one that leaves, and a string is a secret
-if some window exceeds the threshold of its character class. Well-known harmless strings are allowed.
+if some window exceeds the threshold of its character class. Parts joined by dashes, underscores or equals signs are
+also read on their own, as keys often have a prefix. Well-known harmless strings are allowed.
 
 Everything is a built-in column function over one row, so a scan needs no shuffle.
 """
@@ -15,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmotifs.llm.columns import let, running_totals
+from logmotifs.llm.columns import let, listed_spans, match_spans, without_spans
 
 ASSIGNMENT = (
     r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -40,14 +41,19 @@ CLASSES = (
     CharacterClass(r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$", 3.8),
     CharacterClass(r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$", 3.8),
     CharacterClass(r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[0-9A-Za-z+/_=-]+$", 4.0),
+    CharacterClass(r"^(?=.*[a-z])(?=.*[A-Z])[A-Za-z]+$", 4.0),
 )
-#: UUIDs, dashed dates, file paths and names of words joined by dashes or underscores, and placeholders.
+#: Names in mixed case hardly ever have two capitals in a row twice; random letters have.
+CAPITALS, MIN_CAPITALS = "[A-Z]{2}", 2
+#: A date says nothing about what is joined to it.
+DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+JOINTS = "[-_=]+"
+#: UUIDs, file paths and names of words joined by dashes or underscores.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
-    r"|[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"|^/?([A-Za-z]+[0-9]{0,4}[/_-]+)+[A-Za-z]*[0-9]{0,4}$"
-    r"|(?i:example|placeholder|xxxx)"
 )
+PLACEHOLDER = "(?i:example|placeholder|xxxx)"
 MASK = "[SECRET]"
 
 
@@ -56,22 +62,10 @@ def _spans(text: Column, pattern: str, kind: str, accept: Column | None = None)
 
     accept: for each match, whether it counts; all do by default.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    lengths = lambda strings: F.transform(strings, lambda s: F.length(s).cast("long"))
-    steps = F.zip_with(lengths(F.split(text, pattern)), lengths(matches), lambda gap, size: F.array(gap, size))
-    steps = F.filter(F.flatten(steps), lambda x: x.isNotNull())
-
-    def spans(ends: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(1), F.size(ends) - 2, F.lit(2)),
-            lambda k: F.struct(F.get(ends, k).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), F.get(ends, k + 1).alias("end")),
-        )
-
-    found = let(running_totals(steps), spans)
-    if accept is not None:
-        found = let(accept, lambda counts: F.filter(found, lambda _, k: F.get(counts, k)))
-    none = F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>")
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    found = F.transform(
+        match_spans(text, pattern), lambda x: F.struct(x["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), x["end"].alias("end"))
+    )
+    return found if accept is None else let(accept, lambda counts: F.filter(found, lambda _, k: F.get(counts, k)))
 
 
 def _peak_entropy(string: Column) -> Column:
@@ -98,12 +92,20 @@ def _peak_entropy(string: Column) -> Column:
     return let(F.split(string, ""), peak)
 
 
-def _random_looking(string: Column) -> Column:
+def _random_part(string: Column) -> Column:
     threshold = F.lit(None).cast("double")
     for known in reversed(CLASSES):
         threshold = F.when(string.rlike(known.pattern), known.min_entropy).otherwise(threshold)
-    hot = let(threshold, lambda least: F.when(least.isNull(), False).otherwise(_peak_entropy(string) >= least))
-    return F.when(string.rlike(ALLOWED), False).otherwise(hot)
+    named = ~string.rlike("[0-9]") & (F.regexp_count(string, F.lit(CAPITALS)) < MIN_CAPITALS)
+    hot = let(threshold, lambda least: F.when(least.isNull() | named, False).otherwise(_peak_entropy(string) >= least))
+    return F.when((F.length(string) < WINDOW) | string.rlike(ALLOWED), False).otherwise(hot)
+
+
+def _random_looking(string: Column) -> Column:
+    """Whether a string without its dates, or any part between its joints, looks random."""
+    undated = F.regexp_replace(string, DATE, "")
+    parts = let(undated, lambda whole: F.array_distinct(F.array_append(F.split(whole, JOINTS), whole)))
+    return F.when(string.rlike(PLACEHOLDER), False).otherwise(F.exists(parts, _random_part))
 
 
 def base_spans(text: Column) -> Column:
@@ -122,14 +124,6 @@ def entropy_spans(text: Column, known: Column) -> Column:
     return F.filter(found, lambda x: ~F.exists(known, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
 
 
-def _listed(spans: Column) -> Column:
-    """The spans as text: kind:start:end, joined by commas."""
-    kinds = F.array(*map(F.lit, KINDS))
-    return F.array_join(
-        F.transform(spans, lambda x: F.concat_ws(":", F.get(kinds, x["kind"]), x["start"].cast("string"), x["end"].cast("string"))), ","
-    )
-
-
 def _with_spans(text: Column, use) -> Column:
     """`use(base spans, all spans)` of a text; a null text has none."""
     whole = F.coalesce(text, F.lit(""))
@@ -148,8 +142,8 @@ def scan(documents: DataFrame) -> DataFrame:
         count = lambda kind: F.size(F.filter(base, lambda x: x["kind"] == KINDS.index(kind))).cast("long")
         return F.struct(
             *(count(kind).alias(f"n_{kind}") for kind in KINDS[:3]),
-            F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256"),
-            _listed(every).alias("spans"),
+            F.sha2(listed_spans(base, KINDS).cast("binary"), 256).alias("base_sha256"),
+            listed_spans(every, KINDS).alias("spans"),
         )
 
     return documents.select("doc_id", _with_spans(F.col("text"), summary).alias("found")).select("doc_id", "found.*")
@@ -158,18 +152,6 @@ def scan(documents: DataFrame) -> DataFrame:
 def mask(documents: DataFrame) -> DataFrame:
     """The documents with every span of a secret replaced by MASK; texts without one stay as they are."""
 
-    def masked(text: Column, spans: Column) -> Column:
-        def cut(state: Column, x: Column) -> Column:
-            gap = F.substring(text, (state["at"] + 1).cast("int"), F.greatest(x["start"] - state["at"], F.lit(0)).cast("int"))
-            kept = F.when(x["start"] >= state["at"], F.array_append(state["kept"], gap)).otherwise(state["kept"])
-            return F.struct(kept.alias("kept"), F.greatest(state["at"], x["end"]).alias("at"))
-
-        start = F.struct(F.array().cast("array<string>").alias("kept"), F.lit(0).cast("long").alias("at"))
-        rest = lambda state: F.array_append(
-            state["kept"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text))
-        )
-        return F.array_join(F.aggregate(spans, start, cut, rest), MASK)
-
     text = documents["text"]
-    hidden = _with_spans(text, lambda _, every: F.when(F.size(every) == 0, text).otherwise(masked(text, every)))
+    hidden = _with_spans(text, lambda _, every: F.when(F.size(every) == 0, text).otherwise(without_spans(text, every, MASK)))
     return documents.withColumn("text", hidden)

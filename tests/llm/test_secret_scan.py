@@ -67,6 +67,18 @@ def test_random_small_letters_and_digits(spark):
     assert secret_scan.mask(documents(spark, texts[:1])).first().text == "key [SECRET] here"
 
 
+def test_keys_with_prefixes_padding_and_dates(spark):
+    small = "q7zk3m9xw2v8tj5hr4ny6pb1gs0dlfuc"  # all made up for the test
+    letters = "ZkvQXlrTBwmYpNCdfHSjgRVaqbTKeu"
+    secrets = [f"key-{small}", f"sk_{small}", f"{small.upper()}==", f"2026-03-02-{RANDOM}", letters, f"build_{letters}"]
+    names = [
+        "2026-03-02-release-notes-for-Version-12", "AbstractSingletonProxyFactoryBeanConfigurationHelper", "parseHTTPRequestHeaderFieldsFromBuffer",
+        "my_project-2024-11-30/src/main/SomeLongClassName2", "test_that_every_long_function_name_is_left_alone_2", "key-0000-0000-0000-0000-0000-0000",
+    ]
+    rows = secret_scan.scan(documents(spark, secrets + names)).orderBy("doc_id").collect()
+    assert [row.spans for row in rows] == [f"entropy:0:{len(x)}" for x in secrets] + [""] * len(names)
+
+
 def test_masking_leaves_the_rest_of_the_text(spark):
     texts = [row.text for row in secret_scan.mask(documents(spark, TEXTS)).orderBy("doc_id").collect()]
     assert texts[:4] == TEXTS[:4]
