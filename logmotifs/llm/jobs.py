@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmotifs import storage
-from logmotifs.llm import byte_repeats, decontamination, jaccard_join, language_id, packing, quality_classifier, quality_rules, secret_scan, sharding, word_repeats
+from logmotifs.llm import byte_repeats, decontamination, jaccard_join, language_id, merkle, packing, quality_classifier, quality_rules, secret_scan, sharding, word_repeats
 
 from logmotifs.llm.columns import held_out
 
@@ -80,3 +80,20 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The component of near duplicates that every document belongs to."""
     return jaccard_join.near_duplicates(_table(spark, tables_dir, "documents")).drop("text_key")
+
+
+def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in the Merkle manifest, checked against a copy in which some documents are changed.
+
+    In that copy every document whose id has a CRC-32 that 7 divides counts one character more; these must not verify.
+    """
+    fields = {name: F.col(name) for name in merkle.FIELDS}
+    changed = merkle.leaf(fields | {"n_chars": F.col("n_chars") + 1})
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    claims = {"claimed": F.when(chosen & F.col("n_chars").isNotNull(), changed)}
+    proofs = merkle.manifest(_table(spark, tables_dir, "documents"), claims)
+    result = proofs.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        merkle.folded(F.coalesce("claimed", "leaf"), F.col("proof")).alias("folded_root"),
+    )
+    return result.withColumn("verified", F.col("folded_root") == F.col("root"))
