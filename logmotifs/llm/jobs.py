@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmotifs import storage
-from logmotifs.llm import byte_repeats, decontamination, jaccard_join, language_id, merkle, packing, quality_classifier, quality_rules, secret_scan, sharding, word_repeats
+from logmotifs.llm import byte_repeats, clustering, decontamination, jaccard_join, language_id, merkle, packing, quality_classifier, quality_rules, secret_scan, sharding, word_repeats
 
 from logmotifs.llm.columns import held_out
 
@@ -97,3 +97,10 @@ def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         merkle.folded(F.coalesce("claimed", "leaf"), F.col("proof")).alias("folded_root"),
     )
     return result.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every usable embedding, with digests of the centroids that the clusters ended with."""
+    found = clustering.cluster(_table(spark, tables_dir, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
