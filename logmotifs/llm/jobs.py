@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmotifs import storage
-from logmotifs.llm import byte_repeats, clustering, decontamination, jaccard_join, language_id, merkle, packing, quality_classifier, quality_rules, secret_scan, sharding, word_repeats
+from logmotifs.llm import byte_repeats, clustering, decontamination, jaccard_join, language_id, merkle, packing, personal_data, quality_classifier, quality_rules, secret_scan, sharding, word_repeats
 
 from logmotifs.llm.columns import held_out
 
@@ -104,3 +104,9 @@ def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = clustering.cluster(_table(spark, tables_dir, "embeddings"))
     digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
     return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of personal data in every document."""
+    documents = _table(spark, tables_dir, "documents")
+    return personal_data.scan(documents, personal_data.learn(documents))
