@@ -53,9 +53,16 @@ def is_object(value: Column, parsed: Column) -> Column:
     return F.coalesce(F.when(starts & suspicious, single & as_field).otherwise(starts), F.lit(False))
 
 
+# An object or array without another one inside; brackets in strings don't count.
+_INNERMOST = r'[\[{](?:[^\[\]{}"]++|"(?:[^"\\]++|\\.)*+")*+[\]}]'
+
+
 def _number_text(value: Column, field: str, number: Column) -> Column:
-    """A number field as it is written in the message, such as 1.50 or 1e3."""
-    written = F.regexp_extract_all(value.cast("string"), F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    """A number field as it is written in the message, such as 1.50 or 1e3; fields inside other values don't count."""
+    inside = F.regexp_replace(value.cast("string"), r"^\s*\{", "")
+    opened = F.filter(F.sequence(F.lit(0), F.regexp_count(inside, F.lit(r"[\[{]"))), lambda depth: depth > 0)
+    outer = F.aggregate(opened, inside, lambda text, _: F.regexp_replace(text, _INNERMOST, "null"))
+    written = F.regexp_extract_all(outer, F.lit(rf'(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
     return F.coalesce(F.get(F.filter(written, lambda x: x.try_cast("double") == number.try_cast("double")), F.lit(0)), number)
 
 

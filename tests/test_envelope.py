@@ -20,6 +20,10 @@ CASES = {
     '{"timestamp": 1, "log": 1.0}': ("1.0", SECOND, None),
     '{"timestamp": 1e0, "log": 1e3}': ("1e3", SECOND, None),
     '{"log": -7, "x": {"log": -8}, "timestamp": 1}': ("-7", SECOND, None),
+    '{"timestamp": 1, "x": {"log": 1.0}, "log": 1}': ("1", SECOND, None),
+    '{"timestamp": 1, "x": [{"y": { "log":1.0 }}], "log": 1}': ("1", SECOND, None),
+    '{"x": "\\"log\\": 1.00", "log":  1.0 , "timestamp": 1}': ("1.0", SECOND, None),
+    '{"timestamp": 1, "log": -0.10E+2}': ("-0.10E+2", SECOND, None),
     '{"a": 1, "a": 2, "log": "é\\n", "timestamp": 1}': ("é\n", SECOND, None),
     '{"a": [{"b": 1}, {"b": 2}], "log": "l", "timestamp": 1}': ("l", SECOND, None),
     '{"timestamp": "1", "log": "1"}': ("1", None, "no_timestamp"),
