@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmotifs.functions.text import contains_literal
@@ -47,12 +47,13 @@ def match(lines: DataFrame, dictionary: DataFrame, part_bytes: int = PART_BYTES)
     return out
 
 
-def match_as_of(messages: DataFrame, dictionaries: DataFrame, bucket_s: int = 60) -> DataFrame:
-    """Match each message against the dictionary current at its record time.
+def with_current_dictionary(messages: DataFrame, dictionaries: DataFrame, entry: Column, bucket_s: int = 60) -> DataFrame:
+    """Each message with ``entries``: the dictionary current at its record time, as an ordered array of ``entry``.
 
     ``dictionaries`` holds ``valid_from, valid_to, pattern``: the dictionary that is
     current from valid_from until valid_to (exclusive; null = still current).  A
-    message at event_time t sees the entries with valid_from <= t < valid_to.
+    message at event_time t sees the entries with valid_from <= t < valid_to; one that
+    sees none is left out.
 
     Every time bucket that holds messages gets the dictionaries current in it: the one
     from before its start, found by a running maximum over bucket starts and ranking
@@ -63,7 +64,7 @@ def match_as_of(messages: DataFrame, dictionaries: DataFrame, bucket_s: int = 60
     us = seconds(bucket_s)
     current = F.coalesce(F.col("valid_from") < F.col("valid_to"), F.lit(True))
     valid = dictionaries.where(current & F.col("pattern").isNotNull())
-    lists = cut_lineage(valid.groupBy("valid_from", "valid_to").agg(F.collect_set("pattern").alias("patterns")))
+    lists = cut_lineage(valid.groupBy("valid_from", "valid_to").agg(F.sort_array(F.collect_set(entry)).alias("entries")))
     busy = messages.select(bucket_start(F.col("event_time"), us).alias("at")).distinct().where(F.col("at").isNotNull())
     begins = lists.select(F.col("valid_from").alias("at"), F.col("valid_from").alias("begin"), F.lit(0).alias("busy"))
     marks = begins.unionByName(busy.select("at", F.lit(None).cast("timestamp").alias("begin"), F.lit(1).alias("busy")))
@@ -72,6 +73,23 @@ def match_as_of(messages: DataFrame, dictionaries: DataFrame, bucket_s: int = 60
     within = lists.select(bucket_start(F.col("valid_from"), us).alias("bucket"), "valid_from").join(busy.select(F.col("at").alias("bucket")), "bucket", "left_semi")
     known = first.unionByName(within).distinct().join(lists, "valid_from")
     seen = (F.col("valid_from") <= F.col("event_time")) & F.coalesce(F.col("event_time") < F.col("valid_to"), F.lit(True))
-    found = F.filter("patterns", lambda pattern: contains_literal(F.col("log"), pattern))
     joined = messages.withColumn("bucket", bucket_start(F.col("event_time"), us)).join(known, "bucket").where(seen)
+    return joined.select(*messages.columns, "entries")
+
+
+def match_as_of(messages: DataFrame, dictionaries: DataFrame, bucket_s: int = 60) -> DataFrame:
+    """Match each message against the dictionary current at its record time."""
+    joined = with_current_dictionary(messages, dictionaries, F.col("pattern"), bucket_s)
+    found = F.filter("entries", lambda pattern: contains_literal(F.col("log"), pattern))
     return joined.select(*messages.columns, F.explode(found).alias("pattern"))
+
+
+def label_as_of(messages: DataFrame, dictionaries: DataFrame, bucket_s: int = 60) -> DataFrame:
+    """Label each message with the best-scored pattern it contains of the dictionary current at its record time.
+
+    ``dictionaries`` also holds ``score``; of equal scores the first pattern counts.  Messages without any are left out.
+    """
+    entry = F.struct((-F.col("score")).alias("order"), "pattern")
+    joined = with_current_dictionary(messages, dictionaries, entry, bucket_s)
+    found = F.filter("entries", lambda x: contains_literal(F.col("log"), x["pattern"]))
+    return joined.select(*messages.columns, F.get(found, F.lit(0))["pattern"].alias("label")).where(F.col("label").isNotNull())

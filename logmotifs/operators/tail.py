@@ -50,7 +50,8 @@ def tail_polls(hits: DataFrame, polls: list[dt.datetime], horizon_s: int, start_
         raise ValueError("at least one poll time is needed")
     starts = F.array(*[_since(p, horizon_s) for p in polls])
     recent = F.size(F.filter(starts, lambda s: s < F.col("time")))
-    keyed = hits.withColumn("_recent", recent)
+    wanted = (F.col("id") > F.lit(start_cursor)) & (F.col("time") > _since(polls[0], horizon_s))  # reaches the scan
+    keyed = hits.where(wanted).withColumn("_recent", recent)
     per_recent = {r["_recent"]: r["m"] for r in
                   keyed.where(F.col("_recent") > 0).groupBy("_recent").agg(F.max("id").alias("m")).collect()}
     cursors = [start_cursor]

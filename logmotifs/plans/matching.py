@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmotifs.functions.time import bucket_start
+from logmotifs.functions.time import bucket_end, bucket_start, seconds
 from logmotifs.functions.text import strip_whitespace
 from logmotifs.operators import decode as dec
 from logmotifs.operators import dictionary as dic
@@ -113,6 +113,23 @@ def mine_and_match_loop(spark: SparkSession, tables_dir: str, ranked_target: str
     return match_as_of_ranked(cut_lineage(usable_messages(spark, tables_dir)), stored, 2 * top_k)
 
 
+def traffic_composition(spark: SparkSession, tables_dir: str, top_k: int = DEFAULTS.top_k,
+                        window_s: int = DEFAULTS.mine_window_s) -> DataFrame:
+    """What the traffic of each window consists of: every usable message counts once, under its best-scored pattern.
+
+    ``window_end, pattern, messages``; messages that hold no pattern of the dictionary current at their record time
+    count under a null pattern.
+    """
+    window = bucket_end(F.col("event_time"), seconds(window_s)).alias("window_end")
+    messages = cut_lineage(usable_messages(spark, tables_dir).select("event_time", "log"))
+    dictionaries = dic.dictionary_by_time(read_ranked_patterns(spark, tables_dir), 2 * top_k, scored=True)
+    count = F.count(F.lit(1))
+    labelled = matching.label_as_of(messages, dictionaries).groupBy(window, F.col("label").alias("pattern")).agg(count.alias("messages"))
+    others = messages.groupBy(window).agg(count.alias("messages")).unionByName(labelled.select("window_end", (-F.col("messages")).alias("messages")))
+    rest = others.groupBy("window_end").agg(F.sum("messages").alias("messages")).where("messages > 0")
+    return labelled.unionByName(rest.select("window_end", F.lit(None).cast("string").alias("pattern"), "messages"))
+
+
 _USABLE_SQL = f"SELECT topic, \"partition\", \"offset\", event_time, time, log FROM ({DECODED_MESSAGES_SQL}) WHERE ok"
 
 MATCH_STATIC_DICTIONARY_SQL = f"""
@@ -200,3 +217,20 @@ SELECT m.window_end, m.messages, CAST(coalesce(h.matched, 0) AS BIGINT) AS match
        coalesce(h.matched, 0) / m.messages AS coverage
 FROM m LEFT JOIN h USING (window_end)
 """
+
+TRAFFIC_COMPOSITION_SQL = f"""
+WITH messages AS MATERIALIZED (SELECT row_number() OVER () AS id, event_time, log FROM ({_USABLE_SQL})),
+times AS (SELECT DISTINCT time FROM ranked_patterns),
+sections AS (SELECT time AS valid_from, lead(time) OVER (ORDER BY time) AS valid_to FROM times),
+entries AS (
+  SELECT s.valid_from, s.valid_to, r.pattern, max(r.score) AS score
+  FROM sections s, LATERAL (
+    SELECT pattern, score FROM ranked_patterns p WHERE p.time <= s.valid_from ORDER BY p.time DESC, p.score DESC, p.pattern LIMIT 40) r
+  GROUP BY ALL),
+hits AS (
+  SELECT m.id, e.pattern, row_number() OVER (PARTITION BY m.id ORDER BY e.score DESC, e.pattern) AS place
+  FROM messages m JOIN entries e ON m.event_time >= e.valid_from AND (e.valid_to IS NULL OR m.event_time < e.valid_to)
+    AND contains(m.log, e.pattern))
+SELECT make_timestamp((epoch_us(event_time) // 60000000 + 1) * 60000000) AS window_end, h.pattern, count(*) AS messages
+FROM messages m LEFT JOIN (SELECT * FROM hits WHERE place = 1) h USING (id) GROUP BY ALL
+"""

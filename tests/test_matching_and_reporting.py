@@ -11,6 +11,7 @@ CASES = [
     (matching.match_archived_lines, matching.MATCH_ARCHIVED_LINES_SQL),
     (matching.match_as_of, matching.MATCH_AS_OF_SQL),
     (matching.backfill_rollup, matching.BACKFILL_ROLLUP_SQL),
+    (matching.traffic_composition, matching.TRAFFIC_COMPOSITION_SQL),
     (reporting.rollup_per_second, reporting.ROLLUP_PER_SECOND_SQL),
     (reporting.rollup_per_100ms, reporting.ROLLUP_PER_100MS_SQL),
     (reporting.dashboard_minute_series, reporting.DASHBOARD_MINUTE_SERIES_SQL),
