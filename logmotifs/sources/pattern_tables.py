@@ -9,6 +9,7 @@ same DataFrames can be sent to a database with ``df.write.format("jdbc")``.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,11 +101,20 @@ def read_csv_dictionary(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-# Insert batch sizes of the database sinks: hits are sent 100 rows per round trip, rollup rows 10.
+# Insert batch sizes of the database sinks: hits are sent 100 rows per round trip, rollup rows 10, ranked rows one by one.
+RANKED_BATCH_SIZE = 1
 HIT_BATCH_SIZE = 100
 ROLLUP_BATCH_SIZE = 10
 
 
+@dataclass(frozen=True)
+class Database:
+    """Where Spark's JDBC source finds the pattern tables."""
+
+    url: str
+    properties: dict[str, str] | None = None
+
+
 def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int, properties: dict[str, str] | None = None) -> None:
     """Append rows to a database table in insert batches of ``batch_size`` (one connection per task)."""
     writer = df.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", batch_size)
@@ -113,6 +123,15 @@ def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int, properties
     writer.mode("append").save()
 
 
+def append_rows(rows: DataFrame, table: str, folder: str, database: Database | None, batch_size: int) -> DataFrame:
+    """Append rows to ``table`` of the database if there is one, else to the Parquet folder of that name; return the table."""
+    if database:
+        append_jdbc(rows, database.url, table, batch_size, database.properties)
+        return read_jdbc(rows.sparkSession, database.url, table, database.properties)
+    rows.write.mode("append").parquet(f"{folder}/{table}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{table}")
+
+
 def read_jdbc(spark: SparkSession, url: str, query_or_table: str, properties: dict[str, str] | None = None,
               partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
               partitions: int | None = None) -> DataFrame:
