@@ -91,31 +91,20 @@ def ingest_log_stream(spark: SparkSession, tables_dir: str, ingest_time: float |
     return published_envelopes(spark, producer.topic_folder())
 
 
-def run_feedback_loop(spark: SparkSession, source: str, params: Params = DEFAULTS,
-                      max_files_per_trigger: int | None = None) -> tuple[StreamingMiner, StreamingMatcher]:
-    """Miner and matcher side by side on a topic; the matcher reloads what the miner appends each batch.
+def start_feedback(spark: SparkSession, source: str, root: str, params: Params = DEFAULTS, max_files_per_trigger: int | None = None,
+                   processing_time: str = "10 seconds", kafka_servers: str | None = None):
+    """Start miner and matcher side by side on a topic, as two queries that share nothing but the ranked patterns.
 
-    Both run in one micro-batch loop: the matcher step first matches the batch with the
-    dictionary of windows that closed before it, then the miner step appends the windows
-    that the batch closes, so no message meets phrases mined from later ones.
+    Every batch of the matcher takes the dictionary from the batches that the miner has stored as a whole by then.
+    Returns ``(miner, its query), (matcher, its query)``; the matcher can as well run in another application.
     """
-    root = new_folder(spark, "feedback")
-    miner = StreamingMiner(spark, f"{root}/miner", params)
-    matcher = StreamingMatcher(spark, f"{root}/matcher", miner.store.path("ranked"), params)
-
-    def both(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        matcher.process(batch, batch_id)
-        miner.process(batch, batch_id)
-        batch.unpersist()
-
-    query = (topic_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-             .writeStream.foreachBatch(both).option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    miner.finish()
-    matcher.finish()
-    return miner, matcher
+    def records() -> DataFrame:
+        return topic_stream(spark, source, kafka_servers, max_files_per_trigger=max_files_per_trigger)
+
+    miner, mining = start_miner(spark, records(), f"{root}/miner", params, False, processing_time)
+    matcher, matching = start_matcher(spark, records(), f"{root}/matcher", miner.store.path("ranked"), params, False, processing_time,
+                                      lambda: miner.newest_ranked(params.dictionary_rows))
+    return (miner, mining), (matcher, matching)
 
 
 STREAM_TAIL_TOTALS_SQL = """

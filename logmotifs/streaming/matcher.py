@@ -29,7 +29,7 @@ from logmotifs.operators.matching import match_bounded
 from logmotifs.params import DEFAULTS, Params
 from logmotifs.sources.pattern_tables import read_ranked_if_any
 from logmotifs.storage import cut_lineage
-from logmotifs.streaming.state import (BatchStore, Progress, advanced_clocks, decode_batch, free_unused, held_rows, hold,
+from logmotifs.streaming.state import (BatchStore, Progress, advance_clocks, decode_batch, free_unused, held_rows, hold,
                                        new_messages, release, remember_keys, with_lateness)
 
 ROLLUP_COLUMNS = ["window_start", "time", "pattern", "occurrence"]
@@ -74,10 +74,10 @@ class StreamingMatcher:
         p = self.params
         state = self.progress.load(batch_id)
         free_unused(self.store, state)
-        closed = state.closed_until(p.match_delay_s)
+        closed = state.closed_until(p.match_delay_s, p.idle_s)
         # Reused within this batch only; a lost block is recomputed from the batch's own input.
         msgs = new_messages(batch, self.store, state).persist()
-        flagged = with_lateness(decode_batch(msgs), state, self.window_s, p.match_delay_s).persist()
+        flagged = with_lateness(decode_batch(msgs), state, self.window_s, p.match_delay_s, p.idle_s).persist()
         self.store.write(rejects(flagged), "rejects", batch_id)
 
         usable = flagged.where("ok").select("event_time", "time", "log", "late")
@@ -93,8 +93,8 @@ class StreamingMatcher:
                    .agg(F.min("time").alias("time"), F.count(F.lit(1)).alias("occurrence"))
                    .withColumn("w", F.unix_micros("window_start") + us))
         hold(self.store, partial, "rollup_partials", batch_id, state)
-        state.clocks = advanced_clocks(state, flagged)
-        upto = state.closed_until(p.match_delay_s)
+        advance_clocks(state, flagged)
+        state.closed = upto = state.closed_until(p.match_delay_s, p.idle_s)
         if upto is not None:
             self._store_rollup(held_rows(self.store, "rollup_partials", state, closed, upto), "rollup", batch_id)
         release(state, "rollup_partials", upto)
@@ -114,7 +114,7 @@ class StreamingMatcher:
         """End of input: store every second still open, apart from the others, until a later batch exists."""
         last, state = self.progress.latest()
         if last is not None:
-            partials = held_rows(self.store, "rollup_partials", state, state.closed_until(self.params.match_delay_s), 2**62)
+            partials = held_rows(self.store, "rollup_partials", state, state.closed_until(self.params.match_delay_s, self.params.idle_s), 2**62)
             self._store_rollup(partials, "rollup_open", last)
 
     def hits(self) -> DataFrame:

@@ -28,9 +28,13 @@ from logmotifs.operators import mining
 from logmotifs.operators.decode import rejects
 from logmotifs.params import DEFAULTS, Params
 from logmotifs.sources.tables import MESSAGE_KEY
-from logmotifs.streaming.state import (BatchStore, Progress, advanced_clocks, decode_batch, free_unused, held_rows, hold,
+from logmotifs.streaming.state import (BatchStore, Progress, advance_clocks, decode_batch, free_unused, held_rows, hold,
                                        new_messages, release, remember_keys, with_lateness)
 
+
+RANKED = "time timestamp, pattern string, occurrence bigint, score double, rank int"
+
+
 class StreamingMiner:
     """foreachBatch logic of the miner; ``root`` is the job folder on shared storage."""
 
@@ -48,30 +52,27 @@ class StreamingMiner:
         p = self.params
         state = self.progress.load(batch_id)
         free_unused(self.store, state)
-        closed = state.closed_until(self.delay_s)
+        closed = state.closed_until(self.delay_s, p.idle_s)
         # Reused within this batch only; a lost block is recomputed from the batch's own input.
         msgs = new_messages(batch, self.store, state).persist()
-        flagged = with_lateness(decode_batch(msgs), state, p.mine_window_s, self.delay_s).persist()
+        flagged = with_lateness(decode_batch(msgs), state, p.mine_window_s, self.delay_s, p.idle_s).persist()
         self.store.write(rejects(flagged), "rejects", batch_id)
         kept = (flagged.where(~F.col("late") & F.col("log").isNotNull())
                 .select(*MESSAGE_KEY, "window_end", "log", F.unix_micros("window_end").alias("w")))
         hold(self.store, kept, "kept", batch_id, state)
         self.store.write(flagged.where("late").select("topic", "partition", "offset", "event_time",
                                                       "window_end", "watermark"), "late", batch_id)
-        state.clocks = advanced_clocks(state, flagged)
-        upto = state.closed_until(self.delay_s)
-        if upto is not None:
-            self._store_ranked(held_rows(self.store, "kept", state, closed, upto), "ranked", batch_id)
+        advance_clocks(state, flagged)
+        state.closed = upto = state.closed_until(self.delay_s, p.idle_s)
+        lines = None if upto is None else held_rows(self.store, "kept", state, closed, upto)
+        if lines is not None:
+            self.store.write_whole(self._rank(lines), "ranked", batch_id)
         release(state, "kept", upto)
         remember_keys(msgs, self.store, batch_id, state)
         self.progress.save(batch_id, state)
         flagged.unpersist()
         msgs.unpersist()
 
-    def _store_ranked(self, lines: DataFrame | None, table: str, batch_id: int) -> None:
-        if lines is not None:
-            self.store.write(self._rank(lines), table, batch_id)
-
     def _rank(self, lines: DataFrame) -> DataFrame:
         """Top phrases of closed windows from their messages (keys are unique across batches)."""
         p = self.params
@@ -86,12 +87,20 @@ class StreamingMiner:
         """
         last, state = self.progress.latest()
         if last is not None:
-            lines = held_rows(self.store, "kept", state, state.closed_until(self.delay_s), 2**62)
-            self._store_ranked(lines, "ranked_open", last)
+            lines = held_rows(self.store, "kept", state, state.closed_until(self.delay_s, self.params.idle_s), 2**62)
+            if lines is not None:
+                self.store.write(self._rank(lines), "ranked_open", last)
 
     def ranked(self) -> DataFrame:
         """The ranked-pattern table, with the windows left open by ``finish`` if nothing came after it."""
-        return self.store.read_with_open("ranked", self.progress, "time timestamp, pattern string, occurrence bigint, score double, rank int")
+        return self.store.read_with_open("ranked", self.progress, RANKED, self.store.read_whole("ranked", RANKED))
+
+    def newest_ranked(self, rows: int) -> DataFrame:
+        """At least the newest ``rows`` stored rows, if there are as many; other jobs may ask while the miner runs.
+
+        Windows are stored in the order in which they end, so only the newest batches are read.
+        """
+        return self.store.read_whole("ranked", RANKED, rows)
 
     def late_rows(self) -> DataFrame | None:
         return self.store.read("late")

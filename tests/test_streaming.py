@@ -148,3 +148,22 @@ def test_ingest_stream_publishes_each_line_once(spark):
     assert out.count() == spark.read.parquet(f"{d}/raw_lines.parquet").count()
     keys = Counter((r.object_key, r.line_no) for r in out.select("object_key", "line_no").collect())
     assert max(keys.values()) == 1
+
+
+def test_matcher_takes_up_what_the_miner_stores(spark):
+    """Two queries side by side: later files are matched with the phrases mined from earlier ones."""
+    folder, files = split_topic(spark, tables_dir("sf0.001"), 3)
+    params = Params(min_occurrence=5, top_k=20)
+    jobs = streams.start_feedback(spark, folder, new_folder(spark, "feedback"), params, processing_time="0 seconds")
+    counts = []
+    for upto in (1, 2, 3):
+        arrive(folder, files, upto)
+        for _, query in jobs:
+            query.processAllAvailable()
+        counts.append(jobs[1][0].hits().count())
+    for _, query in jobs:
+        query.stop()
+    (miner, _), (matcher, _) = jobs
+    mined = {row.pattern for row in miner.ranked().collect()}
+    assert {row.pattern for row in matcher.hits().select("pattern").distinct().collect()} <= mined
+    assert counts[1] < counts[2]
