@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from logmotifs.functions.text import contains_literal
 from logmotifs.functions.time import bucket_start, seconds
 from logmotifs.operators.scan import running_max_before
-from logmotifs.storage import cut_lineage
+from logmotifs.storage import broadcast_if_small, cut_lineage
 
 # Bytes of patterns that are sent to every executor at a time.
 PART_BYTES = 4 << 20
+# Characters in a row that lead from a line to the patterns it may hold, and patterns from which that pays off.
+GRAM = 5
+INDEXED_FROM = 1_000
 
 
 def distinct_patterns(dictionary: DataFrame) -> DataFrame:
@@ -31,19 +34,50 @@ def match_bounded(lines: DataFrame, patterns: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(patterns), contains_literal(F.col("log"), F.col("pattern")))
 
 
-def match(lines: DataFrame, dictionary: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+def _grams(text: Column) -> Column:
+    """Hashes of the distinct runs of ``GRAM`` characters in a text of at least that length."""
+    starts = F.sequence(F.lit(1), F.length(text) - GRAM + 1)
+    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.substring(text, i, F.lit(GRAM)))))
+
+
+def rarest_grams(lines: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``gram, pattern``: of each pattern's runs of characters the one that the fewest lines hold."""
+    held = cut_lineage(patterns.select("pattern", F.explode(_grams(F.col("pattern"))).alias("gram")))
+    asked = broadcast_if_small(cut_lineage(held.select("gram").distinct()))
+    counts = _line_grams(lines.select("log")).join(asked, "gram", "left_semi").groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    order = F.struct(F.coalesce("n", F.lit(0)), "gram")
+    return held.join(counts, "gram", "left").groupBy("pattern").agg(F.min_by("gram", order).alias("gram"))
+
+
+def _line_grams(lines: DataFrame) -> DataFrame:
+    return lines.where(F.length("log") >= GRAM).select("*", F.explode(_grams(F.col("log"))).alias("gram"))
+
+
+def match(lines: DataFrame, dictionary: DataFrame, part_bytes: int = PART_BYTES, indexed_from: int = INDEXED_FROM) -> DataFrame:
     """Hits of ``lines`` (with a ``log`` column) against a dictionary of any size.
 
     The dictionary is matched in parts of about ``part_bytes``, by pattern hash, so no
     executor ever holds more of it.  An ordinary dictionary is one part.
+
+    A line is tested with every pattern of a small dictionary.  From ``indexed_from``
+    patterns on, it is tested only with those whose rarest run of characters it holds,
+    and with the few that are too short to have one.
     """
     patterns = distinct_patterns(dictionary)
-    size = patterns.agg(F.sum(F.octet_length("pattern") + F.lit(16))).first()[0] or 0
-    parts = max(1, math.ceil(size / part_bytes))
+    count, size = patterns.agg(F.count(F.lit(1)), F.sum(F.octet_length("pattern") + F.lit(16))).first()
+    parts = max(1, math.ceil((size or 0) / part_bytes))
     part = F.pmod(F.xxhash64("pattern"), F.lit(parts))
-    out = match_bounded(lines, patterns.where(part == 0))
-    for number in range(1, parts):
-        out = out.unionByName(match_bounded(lines, patterns.where(part == number)))
+    short, long = patterns, None
+    if count >= indexed_from:
+        short = patterns.where(F.length("pattern") < GRAM)
+        long = cut_lineage(rarest_grams(lines, patterns.where(F.length("pattern") >= GRAM)))
+    out = None
+    for number in range(parts):
+        found = match_bounded(lines, short.where(part == number))
+        if long is not None:
+            met = _line_grams(lines).join(F.broadcast(long.where(part == number)), "gram")
+            found = found.unionByName(met.where(contains_literal(F.col("log"), F.col("pattern"))).drop("gram"))
+        out = found if out is None else out.unionByName(found)
     return out
 
 
