@@ -23,7 +23,9 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of every document and whether the learned quality rules keep it."""
     documents = _table(spark, tables_dir, "documents")
     examples = quality_rules.labelled_examples(documents, _table(spark, tables_dir, "labels"))
-    return quality_rules.judge(documents, quality_rules.learn_rules(examples))
+    judged = quality_rules.judge(documents, quality_rules.learn_rules(examples))
+    first = ["doc_id", *quality_rules.COUNTS[:5], "base_failed", "kept"]
+    return judged.select(*first, *(name for name in judged.columns if name not in first))
 
 
 def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,16 +45,16 @@ def pack_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document by compression, with held-out documents marked."""
     documents = _table(spark, tables_dir, "documents")
-    return language_id.identify(documents, language_id.learn_dictionaries(documents)).withColumn(
-        "held_out", held_out(F.col("doc_id"))
-    )
+    found = language_id.identify(documents, language_id.learn_dictionaries(documents))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is of good quality, with held-out documents marked."""
     documents = _table(spark, tables_dir, "documents")
     model = quality_classifier.fit(documents, _table(spark, tables_dir, "labels"))
-    return quality_classifier.score(documents, model).withColumn("held_out", held_out(F.col("doc_id")))
+    scored = quality_classifier.score(documents, model)
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

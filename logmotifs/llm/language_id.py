@@ -78,7 +78,7 @@ def _identify(batches: Iterator[pa.RecordBatch], dictionaries: dict[str, bytes],
 
     def answer(text: str | None) -> tuple[str, float, bool]:
         raw = _letters(text or "").encode()
-        if not dictionaries or not raw:
+        if not dictionaries or not any(map(str.isalpha, text or "")):
             return UNDETERMINED, 0.0, True
         blocks = [raw[at : at + BLOCK] for at in range(0, len(raw), BLOCK)]
         lang, margin = ranked(blocks, fast)

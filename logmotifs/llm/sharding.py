@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from math import ceil, log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmotifs.storage import cut_lineage
@@ -32,11 +32,28 @@ def _directory(sizes: DataFrame, first: int, last: int, max_bytes: int) -> DataF
     return found.agg(shortest.alias("depth")).select("cell", F.col("cell").substr(F.lit(1), F.col("depth")).alias("shard"))
 
 
+def _paged(repeated: DataFrame, max_bytes: int) -> DataFrame:
+    """Shards for stored rows that all their bits leave together: they are counted off, as many to a page as fit.
+
+    Rows are numbered within each stored partition, and only the partitions' counts are summed up.
+    """
+    rows = repeated.withColumn("_part", F.spark_partition_id())
+    own = F.row_number().over(Window.partitionBy("bits", "_part").orderBy("doc_id", "n_bytes"))
+    counts = rows.groupBy("bits", "_part").agg(F.count("*").alias("n"), F.max("n_bytes").alias("_largest"))
+    every = Window.partitionBy("bits")
+    before = F.coalesce(F.sum("n").over(every.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    fitting = F.greatest(F.floor(F.lit(max_bytes) / F.max("_largest").over(every)), F.lit(1))
+    about = counts.select("bits", "_part", before.alias("_before"), fitting.alias("_fitting"))
+    page = F.floor((F.col("_before") + own - 1) / F.col("_fitting"))
+    named = rows.join(about, ["bits", "_part"]).withColumn("page", page)
+    return named.select("doc_id", "n_bytes", F.concat_ws("-", "bits", F.col("page").cast("string")).alias("shard"))
+
+
 def shard(documents: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
     """One row per document: doc_id, n_bytes of its text, and shard, the bits that name its shard.
 
     Null and empty texts have no bytes and go with the rest. A text above the limit has a shard that exceeds it.
-    Rows that are repeated so often that no bit tells them apart overflow into numbered pages, half full on average.
+    Rows that are repeated so often that no bit tells them apart overflow into numbered pages, each within the limit.
     """
     bits = F.lpad(F.bin(F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)), MAX_BITS, "0")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
@@ -52,10 +69,7 @@ def shard(documents: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
         done.append(placed.where(F.col("shard").isNotNull()).select("doc_id", "n_bytes", "shard"))
         waiting, first = placed.where(F.col("shard").isNull()).drop("shard"), last + 1
         if first > MAX_BITS:
-            crowd = waiting.groupBy("bits").agg(F.ceil(2 * F.sum("n_bytes") / max_bytes).alias("pages"))
-            page = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("pages"))
-            name = F.concat_ws("-", "bits", page.cast("string"))
-            done.append(waiting.join(crowd, "bits").select("doc_id", "n_bytes", name.alias("shard")))
+            done.append(_paged(waiting, max_bytes))
             break
     if not done:
         return waiting.select("doc_id", "n_bytes", F.col("bits").alias("shard"))

@@ -1,12 +1,14 @@
-"""Removal of repeated passages of words, found by naming equal windows.
+"""Removal of repeated passages of words, read from the deep inner nodes of suffix trees.
 
-Windows of 35 words are split by fingerprint into groups that fit into memory. In each group equal windows get the same
-name, which is that of the node at this depth in a suffix tree. No other node matters for what is removed, so none is
-built: a window whose name occurs again is a repeat, and longer passages are runs of such windows.
+Stretches of text that may repeat are brought together by fingerprint. There their suffixes are split by prefixes, short
+ones where few suffixes share them and longer ones elsewhere, into groups that fit into memory. Each group is a subtree
+of the suffix tree: its suffixes in order are the leaves, and the lengths of the prefixes that neighbours share give its
+inner nodes. A node at least 35 words deep is a repeated passage, and its leaves are where the passage starts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -19,36 +21,76 @@ from logmotifs.llm.sequences import word_bounds, word_hashes
 LENGTH = 35
 #: Words that decide a fingerprint.
 GRAM = 8
-
-
-def tree_nodes(words: np.ndarray, leaves: np.ndarray, depth: int) -> np.ndarray:
-    """The node of the given depth above each leaf, of the suffix tree over `words`.
-
-    Nodes are built for depths 1, 2, 4 and so on: a node of twice the depth is a node and the one that follows it.
-    """
-    _, nodes = np.unique(words, return_inverse=True)
-    below = 1
-    while below < depth:
-        step = min(below, depth - below)
-        pairs = nodes[:-step] * np.int64(len(words) + 1) + nodes[step:]
-        _, nodes = np.unique(pairs, return_inverse=True)
-        below += step
-    return nodes[leaves]
+#: Suffixes in one subtree, at most, unless more of them have the same first words.
+SUBTREE = 1 << 17
+
+
+class Ranks:
+    """The order of all runs of 1, 2, 4, ... words in a text, so that any two suffixes are compared in a few steps."""
+
+    def __init__(self, words: np.ndarray, depth: int):
+        named = lambda values: np.unique(values, return_inverse=True)[1].astype(np.int32)
+        self.levels = [named(words)]
+        while 2 ** len(self.levels) <= depth:
+            below, step = self.levels[-1], 2 ** (len(self.levels) - 1)
+            self.levels.append(named(below[:-step] * np.int64(len(words) + 1) + below[step:]))
+
+    def shared(self, a: np.ndarray, b: np.ndarray, depth: int) -> np.ndarray:
+        """How many words suffixes a and b have in common at their start, up to `depth`."""
+        length = np.zeros(len(a), np.int64)
+        for level in reversed(range(len(self.levels))):
+            ranks, size = self.levels[level], 2**level
+            fits = np.flatnonzero(length + size <= depth)
+            equal = ranks[a[fits] + length[fits]] == ranks[b[fits] + length[fits]]
+            length[fits[equal]] += size
+        return length
+
+
+def prefix_groups(ranks: Ranks, leaves: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """The leaves in groups of at most `most` that share no prefix with others, unless their longest run is the same."""
+    waiting = [(np.arange(len(leaves)), 0)]
+    while waiting:
+        members, level = waiting.pop()
+        if len(members) <= most or level == len(ranks.levels):
+            yield members
+            continue
+        prefix = ranks.levels[level][leaves[members]]
+        order = np.argsort(prefix, kind="stable")
+        edges = np.flatnonzero(np.diff(prefix[order], prepend=-1, append=-1))
+        begin = 0
+        while begin < len(edges) - 1:  # small neighbours go together
+            end = max(begin + 1, int(np.searchsorted(edges, edges[begin] + most, "right")) - 1)
+            waiting.append((members[order[edges[begin] : edges[end]]], level + (end == begin + 1)))
+            begin = end
+
+
+def deep_nodes(words: np.ndarray, leaves: np.ndarray, depth: int, most: int = SUBTREE) -> np.ndarray:
+    """For every leaf the number of the inner node at least `depth` words deep that it hangs on, or -1."""
+    ranks, nodes, known = Ranks(words, depth), np.full(len(leaves), -1), 0
+    top = len(ranks.levels) - 1
+    for members in prefix_groups(ranks, leaves, most):
+        starts = leaves[members]
+        # two runs of 2**top words cover the first `depth` words
+        order = np.lexsort((ranks.levels[top][starts + depth - 2**top], ranks.levels[top][starts]))
+        common = ranks.shared(starts[order[:-1]], starts[order[1:]], depth)
+        node = np.concatenate(([0], np.cumsum(common < depth)))
+        inner = np.bincount(node)[node] > 1
+        nodes[members[order[inner]]] = known + node[inner]
+        known += len(members)
+    return nodes
 
 
 def _repeated(
     data: np.ndarray, bounds: np.ndarray, windows: np.ndarray, owners: np.ndarray, copies: np.ndarray, depth: int
 ) -> np.ndarray:
-    """Mark every suffix that shares its node at `depth` with another one."""
+    """Mark every suffix that hangs on a deep inner node, or whose stretch has copies."""
     if not len(windows):
         return np.zeros(0, np.int64)
     starts, ends = word_bounds(data, bounds)
     first = np.searchsorted(starts, bounds[:-1])
     line = np.repeat(np.arange(len(windows)), windows)
     leaves = first[line] + np.arange(len(line)) - (np.cumsum(windows) - windows)[line]
-    nodes = tree_nodes(word_hashes(data, starts, ends), leaves, depth)
-    _, node = np.unique(nodes, return_inverse=True)
-    repeated = np.bincount(node, copies[line])[node] > 1
+    repeated = (deep_nodes(word_hashes(data, starts, ends), leaves, depth) >= 0) | (copies[line] > 1)
     return np.where(repeated, np.iinfo(np.int64).min, np.iinfo(np.int64).max)
 
 

@@ -88,8 +88,9 @@ def test_language_of_held_out_documents(spark):
     known = language_id.learn_dictionaries(corpus)
     rows = language_id.identify(corpus, known).join(corpus.where(held_out(corpus.doc_id)), "doc_id").collect()
     assert len(rows) > 30 and np.mean([row.lang == row.lang_pred for row in rows]) > 0.95
-    odd = language_id.identify(documents(spark, [*ODD_TEXTS, "12 -- 3"]), known).orderBy("doc_id").collect()
-    assert [row.lang_pred == "und" for row in odd] == [text is None or not any(map(str.isalpha, text)) for text in [*ODD_TEXTS, "12 -- 3"]]
+    texts = [*ODD_TEXTS, "12 -- 3", "12 ½", "½²"]
+    odd = language_id.identify(documents(spark, texts), known).orderBy("doc_id").collect()
+    assert [row.lang_pred == "und" for row in odd] == [text is None or not any(map(str.isalpha, text)) for text in texts]
     assert all(0 <= row.score <= 1 for row in odd)
     assert language_id.identify(corpus, language_id.learn_dictionaries(corpus.limit(0))).where("lang_pred != 'und'").count() == 0
 

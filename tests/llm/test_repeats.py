@@ -63,6 +63,19 @@ def test_repeated_bytes(spark, crowd):
     assert [(row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) for row in rows] == expected
 
 
+@pytest.mark.parametrize("most", [1, 7, 1000])
+@pytest.mark.parametrize("depth", [1, 3, 5, 8])
+def test_deep_nodes_join_equal_starts(most, depth):
+    rng = np.random.default_rng(depth)
+    words = np.concatenate([rng.integers(0, 3, 400), np.zeros(40, int), rng.integers(0, 50, 60)]).astype(np.uint64)
+    leaves = rng.permutation(len(words) - depth + 1)[:350]
+    starts = [tuple(words[i : i + depth]) for i in leaves]
+    nodes, seen = word_repeats.deep_nodes(words, leaves, depth, most), Counter(starts)
+    assert [node >= 0 for node in nodes] == [seen[start] > 1 for start in starts]
+    pairs = {(node, start) for node, start in zip(nodes, starts, strict=True) if node >= 0}
+    assert len(pairs) == len({node for node, _ in pairs}) == len({start for _, start in pairs})
+
+
 def test_one_periodic_text_repeats_itself(spark):
     texts = ["x " * 50, "a b c " * 20, " ".join(map(str, range(90)))]
     rows = word_repeats.remove_repeated_words(documents(spark, texts)).orderBy("doc_id").collect()

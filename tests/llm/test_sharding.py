@@ -34,5 +34,11 @@ def test_repeated_rows_and_long_texts(spark):
     assert sorted(total.values())[-1] == 5000 and sorted(total.values())[-2] <= 900
 
 
+def test_pages_of_repeated_rows_keep_the_limit(spark):
+    documents = spark.createDataFrame([(1, "é" * 200)] * 12 + [(2, "b" * 300)] * 50, "doc_id long, text string").repartition(5)
+    total = shards(sharding.shard(documents, 1000).collect())
+    assert sorted(total.values()) == [600, *[800] * 6, *[900] * 16]
+
+
 def test_empty_table(spark):
     assert sharding.shard(spark.createDataFrame([], "doc_id long, text string"), 10).collect() == []
