@@ -159,7 +159,8 @@ def _rewritten(text: Column, style: Column) -> Column:
 def _examples(documents: DataFrame) -> list[tuple]:
     """kind, document, label and features of candidates in a bounded sample of documents, spread evenly over all ids."""
     order = F.xxhash64("doc_id")
-    chosen = documents.where(F.col("text").isNotNull()).select("doc_id", "text").orderBy(order, "doc_id", F.xxhash64("text")).limit(MAX_DOCUMENTS)
+    ids = documents.select("doc_id").where(F.col("doc_id").isNotNull()).orderBy(order, "doc_id").limit(MAX_DOCUMENTS)
+    chosen = documents.select("doc_id", "text").join(F.broadcast(ids.distinct()), "doc_id", "left_semi")
     clean = F.translate("text", OPEN + CLOSE, "")
     marked = chosen.select("doc_id", _rewritten(clean, order).alias("text"))
     found = marked.select("doc_id", F.explode(candidates(F.col("text"))).alias("x"))
