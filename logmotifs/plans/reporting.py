@@ -11,6 +11,7 @@ from logmotifs.operators import rollup as ru
 from logmotifs.operators import tail
 from logmotifs.params import DEFAULTS
 from logmotifs.sources import pattern_tables
+from logmotifs.sources.database import hits_since
 from logmotifs.sources.tables import read_pattern_hits
 from logmotifs.storage import cut_lineage, kept_folder, new_folder
 
@@ -56,8 +57,15 @@ def latest_hit_time(spark: SparkSession, tables_dir: str) -> dt.datetime:
 
 
 def tail_delta(spark: SparkSession, tables_dir: str, cursor: int = -1, now: dt.datetime | None = None,
-               horizon_s: int = DEFAULTS.tail_horizon_s) -> DataFrame:
-    """Per pattern, the hits stored since ``cursor`` and within the horizon before ``now``."""
+               horizon_s: int = DEFAULTS.tail_horizon_s, database: pattern_tables.Database | None = None) -> DataFrame:
+    """Per pattern, the hits stored since ``cursor`` and within the horizon before ``now``.
+
+    With a database the hits come from there, only those above the cursor, and ``now`` is the current time by default.
+    """
+    if database:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        hits = hits_since(spark, database, pattern_tables.HIT_TABLE, cursor, tasks)
+        return tail.tail_delta(hits, cursor, now or dt.datetime.now(dt.timezone.utc), horizon_s)
     now = now or latest_hit_time(spark, tables_dir)
     return tail.tail_delta(read_pattern_hits(spark, tables_dir), cursor, now, horizon_s)
 

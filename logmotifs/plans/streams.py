@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from logmotifs.operators.decode import first_arrivals
 from logmotifs.params import DEFAULTS, Params
 from logmotifs.plans.ingest import published_envelopes
+from logmotifs.sources.pattern_tables import Database
 from logmotifs.sources.tables import ARRIVAL_ORDER, read_log_records, table_path
 from logmotifs.storage import new_folder
 from logmotifs.streaming.matcher import StreamingMatcher, start_matcher
@@ -92,18 +93,20 @@ def ingest_log_stream(spark: SparkSession, tables_dir: str, ingest_time: float |
 
 
 def start_feedback(spark: SparkSession, source: str, root: str, params: Params = DEFAULTS, max_files_per_trigger: int | None = None,
-                   processing_time: str = "10 seconds", kafka_servers: str | None = None):
+                   processing_time: str = "10 seconds", kafka_servers: str | None = None, database: Database | None = None):
     """Start miner and matcher side by side on a topic, as two queries that share nothing but the ranked patterns.
 
+    With a database, rankings, hits and counts also go there, and the matcher reads the rankings from there.
+
     Every batch of the matcher takes the dictionary from the batches that the miner has stored as a whole by then.
     Returns ``(miner, its query), (matcher, its query)``; the matcher can as well run in another application.
     """
     def records() -> DataFrame:
         return topic_stream(spark, source, kafka_servers, max_files_per_trigger=max_files_per_trigger)
 
-    miner, mining = start_miner(spark, records(), f"{root}/miner", params, False, processing_time)
+    miner, mining = start_miner(spark, records(), f"{root}/miner", params, False, processing_time, database)
     matcher, matching = start_matcher(spark, records(), f"{root}/matcher", miner.store.path("ranked"), params, False, processing_time,
-                                      lambda: miner.newest_ranked(params.dictionary_rows))
+                                      None if database else lambda: miner.newest_ranked(params.dictionary_rows), database)
     return (miner, mining), (matcher, matching)
 
 

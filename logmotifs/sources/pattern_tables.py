@@ -21,6 +21,8 @@ from logmotifs.storage import cut_lineage, path_exists
 RANKED_COLUMNS = ["time", "pattern", "occurrence", "score", "rank"]
 ROLLUP_TYPES = {"window_start": "timestamp", "time": "timestamp", "pattern": "string", "occurrence": "bigint"}
 ROLLUP_COLUMNS = list(ROLLUP_TYPES)
+RANKED_TYPES = {field.name: field.dataType.simpleString() for field in RANKED_SCHEMA}
+MICROSECOND = dt.timedelta(microseconds=1)
 CSV_DICTIONARY_SCHEMA = T.StructType([T.StructField("pattern", T.StringType()), T.StructField("note", T.StringType())])
 
 
@@ -44,27 +46,46 @@ def _utc_day(column: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(column) / 86_400).cast("int"))
 
 
-def replace_rollup_span(rollup_rows: DataFrame, path: str, start: dt.datetime, end: dt.datetime) -> None:
-    """Make the table's rows with start <= window_start < end exactly ``rollup_rows``, and leave all others as they are.
+def replace_span(rows: DataFrame, path: str, types: dict[str, str], column: str, first: dt.datetime, last: dt.datetime) -> None:
+    """Make the table's rows with first <= ``column`` <= last exactly ``rows``, and leave all others as they are.
 
     The table is partitioned by UTC day. Rows of the first and last day that lie outside the span are written again with
     the new ones. Days of the span that the table holds get a row without a pattern, so that days without new rows are
     replaced too.
     """
-    spark = rollup_rows.sparkSession
-    inside = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))
-    written = rollup_rows.where(inside).select(*ROLLUP_COLUMNS, _utc_day("window_start").alias("day"))
+    spark = rows.sparkSession
+    inside = F.col(column).between(F.lit(first), F.lit(last))
+    written = rows.where(inside).select(*(F.col(name).cast(kind).alias(name) for name, kind in types.items()), _utc_day(column).alias("day"))
     if path_exists(spark, path):
-        schema = ", ".join(f"{name} {kind}" for name, kind in ROLLUP_TYPES.items())
+        schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
         stored = spark.read.schema(f"{schema}, day date").parquet(path)
-        first, last = (spark.range(1).select(_utc_day(F.lit(t))).first()[0] for t in (start, end - dt.timedelta(microseconds=1)))
-        outside = stored.where(F.col("day").isin(first, last) & F.col("pattern").isNotNull() & ~inside)
-        days = stored.where(F.col("day").between(F.lit(first), F.lit(last))).select("day").distinct()
-        marks = days.select(*(F.lit(None).cast(kind).alias(name) for name, kind in ROLLUP_TYPES.items()), "day")
+        first_day, last_day = (spark.range(1).select(_utc_day(F.lit(t))).first()[0] for t in (first, last))
+        outside = stored.where(F.col("day").isin(first_day, last_day) & F.col("pattern").isNotNull() & ~inside)
+        days = stored.where(F.col("day").between(F.lit(first_day), F.lit(last_day))).select("day").distinct()
+        marks = days.select(*(F.lit(None).cast(kind).alias(name) for name, kind in types.items()), "day")
         written = written.unionByName(cut_lineage(outside.unionByName(marks)))
     written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
+def replace_rollup_span(rollup_rows: DataFrame, path: str, start: dt.datetime, end: dt.datetime) -> None:
+    """Make the rollup table's rows with start <= window_start < end exactly ``rollup_rows``."""
+    replace_span(rollup_rows, path, ROLLUP_TYPES, "window_start", start, end - MICROSECOND)
+
+
+def replace_ranked_span(ranked: DataFrame, path: str, start: dt.datetime, end: dt.datetime) -> None:
+    """Make the ranked-pattern table's rows with start < time <= end exactly ``ranked``: the windows within the span."""
+    replace_span(ranked, path, RANKED_TYPES, "time", start + MICROSECOND, end)
+
+
+def store_ranked_by_day(ranked: DataFrame, path: str) -> None:
+    """Write a new ranked-pattern table of which spans can be replaced."""
+    ranked.select(*RANKED_TYPES, _utc_day("time").alias("day")).write.partitionBy("day").parquet(path)
+
+
+def read_ranked_by_day(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).where(F.col("pattern").isNotNull()).select(*RANKED_TYPES)
+
+
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).where(F.col("pattern").isNotNull()).select(*ROLLUP_COLUMNS)
 
@@ -101,6 +122,8 @@ def read_csv_dictionary(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# The tables' names in a database.
+RANKED_TABLE, HIT_TABLE, ROLLUP_TABLE = "rankedpattern", "pattern", "grafanapattern"
 # Insert batch sizes of the database sinks: hits are sent 100 rows per round trip, rollup rows 10, ranked rows one by one.
 RANKED_BATCH_SIZE = 1
 HIT_BATCH_SIZE = 100

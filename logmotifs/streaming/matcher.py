@@ -27,7 +27,9 @@ from logmotifs.operators import dictionary as dic
 from logmotifs.operators.decode import rejects
 from logmotifs.operators.matching import match_bounded
 from logmotifs.params import DEFAULTS, Params
-from logmotifs.sources.pattern_tables import read_ranked_if_any
+from logmotifs.sources.database import newest_ranked
+from logmotifs.sources.pattern_tables import (HIT_BATCH_SIZE, HIT_TABLE, RANKED_TABLE, ROLLUP_BATCH_SIZE, ROLLUP_TABLE, Database,
+                                              read_ranked_if_any)
 from logmotifs.storage import cut_lineage
 from logmotifs.streaming.state import (BatchStore, Progress, advance_clocks, decode_batch, free_unused, held_rows, hold,
                                        new_messages, release, remember_keys, with_lateness)
@@ -55,12 +57,13 @@ class StreamingMatcher:
     """foreachBatch logic of the matcher; ``ranked_path`` is the ranked-pattern table it reloads."""
 
     def __init__(self, spark: SparkSession, root: str, ranked_path: str, params: Params = DEFAULTS,
-                 ranked_reader=None):
+                 ranked_reader=None, database: Database | None = None):
         self.spark = spark
         self.params = params
         self.ranked_path = ranked_path
         self.ranked_reader = ranked_reader or (lambda: read_ranked_if_any(spark, ranked_path))
-        self.store = BatchStore(spark, root)
+        exports = {"hits": (HIT_TABLE, HIT_BATCH_SIZE), "rollup": (ROLLUP_TABLE, ROLLUP_BATCH_SIZE)}
+        self.store = BatchStore(spark, root, database, exports)
         self.progress = Progress(self.store)
 
     def dictionary(self) -> DataFrame:
@@ -129,9 +132,16 @@ class StreamingMatcher:
 
 
 def start_matcher(spark: SparkSession, records: DataFrame, root: str, ranked_path: str, params: Params = DEFAULTS,
-                  available_now: bool = True, processing_time: str | None = None, ranked_reader=None):
-    """Start the matcher over a topic stream; progress and outputs are kept under ``root``."""
-    matcher = StreamingMatcher(spark, root, ranked_path, params, ranked_reader)
+                  available_now: bool = True, processing_time: str | None = None, ranked_reader=None,
+                  database: Database | None = None):
+    """Start the matcher over a topic stream; progress and outputs are kept under ``root``.
+
+    With a database, hits and closed seconds also go there, and each batch takes its dictionary from there unless
+    ``ranked_reader`` gives one.
+    """
+    if database and ranked_reader is None:
+        ranked_reader = lambda: newest_ranked(spark, database, RANKED_TABLE, params.dictionary_rows)
+    matcher = StreamingMatcher(spark, root, ranked_path, params, ranked_reader, database)
     writer = records.writeStream.foreachBatch(matcher.process).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return matcher, writer.start()

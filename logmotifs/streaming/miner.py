@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from logmotifs.operators import mining
 from logmotifs.operators.decode import rejects
 from logmotifs.params import DEFAULTS, Params
+from logmotifs.sources.pattern_tables import RANKED_BATCH_SIZE, RANKED_TABLE, Database
 from logmotifs.sources.tables import MESSAGE_KEY
 from logmotifs.streaming.state import (BatchStore, Progress, advance_clocks, decode_batch, free_unused, held_rows, hold,
                                        new_messages, release, remember_keys, with_lateness)
@@ -38,10 +39,10 @@ RANKED = "time timestamp, pattern string, occurrence bigint, score double, rank
 class StreamingMiner:
     """foreachBatch logic of the miner; ``root`` is the job folder on shared storage."""
 
-    def __init__(self, spark: SparkSession, root: str, params: Params = DEFAULTS):
+    def __init__(self, spark: SparkSession, root: str, params: Params = DEFAULTS, database: Database | None = None):
         self.spark = spark
         self.params = params
-        self.store = BatchStore(spark, root)
+        self.store = BatchStore(spark, root, database, {"ranked": (RANKED_TABLE, RANKED_BATCH_SIZE)})
         self.progress = Progress(self.store)
 
     @property
@@ -107,9 +108,12 @@ class StreamingMiner:
 
 
 def start_miner(spark: SparkSession, records: DataFrame, root: str, params: Params = DEFAULTS,
-                available_now: bool = True, processing_time: str | None = None):
-    """Start the miner over a topic stream; progress and outputs are kept under ``root``."""
-    miner = StreamingMiner(spark, root, params)
+                available_now: bool = True, processing_time: str | None = None, database: Database | None = None):
+    """Start the miner over a topic stream; progress and outputs are kept under ``root``.
+
+    The rankings of closed windows also go to the database if there is one.
+    """
+    miner = StreamingMiner(spark, root, params, database)
     writer = records.writeStream.foreachBatch(miner.process).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return miner, writer.queryName(f"miner-{abs(hash(root)) % 10**8}").start()
