@@ -88,13 +88,13 @@ def _frequent_token_runs(lines: DataFrame, keys: list[str], min_occurrence: int)
     return singles, runs
 
 
-def _starts(runs: DataFrame, longest: int) -> DataFrame:
+def _starts(runs: DataFrame, longest: int, carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per run entry: ``window_end, next``, the entry and up to ``longest - 1`` that follow it.
 
     A row carries only what a phrase from there can hold, so a very long line costs no more per token than a short one.
     """
     following = F.transform("run", lambda _, i: F.slice("run", i + 1, longest))
-    return runs.select("window_end", F.explode(following).alias("next"))
+    return runs.select("window_end", *carried, F.explode(following).alias("next"))
 
 
 def _is_phrase(length: Column) -> Column:
@@ -108,6 +108,32 @@ def _run_phrase(length: Column) -> Column:
     return F.ltrim(F.array_join(F.slice(F.col("next")["piece"], F.lit(1), length), ""))
 
 
+def _phrases_of_frequent_tokens(lines: DataFrame, keys: list[str], min_occurrence: int, max_tokens: int,
+                                carried: tuple[str, ...] = ()) -> DataFrame:
+    """Every occurrence of a phrase of frequent tokens: ``window_end, num_tokens, pattern`` and the keys in ``carried``."""
+    _, runs = _frequent_token_runs(lines, keys, min_occurrence)
+    spans = _starts(runs, max_tokens, carried).select(
+        "window_end", *carried, "next", F.explode(F.sequence(F.lit(1), F.size("next"))).alias("num_tokens"))
+    return spans.where(_is_phrase(F.col("num_tokens"))).select(
+        "window_end",
+        *carried,
+        F.col("num_tokens").cast("int").alias("num_tokens"),
+        _run_phrase(F.col("num_tokens")).alias("pattern"),
+    )
+
+
+def frequent_patterns_in_two_periods(lines: DataFrame, keys: list[str], min_occurrence: int = DEFAULTS.min_occurrence,
+                                     max_tokens: int = DEFAULTS.max_tokens) -> DataFrame:
+    """``pattern, before, after``: phrases that are frequent in all lines together, counted in two periods.
+
+    ``lines`` holds ``later``, whether a line belongs to the second period, besides its keys and ``log``.
+    """
+    whole = lines.withColumn("window_end", F.timestamp_seconds(F.lit(0)))  # both periods are one window
+    phrases = _phrases_of_frequent_tokens(whole, [*keys, "later"], min_occurrence, max_tokens, ("later",))
+    counts = phrases.groupBy("pattern").agg(F.count_if(~F.col("later")).alias("before"), F.count_if("later").alias("after"))
+    return counts.where(F.col("before") + F.col("after") >= min_occurrence)
+
+
 def frequent_patterns_by_runs(lines: DataFrame, keys: list[str], min_occurrence: int = DEFAULTS.min_occurrence,
                               max_tokens: int = DEFAULTS.max_tokens) -> DataFrame:
     """Frequent phrases built only from runs of frequent tokens; same rows as ``frequent_patterns``.
@@ -120,14 +146,7 @@ def frequent_patterns_by_runs(lines: DataFrame, keys: list[str], min_occurrence:
     an id, number or address in them are never built or shuffled, which is most of
     what a one-pass count would send through the shuffle.  ``lines`` are read twice.
     """
-    _, runs = _frequent_token_runs(lines, keys, min_occurrence)
-    spans = _starts(runs, max_tokens).select(
-        "window_end", "next", F.explode(F.sequence(F.lit(1), F.size("next"))).alias("num_tokens"))
-    phrases = spans.where(_is_phrase(F.col("num_tokens"))).select(
-        "window_end",
-        F.col("num_tokens").cast("int").alias("num_tokens"),
-        _run_phrase(F.col("num_tokens")).alias("pattern"),
-    )
+    phrases = _phrases_of_frequent_tokens(lines, keys, min_occurrence, max_tokens)
     return (phrases.groupBy("window_end", "pattern", "num_tokens").agg(F.count(F.lit(1)).alias("occurrence"))
             .where(F.col("occurrence") >= min_occurrence))
 
