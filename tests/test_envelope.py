@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from logmotifs.functions.envelope import decoded_fields
+from logmotifs.functions.envelope import decoded_fields, is_ordinary, parse
 
 SECOND = dt.datetime(1970, 1, 1, 0, 0, 1)
 CASES = {
@@ -41,3 +41,12 @@ CASES = {
 def test_decoded_fields(spark, message):
     row = spark.createDataFrame([(bytearray(message.encode()),)], "value binary").select(F.inline(F.array(decoded_fields(F.col("value"))))).first()
     assert tuple(row) == CASES[message]
+
+
+def test_messages_in_the_usual_form_need_no_further_inspection(spark):
+    """Messages made up for the test."""
+    usual = ['{"timestamp": 1.5, "log": "x"}', ' {"timestamp":1,"log":"\\"é\\" \\\\"}\n']
+    others = ['{"log": "x", "timestamp": 1}', '{"timestamp": 1, "log": "x"} x', '{"timestamp": 1, "log": "\\x"}', '{"timestamp": 1, "log": 2}']
+    rows = spark.createDataFrame([(bytearray(m.encode()),) for m in usual + others], "value binary")
+    found = rows.select(is_ordinary(F.col("value"), parse(F.col("value")))).collect()
+    assert [row[0] for row in found] == [True, True, False, False, False, False]
