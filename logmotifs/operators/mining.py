@@ -6,9 +6,9 @@ Counts are of positions (overlaps count), per epoch-aligned window of record tim
 
 Three equivalent plans are offered:
 
-* one pass: explode every phrase of every line, partially aggregate map-side, one
-  shuffle of partial counts, keep those at or above the threshold (also the only
-  plan for counts without a threshold);
+* one pass: bring what follows each token together by window and token, then cut and
+  count every phrase there, keep those at or above the threshold (also the only plan
+  for counts without a threshold);
 * by runs: count single tokens first and cut phrases only inside runs of frequent
   tokens, so phrases holding a rare token are never built or shuffled;
 * level-wise: count single tokens, then grow only occurrences whose prefix is
@@ -19,14 +19,24 @@ Three equivalent plans are offered:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmotifs.functions.text import phrase, pieces, token_of
 from logmotifs.functions.time import bucket_end, seconds
 from logmotifs.params import DEFAULTS
-from logmotifs.storage import broadcast_if_small, cut_lineage
+from logmotifs.storage import VALUE_BYTES, broadcast_if_small, cut_lineage
+
+# Bytes of lines whose phrases one task counts at a time; the phrases take about a hundred times as much.
+PART_BYTES = 2 << 20
+
 
+def _parts(lines: DataFrame, part_bytes: int) -> int:
+    """Partitions to deal the lines' phrases into, so that a task's share stays the same however many lines there are."""
+    size = lines.agg(F.sum(F.octet_length("log") + F.lit(VALUE_BYTES))).first()[0]
+    return max(1, math.ceil((size or 0) / part_bytes))
 
 
 def with_window_end(lines: DataFrame, window_s: int = DEFAULTS.mine_window_s, ts: str = "event_time") -> DataFrame:
@@ -58,15 +68,27 @@ def phrase_occurrences(lines: DataFrame, keys: list[str], max_tokens: int = DEFA
     )
 
 
-def phrase_counts(lines: DataFrame, max_tokens: int = DEFAULTS.max_tokens) -> DataFrame:
+def phrase_counts(lines: DataFrame, max_tokens: int = DEFAULTS.max_tokens, part_bytes: int = PART_BYTES) -> DataFrame:
     """Occurrences of every phrase per window: ``window_end, pattern, num_tokens, occurrence``.
 
-    ``lines`` needs ``window_end`` and ``log``.  Partial aggregation before the
-    shuffle folds hot phrases (a third of all rows may be one phrase) into one row
-    per map task, so no reducer sees the skew.
+    ``lines`` needs ``window_end`` and ``log`` and is read twice.  Most phrases are rare,
+    so counting them before the shuffle would fill the memory and save little.  Instead
+    the longest phrase from each token is sent to the task for its window and first
+    token, where all shorter ones from there are cut from it and counted.
     """
-    occ = phrase_occurrences(lines, ["window_end"], max_tokens)
-    return occ.groupBy("window_end", "pattern", "num_tokens").agg(F.count(F.lit(1)).alias("occurrence"))
+    split = lines.select("window_end", pieces(F.col("log")).alias("pieces"))
+    starts = split.select("window_end", F.inline(F.transform("pieces", lambda piece, i: F.struct(
+        F.hash(token_of(piece)).alias("_first"),
+        phrase(F.col("pieces"), i + 1, F.lit(max_tokens)).alias("_longest"),
+        F.least(F.lit(max_tokens), F.size("pieces") - i).alias("_tokens")))))
+    dealt = starts.repartition(_parts(lines, part_bytes), "window_end", "_first")
+    cut = dealt.select("window_end", "_first", "_longest", F.explode(F.sequence(F.lit(1), F.col("_tokens"))).alias("num_tokens"))
+    longest, length = F.col("_longest"), F.col("num_tokens")
+    spaced = phrase(pieces(longest), F.lit(1), length)
+    pattern = F.when(longest.contains("  "), spaced).otherwise(F.call_function("substring_index", longest, F.lit(" "), length))
+    counts = cut.select("window_end", "_first", "num_tokens", pattern.alias("pattern")).groupBy(
+        "window_end", "_first", "num_tokens", "pattern").agg(F.count(F.lit(1)).alias("occurrence"))
+    return counts.select("window_end", "pattern", "num_tokens", "occurrence")
 
 
 def frequent_patterns(lines: DataFrame, min_occurrence: int = DEFAULTS.min_occurrence,

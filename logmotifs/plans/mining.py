@@ -40,7 +40,7 @@ def phrase_occurrences(spark: SparkSession, tables_dir: str, max_tokens: int = D
 def phrase_counts(spark: SparkSession, tables_dir: str, window_s: int = DEFAULTS.mine_window_s,
                   max_tokens: int = DEFAULTS.max_tokens) -> DataFrame:
     """Occurrences of every phrase per window, no threshold."""
-    counts = mining.phrase_counts(mined_lines(spark, tables_dir, window_s), max_tokens)
+    counts = mining.phrase_counts(stored_lines(spark, tables_dir, window_s), max_tokens)
     return counts.select("window_end", "pattern", "num_tokens", "occurrence")
 
 

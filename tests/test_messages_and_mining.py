@@ -1,5 +1,6 @@
 import pytest
 
+from logmotifs.operators import mining as operators
 from logmotifs.plans import messages, mining
 from tests.oracle import assert_same
 
@@ -32,3 +33,16 @@ def test_pruned_equals_one_pass(spark, odd_dir):
     b = sorted(map(tuple, pruned.collect()))
     assert a == b
     assert len(a) > 0
+
+
+def test_phrases_are_counted_in_more_tasks_when_there_are_more_lines(spark):
+    """Made-up lines: doubled spaces, a tab, a repeated phrase and a line longer than the longest phrase."""
+    logs = ["x x x", "a  b", "a b", "a\tb c", "", " x x", "1 2 3 4 5 6 7 8 9 10 11 12"]
+    lines = spark.createDataFrame([(60, log) for log in logs], "at long, log string").selectExpr("timestamp_seconds(at) AS window_end", "log")
+    counts = operators.phrase_counts(lines, part_bytes=40)
+    assert counts.rdd.getNumPartitions() == 4
+    rows = {row["pattern"]: (row["num_tokens"], row["occurrence"]) for row in counts.collect()}
+    assert counts.count() == len(rows)
+    assert (rows["x"], rows["x x"], rows["x x x"]) == ((1, 5), (2, 3), (3, 1))
+    assert (rows["a"], rows["a  b"], rows["a b"], rows["a\tb c"]) == ((1, 2), (2, 1), (2, 1), (2, 1))
+    assert rows["3 4 5 6 7 8 9 10 11 12"] == (10, 1) and "1 2 3 4 5 6 7 8 9 10 11" not in rows
