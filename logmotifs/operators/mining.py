@@ -97,15 +97,25 @@ def frequent_patterns(lines: DataFrame, min_occurrence: int = DEFAULTS.min_occur
     return phrase_counts(lines, max_tokens).where(F.col("occurrence") >= min_occurrence)
 
 
-def _frequent_token_runs(lines: DataFrame, keys: list[str], min_occurrence: int) -> tuple[DataFrame, DataFrame]:
-    """Frequent single tokens per window, and each line's frequent-token positions as a sorted run array."""
+def _tokens(lines: DataFrame, keys: list[str]) -> DataFrame:
     tokens = lines.select(*keys, "window_end", F.posexplode(pieces(F.col("log"))).alias("pos0", "piece"))
-    tokens = tokens.withColumn("token", token_of(F.col("piece")))
+    return tokens.withColumn("token", token_of(F.col("piece")))
+
+
+def _frequent_token_runs(lines: DataFrame, keys: list[str], min_occurrence: int) -> tuple[DataFrame, DataFrame]:
+    """Frequent single tokens per window, and each line's frequent-token positions as a sorted run array.
+
+    Positions are chosen by a hash of window and token, which is small enough to send to every task.  A rare token that
+    shares a hash does no harm, as the phrases that hold it are counted like all others.  Lines are dealt out by key
+    first, so a line's positions are already together.
+    """
     singles = cut_lineage(
-        tokens.groupBy("window_end", "token").agg(F.count(F.lit(1)).alias("occurrence"))
+        _tokens(lines, []).groupBy("window_end", "token").agg(F.count(F.lit(1)).alias("occurrence"))
         .where(F.col("occurrence") >= min_occurrence))
-    keep = broadcast_if_small(singles.select("window_end", "token"))
-    kept = tokens.join(keep, ["window_end", "token"], "left_semi")
+    name = F.xxhash64("window_end", "token").alias("_name")
+    keep = broadcast_if_small(singles.select(name))
+    dealt = lines.repartition(_parts(lines, PART_BYTES), *keys)
+    kept = _tokens(dealt, keys).withColumn("_name", name).join(keep, "_name", "left_semi")
     runs = kept.groupBy(*keys, "window_end").agg(F.sort_array(F.collect_list(F.struct("pos0", "piece"))).alias("run"))
     return singles, runs
 

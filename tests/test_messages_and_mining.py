@@ -46,3 +46,13 @@ def test_phrases_are_counted_in_more_tasks_when_there_are_more_lines(spark):
     assert (rows["x"], rows["x x"], rows["x x x"]) == ((1, 5), (2, 3), (3, 1))
     assert (rows["a"], rows["a  b"], rows["a b"], rows["a\tb c"]) == ((1, 2), (2, 1), (2, 1), (2, 1))
     assert rows["3 4 5 6 7 8 9 10 11 12"] == (10, 1) and "1 2 3 4 5 6 7 8 9 10 11" not in rows
+
+
+def test_a_lines_tokens_are_not_sent_to_other_tasks(spark, monkeypatch):
+    """Made-up lines; only the lines themselves and the counts of phrases are moved."""
+    monkeypatch.setattr(operators, "PART_BYTES", 100)
+    lines = spark.range(40).selectExpr("id", "timestamp_seconds(id - id) AS window_end", "'a b ' || id AS log")
+    found = operators.frequent_patterns_by_runs(lines, ["id"], min_occurrence=30)
+    assert sorted(row["pattern"] for row in found.collect()) == ["a", "a b", "b"]
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 2 and "REPARTITION_BY_NUM" in plan
