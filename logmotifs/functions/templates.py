@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmotifs.functions.text import OUTER_WHITESPACE, strip_whitespace
 
 MASK = "<*>"
 # A word that holds a digit, looked for only from where a word begins.
-VARIABLE_WORD = f"(?<![^{OUTER_WHITESPACE}])[^0-9{OUTER_WHITESPACE}]*+[0-9][^{OUTER_WHITESPACE}]*+"
+VARIABLE_WORD = "(?<![^ ])[^0-9 ]*+[0-9][^ ]*+"
+
+
+def _spaced(text: Column) -> Column:
+    """The text with a plain space for every white space character, so that words are found by short character classes."""
+    return F.when(text.rlike("[^ -~]"), F.translate(text, OUTER_WHITESPACE, " " * len(OUTER_WHITESPACE))).otherwise(text)
 
 
 def with_template(lines: DataFrame, text: str) -> DataFrame:
@@ -21,7 +26,7 @@ def with_template(lines: DataFrame, text: str) -> DataFrame:
     """
     others = [name for name in lines.columns if name != text]
     stripped = lines.select(*others, strip_whitespace(F.col(text)).alias(text)).where(F.col(text) != "")
-    words = F.split(F.regexp_replace(text, VARIABLE_WORD, MASK), f"[{OUTER_WHITESPACE}]+")
+    words = F.split(F.regexp_replace(_spaced(F.col(text)), VARIABLE_WORD, MASK), " +")
     split = stripped.select("*", words.alias("_words"))
     before = F.concat(F.array(F.lit("")), F.slice("_words", F.lit(1), F.size("_words") - 1))
     pairs = F.array_distinct(F.zip_with(before, "_words", lambda first, second: F.concat(first, F.lit(" "), second)))

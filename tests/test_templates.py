@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from logmotifs.functions.templates import with_template
+from logmotifs.functions.templates import VARIABLE_WORD, with_template
+from logmotifs.functions.text import OUTER_WHITESPACE
 from logmotifs.plans import templates
 from tests.conftest import tables_dir
 from tests.oracle import assert_same
@@ -35,3 +36,10 @@ def test_errors_are_near_across_blocks_and_gaps(spark, monkeypatch):
         own = [row for row in rows if row[0] == name]
         want |= {row[:2]: any(later[2] for later in own[i + 1 : i + 11]) for i, row in enumerate(own)}
     assert got == want
+
+
+def test_every_white_space_character_parts_words(spark):
+    """Made-up lines: only those with other characters than plain ASCII ones are rewritten before words are looked for."""
+    lines = spark.createDataFrame([(f"a1{space}b{space}{space}c2{space}é",) for space in OUTER_WHITESPACE], "line string")
+    assert {row.template for row in with_template(lines, "line").collect()} == {"<*> b <*> é"}
+    assert len(VARIABLE_WORD) < 30  # long character classes take most of the time
