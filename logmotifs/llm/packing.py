@@ -31,7 +31,7 @@ RELEASED = 8
 #: Bytes of text, and distinct words, tokenized together.
 SLICE_BYTES, WORD_BATCH = 2 << 20, 20_000
 #: Distinct words beyond which a process starts anew, to bound its memory.
-MAX_VOCABULARY = 200_000
+MAX_VOCABULARY = 1_000_000
 
 NAMES = ("doc_id", "piece", "start", "length", "ids_crc32")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -56,10 +56,11 @@ class Vocabulary:
         ids, sizes = [self.ids], []
         for at in range(0, len(words), WORD_BATCH):
             part = [word.decode() for word in words[at : at + WORD_BATCH]]
-            known = [x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            sizes += map(len, known)
-            ids.append(np.fromiter((i for word in known for i in word), np.uint32))
-        size = np.array(sizes, np.int64)
+            # All words make one input; word_ids says which word each id comes from.
+            known = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            sizes.append(np.bincount(np.array(known.word_ids, np.int64), minlength=len(part)))
+            ids.append(np.array(known.ids, np.uint32))
+        size = np.concatenate(sizes)
         begin = len(self.ids) + np.cumsum(size) - size
         every = np.concatenate((self.hashes, hashes))
         order = np.argsort(every, kind="stable")

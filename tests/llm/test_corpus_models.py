@@ -41,6 +41,15 @@ def test_packed_pieces_hold_every_token(spark, tokenizer_path):
     assert_gapless(rows)
 
 
+def test_large_vocabulary_is_tokenized_once(tokenizer_path):
+    vocabulary = packing.Vocabulary(tokenizer_path)
+    texts = [" ".join(map(str, range(250_000))).encode(), b"17 249999"]
+    for text in texts:
+        ids, _ = vocabulary.encode(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+        assert len(vocabulary.hashes) == 250_000
+    assert list(ids) == Tokenizer.from_file(tokenizer_path).encode("17 249999", add_special_tokens=False).ids
+
+
 def assert_gapless(rows):
     sequences = {}
     for row in rows:
