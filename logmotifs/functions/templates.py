@@ -10,6 +10,8 @@ from logmotifs.functions.text import OUTER_WHITESPACE, strip_whitespace
 MASK = "<*>"
 # A word that holds a digit, looked for only from where a word begins.
 VARIABLE_WORD = "(?<![^ ])[^0-9 ]*+[0-9][^ ]*+"
+# A run of printable ASCII that holds a digit: part of one word, whatever stands beside it.
+VARIABLE_RUN = "(?<![!-~])[!-/:-~]*+[0-9][!-~]*+"
 
 
 def _spaced(text: Column) -> Column:
@@ -17,6 +19,15 @@ def _spaced(text: Column) -> Column:
     return F.when(text.rlike("[^ -~]"), F.translate(text, OUTER_WHITESPACE, " " * len(OUTER_WHITESPACE))).otherwise(text)
 
 
+def outline(text: Column | str) -> Column:
+    """The text with each run that holds a digit written as 0.
+
+    Texts with the same outline have the same template, and there are far fewer outlines than texts. This is much cheaper
+    than the template, which then has to be found only once for each outline.
+    """
+    return F.regexp_replace(text, VARIABLE_RUN, "0")
+
+
 def with_template(lines: DataFrame, text: str) -> DataFrame:
     """Add ``template`` to the lines whose ``text`` is not blank, and strip that text of outer white space.
 

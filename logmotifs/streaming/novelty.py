@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmotifs.functions.templates import with_template
-from logmotifs.storage import broadcast_if_small, path_exists
+from logmotifs.functions.templates import outline, with_template
+from logmotifs.sources.tables import MESSAGE_KEY
+from logmotifs.storage import broadcast_if_small, cut_lineage, path_exists
 from logmotifs.streaming.state import BatchStore, Progress, decode_batch, free_unused, new_messages, remember_keys
 
 NOVEL = "template string, messages bigint, first_seen timestamp, example string"
@@ -25,22 +26,26 @@ class NoveltyWatch:
         self.progress = Progress(self.store)
         known = self.store.path("known")
         if not path_exists(spark, f"{known}/_SUCCESS"):  # types are read from the archive once, when the watch is set up
-            with_template(archive.select("line"), "line").select("template").distinct().write.mode("overwrite").parquet(known)
+            outlines = archive.select(outline(F.col("line")).alias("line")).distinct()
+            with_template(outlines, "line").select("template").distinct().write.mode("overwrite").parquet(known)
         self.known = broadcast_if_small(spark.read.parquet(known))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         state = self.progress.load(batch_id)
         free_unused(self.store, state)
         # Reused within this batch only; a lost block is recomputed from the batch's own input.
-        messages = new_messages(batch, self.store, state).persist()
-        logs = decode_batch(messages).where("ok").select("event_time", "log", F.col("log").alias("text"))
-        novel = with_template(logs, "text").join(self.known, "template", "left_anti")
+        logs = decode_batch(new_messages(batch, self.store, state)).select(
+            *MESSAGE_KEY, "event_time", F.when(F.col("ok"), F.col("log")).alias("log"))
+        logs = logs.withColumn("outline", outline(F.col("log"))).persist()
+        outlines = logs.select("outline", F.col("outline").alias("text")).distinct()
+        unknown = with_template(outlines, "text").drop("text").join(self.known, "template", "left_anti")
+        novel = logs.join(broadcast_if_small(cut_lineage(unknown)), "outline")
         self.store.write(novel.groupBy("template").agg(
             F.count(F.lit(1)).alias("messages"), F.min("event_time").alias("first_seen"), F.min("log").alias("example")), "novel", batch_id)
         self._announce(self.spark.read.parquet(self.store.path("novel", batch_id)), batch_id)
-        remember_keys(messages, self.store, batch_id, state)
+        remember_keys(logs, self.store, batch_id, state)
         self.progress.save(batch_id, state)
-        messages.unpersist()
+        logs.unpersist()
 
     def _announce(self, novel: DataFrame, batch_id: int) -> None:
         """Store the types that this batch is the first to bring. Batches without any leave no folder to read later."""

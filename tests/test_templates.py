@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from logmotifs.functions.templates import VARIABLE_WORD, with_template
+from logmotifs.functions.templates import VARIABLE_WORD, outline, with_template
 from logmotifs.functions.text import OUTER_WHITESPACE
 from logmotifs.plans import templates
 from tests.conftest import tables_dir
@@ -24,6 +24,16 @@ def test_variable_words_and_repeated_pairs(spark):
     assert got == {text: template for text, template in texts.items() if template}
 
 
+def test_outlines_keep_the_template(spark):
+    pick = random.Random(3)
+    texts = ["".join(pick.choices("a:b07\t \u3000\x85é٣<*>", k=pick.randrange(25))) for _ in range(3000)]
+    lines = spark.createDataFrame([(text, text) for text in texts], "line string, text string")
+    both = with_template(lines, "line").withColumnRenamed("template", "want").withColumn("text", outline("text"))
+    assert with_template(both, "text").where("template = want").count() == both.count() > 2000
+    same = spark.createDataFrame([(f"job {i} took {i}ms\tat x{i}",) for i in range(100)], "line string")
+    assert same.select(outline("line")).distinct().count() == 1
+
+
 def test_errors_are_near_across_blocks_and_gaps(spark, monkeypatch):
     monkeypatch.setattr(templates, "LINE_BLOCK", 7)
     pick = random.Random(5)
