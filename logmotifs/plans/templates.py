@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logmotifs.functions.templates import with_template
+from logmotifs.functions.templates import outline, with_template
+from logmotifs.functions.text import strip_whitespace
 from logmotifs.plans.ingest import NORMALIZE_LOG_LINES_SQL
 from logmotifs.plans.messages import DECODED_MESSAGES_SQL
 from logmotifs.sources.tables import read_raw_lines, table_path
@@ -62,9 +63,13 @@ def error_precursors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``template, lines, before_errors, expected, lift``. A lift well above 1 is a lead to what causes the errors.
     """
-    typed = with_template(read_raw_lines(spark, tables_dir), "line").select(*LINE, "template", F.col("line").contains(ERROR).alias("error"))
-    per_file = cut_lineage(near_errors(typed).groupBy("template", "object_key").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if("near").alias("before_errors")))
+    line = F.col("line")
+    lines = read_raw_lines(spark, tables_dir).where(strip_whitespace(line) != "")
+    outlined = lines.select(*LINE, outline(line).alias("outline"), line.contains(ERROR).alias("error"))
+    counts = near_errors(outlined).groupBy("outline", "object_key").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("near").alias("before_errors"))
+    per_file = cut_lineage(with_template(counts, "outline").groupBy("template", "object_key").agg(
+        F.sum("lines").alias("lines"), F.sum("before_errors").alias("before_errors")))
     shares = per_file.groupBy("object_key").agg((F.sum("before_errors") / F.sum("lines")).alias("share"))
     totals = per_file.join(shares, "object_key").groupBy("template").agg(
         F.sum("lines").alias("lines"), F.sum("before_errors").alias("before_errors"), F.sum(F.col("lines") * F.col("share")).alias("expected"))
