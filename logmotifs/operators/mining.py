@@ -31,6 +31,8 @@ from logmotifs.storage import VALUE_BYTES, broadcast_if_small, cut_lineage
 
 # Bytes of lines whose phrases one task counts at a time; the phrases take about a hundred times as much.
 PART_BYTES = 2 << 20
+# Parts of the lines whose counts of phrases one task adds up.
+PARTS_ADDED = 4
 
 
 def _parts(lines: DataFrame, part_bytes: int) -> int:
@@ -102,21 +104,35 @@ def _tokens(lines: DataFrame, keys: list[str]) -> DataFrame:
     return tokens.withColumn("token", token_of(F.col("piece")))
 
 
-def _frequent_token_runs(lines: DataFrame, keys: list[str], min_occurrence: int) -> tuple[DataFrame, DataFrame]:
+def _adding_tasks(lines: DataFrame, parts: int) -> int | None:
+    """Tasks to add up the counts of phrases in, or None if the usual number of tasks is enough."""
+    tasks = math.ceil(parts / PARTS_ADDED)
+    return tasks if tasks > int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def _dealt(lines: DataFrame, keys: list[str], parts: int) -> DataFrame:
+    """Lines dealt into ``parts`` by key, with ``_part``, the same number for all lines of a task."""
+    if not _adding_tasks(lines, parts):
+        return lines.repartition(parts, *keys).withColumn("_part", F.lit(0))  # nothing is counted by part
+    part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+    return lines.withColumn("_part", part).repartitionById(parts, "_part")
+
+
+def _frequent_token_runs(lines: DataFrame, keys: list[str], min_occurrence: int,
+                         parts: int) -> tuple[DataFrame, DataFrame]:
     """Frequent single tokens per window, and each line's frequent-token positions as a sorted run array.
 
     Positions are chosen by a hash of window and token, which is small enough to send to every task.  A rare token that
-    shares a hash does no harm, as the phrases that hold it are counted like all others.  Lines are dealt out by key
-    first, so a line's positions are already together.
+    shares a hash does no harm, as the phrases that hold it are counted like all others.  Lines are dealt into ``parts``
+    by key first, so a line's positions are already together; ``_part`` tells which part a run is in.
     """
     singles = cut_lineage(
         _tokens(lines, []).groupBy("window_end", "token").agg(F.count(F.lit(1)).alias("occurrence"))
         .where(F.col("occurrence") >= min_occurrence))
     name = F.xxhash64("window_end", "token").alias("_name")
     keep = broadcast_if_small(singles.select(name))
-    dealt = lines.repartition(_parts(lines, PART_BYTES), *keys)
-    kept = _tokens(dealt, keys).withColumn("_name", name).join(keep, "_name", "left_semi")
-    runs = kept.groupBy(*keys, "window_end").agg(F.sort_array(F.collect_list(F.struct("pos0", "piece"))).alias("run"))
+    kept = _tokens(_dealt(lines, keys, parts), [*keys, "_part"]).withColumn("_name", name).join(keep, "_name", "left_semi")
+    runs = kept.groupBy(*keys, "_part", "window_end").agg(F.sort_array(F.collect_list(F.struct("pos0", "piece"))).alias("run"))
     return singles, runs
 
 
@@ -140,10 +156,24 @@ def _run_phrase(length: Column) -> Column:
     return F.ltrim(F.array_join(F.slice(F.col("next")["piece"], F.lit(1), length), ""))
 
 
-def _phrases_of_frequent_tokens(lines: DataFrame, keys: list[str], min_occurrence: int, max_tokens: int,
-                                carried: tuple[str, ...] = ()) -> DataFrame:
+def _count(phrases: DataFrame, by: list[str], parts: int, **counts: Column) -> DataFrame:
+    """Aggregate counts of phrases whose lines lie in ``parts``.
+
+    If Spark would give a task too many phrases, they are counted within each part, and these counts are added up in more
+    tasks the more parts there are.  The memory of a task then does not grow with the lines.
+    """
+    tasks = _adding_tasks(phrases, parts)
+    named = [count.alias(name) for name, count in counts.items()]
+    if not tasks:
+        return phrases.groupBy(*by).agg(*named)
+    counted = phrases.groupBy("_part", *by).agg(*named).repartition(tasks, *by)
+    return counted.groupBy(*by).agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def _phrases_of_frequent_tokens(lines: DataFrame, keys: list[str], min_occurrence: int, max_tokens: int, parts: int,
+                                carried: tuple[str, ...] = ("_part",)) -> DataFrame:
     """Every occurrence of a phrase of frequent tokens: ``window_end, num_tokens, pattern`` and the keys in ``carried``."""
-    _, runs = _frequent_token_runs(lines, keys, min_occurrence)
+    _, runs = _frequent_token_runs(lines, keys, min_occurrence, parts)
     spans = _starts(runs, max_tokens, carried).select(
         "window_end", *carried, "next", F.explode(F.sequence(F.lit(1), F.size("next"))).alias("num_tokens"))
     return spans.where(_is_phrase(F.col("num_tokens"))).select(
@@ -161,8 +191,9 @@ def frequent_patterns_in_two_periods(lines: DataFrame, keys: list[str], min_occu
     ``lines`` holds ``later``, whether a line belongs to the second period, besides its keys and ``log``.
     """
     whole = lines.withColumn("window_end", F.timestamp_seconds(F.lit(0)))  # both periods are one window
-    phrases = _phrases_of_frequent_tokens(whole, [*keys, "later"], min_occurrence, max_tokens, ("later",))
-    counts = phrases.groupBy("pattern").agg(F.count_if(~F.col("later")).alias("before"), F.count_if("later").alias("after"))
+    parts = _parts(whole, PART_BYTES)
+    phrases = _phrases_of_frequent_tokens(whole, [*keys, "later"], min_occurrence, max_tokens, parts, ("_part", "later"))
+    counts = _count(phrases, ["pattern"], parts, before=F.count_if(~F.col("later")), after=F.count_if("later"))
     return counts.where(F.col("before") + F.col("after") >= min_occurrence)
 
 
@@ -178,9 +209,10 @@ def frequent_patterns_by_runs(lines: DataFrame, keys: list[str], min_occurrence:
     an id, number or address in them are never built or shuffled, which is most of
     what a one-pass count would send through the shuffle.  ``lines`` are read twice.
     """
-    phrases = _phrases_of_frequent_tokens(lines, keys, min_occurrence, max_tokens)
-    return (phrases.groupBy("window_end", "pattern", "num_tokens").agg(F.count(F.lit(1)).alias("occurrence"))
-            .where(F.col("occurrence") >= min_occurrence))
+    parts = _parts(lines, PART_BYTES)
+    phrases = _phrases_of_frequent_tokens(lines, keys, min_occurrence, max_tokens, parts)
+    counts = _count(phrases, ["window_end", "pattern", "num_tokens"], parts, occurrence=F.count(F.lit(1)))
+    return counts.where(F.col("occurrence") >= min_occurrence)
 
 
 def frequent_patterns_levelwise(lines: DataFrame, keys: list[str], min_occurrence: int = DEFAULTS.min_occurrence,
@@ -195,7 +227,8 @@ def frequent_patterns_levelwise(lines: DataFrame, keys: list[str], min_occurrenc
     Each level is materialised, so level ten does not carry the plan of the nine
     before it.
     """
-    singles, runs = _frequent_token_runs(lines, keys, min_occurrence)
+    parts = _parts(lines, PART_BYTES)
+    singles, runs = _frequent_token_runs(lines, keys, min_occurrence, parts)
     level = singles.select("window_end", F.col("token").alias("pattern"), F.lit(1).alias("num_tokens"),
                            "occurrence")
     runs = cut_lineage(runs)
@@ -205,12 +238,12 @@ def frequent_patterns_levelwise(lines: DataFrame, keys: list[str], min_occurrenc
             break
         survivors = broadcast_if_small(level.select("window_end", F.col("pattern").alias("prefix")))
         grown = (
-            _starts(runs, n + 1).where(_is_phrase(F.lit(n + 1)))
-            .select("window_end", _run_phrase(F.lit(n)).alias("prefix"), _run_phrase(F.lit(n + 1)).alias("pattern"))
+            _starts(runs, n + 1, ("_part",)).where(_is_phrase(F.lit(n + 1)))
+            .select("_part", "window_end", _run_phrase(F.lit(n)).alias("prefix"), _run_phrase(F.lit(n + 1)).alias("pattern"))
             .join(survivors, ["window_end", "prefix"], "left_semi")
         )
         level = cut_lineage(
-            grown.groupBy("window_end", "pattern").agg(F.count(F.lit(1)).alias("occurrence"))
+            _count(grown, ["window_end", "pattern"], parts, occurrence=F.count(F.lit(1)))
             .where(F.col("occurrence") >= min_occurrence)
             .select("window_end", "pattern", F.lit(n + 1).alias("num_tokens"), "occurrence"))
         levels.append(level)

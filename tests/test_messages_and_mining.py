@@ -56,3 +56,17 @@ def test_a_lines_tokens_are_not_sent_to_other_tasks(spark, monkeypatch):
     assert sorted(row["pattern"] for row in found.collect()) == ["a", "a b", "b"]
     plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert plan.count("Exchange hashpartitioning") == 2 and "REPARTITION_BY_NUM" in plan
+
+
+def test_counts_are_added_up_in_more_tasks_when_there_are_more_lines(spark, monkeypatch):
+    """Made-up lines; each task gets the same share of them however many there are."""
+    lines = spark.range(60).selectExpr("id", "timestamp_seconds(id % 2) AS window_end", "'a b a ' || id AS log")
+    plans = operators.frequent_patterns_by_runs, operators.frequent_patterns_levelwise
+    rows = lambda found: sorted(map(tuple, found.select("window_end", "pattern", "num_tokens", "occurrence").collect()))
+    few = [rows(plan(lines, ["id"], min_occurrence=30)) for plan in plans]
+    monkeypatch.setattr(operators, "PART_BYTES", 20)
+    many = [plan(lines, ["id"], min_occurrence=30) for plan in plans]
+    assert [rows(found) for found in many] == few and few[0] == few[1] and len(few[0]) == 10
+    assert many[0].rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    periods = operators.frequent_patterns_in_two_periods(lines.selectExpr("id", "log", "id >= 20 AS later"), ["id"], min_occurrence=60)
+    assert {tuple(row) for row in periods.collect()} == {("a", 40, 80), ("b", 20, 40), ("a b", 20, 40), ("b a", 20, 40), ("a b a", 20, 40)}
