@@ -6,7 +6,7 @@ prefer. Documents that common passages make up never meet through those passages
 
 Candidates are compared with a token-group matrix. Similar documents form small groups, and the matrix tells which
 shingles each group holds in any of its documents. A document's overlap with this union bounds its overlap with every
-member, and only groups that could hold a near duplicate, and are not linked with it yet, are opened.
+member, and only groups that could hold a near duplicate, and are not linked with it yet, are compared one by one.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from logmotifs.llm.columns import sent_if_small
 from logmotifs.llm.components import components
-from logmotifs.llm.sequences import gather, grams, mix, split_batch, text_bytes, word_bounds, word_hashes
+from logmotifs.llm.sequences import CHUNK, gather, grams, mix, split_batch, text_bytes, word_bounds, word_hashes
 from logmotifs.storage import cut_lineage
 
 SHINGLE = 4
@@ -35,8 +35,21 @@ CLUSTER_PART = 4_000
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of all texts in a row, ascending in each, and where each text's begin.
 
-    Letters A-Z count as small ones. A text with fewer words than a shingle has all of them as its only shingle.
+    Letters A-Z count as small ones. A text with fewer words than a shingle has all of them as its only shingle. Texts
+    are read some at a time, as the working arrays take many times their size.
     """
+    sets, sizes, begin = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], 0
+    while begin < len(offsets) - 1:
+        stop = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + CHUNK, "right")) - 1)
+        part = offsets[begin : stop + 1]
+        hashes, bounds = _shingle_sets(data[part[0] : part[-1]], part - part[0], length)
+        sets.append(hashes)
+        sizes.append(np.diff(bounds))
+        begin = stop
+    return np.concatenate(sets), np.cumsum(np.concatenate(sizes))
+
+
+def _shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
     starts, ends = word_bounds(data, offsets)
     words = word_hashes(data, starts, ends)
@@ -166,22 +179,22 @@ def linked_sets(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     for g, members in enumerate(groups):
         for i in members:
             matrix[columns[i], g] = True
-    opened: dict[int, np.ndarray] = {}
+    listed = [np.concatenate([columns[i] for i in members]) for members in groups]
+    begins = [np.cumsum(size[members]) - size[members] for members in groups]
+    held = np.zeros(len(shingles), bool)
     for place, i in enumerate(order):
         bound = matrix[columns[i], : place // GROUP + 1].sum(axis=0)
+        held[columns[i]] = True
         for g in np.flatnonzero(100 * bound >= percent * size[i]):
             members = groups[g]
             if (root[members] == root[i]).all():
                 continue
-            if g not in opened:
-                opened[g] = np.zeros((len(shingles), len(members)), bool)
-                for k, j in enumerate(members):
-                    opened[g][columns[j], k] = True
-            common = opened[g][columns[i]].sum(axis=0)
+            common = np.add.reduceat(held[listed[g]], begins[g], dtype=np.int64)
             linked = members[100 * common >= percent * (size[i] + size[members] - common)]
             for other in np.unique(root[linked]):
                 low, high = sorted((root[i], other))
                 root[root == high] = low
+        held[columns[i]] = False
     return root
 
 

@@ -1,6 +1,7 @@
 """Near duplicates against a comparison of all pairs."""
 
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -77,6 +78,30 @@ def test_groups_skip_no_link():
     assert jaccard_join.linked_sets(sets).tolist() == root
 
 
+def _peak_bytes(job):
+    tracemalloc.start()
+    job()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak
+
+
+def test_memory_follows_the_sets_not_their_square():
+    rng = np.random.default_rng(3)
+    origin = rng.integers(0, 2**60, 100).astype(np.uint64)
+    sets = [np.unique(np.where(rng.random(100) < 0.15, rng.integers(0, 2**60, 100).astype(np.uint64), origin)) for _ in range(1200)]
+    assert _peak_bytes(lambda: jaccard_join.linked_sets(sets)) < 8_000_000
+
+
+def test_shingles_of_many_texts_are_read_in_parts():
+    text = " ".join(f"w{i}" for i in range(1000)).encode()
+    data = np.frombuffer(text * 1500, np.uint8)
+    offsets = np.arange(1501) * len(text)
+    assert _peak_bytes(lambda: jaccard_join.shingle_sets(data, offsets)) < 8 * len(data)
+    hashes, bounds = jaccard_join.shingle_sets(data, offsets)
+    assert (np.diff(bounds) == 997).all() and (hashes.reshape(1500, 997) == hashes[:997]).all()
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     found = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
