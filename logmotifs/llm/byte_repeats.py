@@ -1,8 +1,9 @@
 """Removal of repeated strings of bytes, found by a depth-limited radix sort of suffixes.
 
 Suffixes are ordered only through their first 50 bytes, most significant digits first. Each pass sorts by the next
-eight bytes inside the groups of the pass before and sets aside suffixes that stand alone. The groups that remain
-after the last pass are exactly the repeated strings.
+eight bytes inside the groups of the pass before and sets aside suffixes that stand alone. Groups whose suffixes all go
+on with the same bytes, as most do after the first pass, are left as they are. The groups that remain after the last pass
+are exactly the repeated strings.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from logmotifs.llm.repeats import CROWD, Block, Windows, covered_symbols, remove_repeats
+from logmotifs.llm.sequences import least_of_run, run_lengths
 
 LENGTH = 50
 #: Bytes that decide a fingerprint.
@@ -23,18 +25,26 @@ DIGIT = 8
 
 def equal_groups(data: np.ndarray, suffixes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes, by index, whose first `length` bytes are not unique, and the group of equal ones each is in."""
-    digits = data.astype(np.uint64)
-    for width in (1, 2, 4):
-        digits = (digits[:-width] << np.uint64(8 * width)) | digits[width:]
+    digits = np.ndarray(max(len(data) - DIGIT + 1, 0), ">u8", np.ascontiguousarray(data), strides=(1,))  # from every byte on
     left, group = np.arange(len(suffixes)), np.zeros(len(suffixes), np.int64)
     for depth in [*range(0, length - DIGIT, DIGIT), length - DIGIT]:
-        digit = digits[suffixes[left] + depth]
-        order = np.lexsort((digit, group))
-        new = np.ones(len(order), bool)
-        new[1:] = (digit[order][1:] != digit[order][:-1]) | (group[order][1:] != group[order][:-1])
-        number = np.cumsum(new) - 1
-        shared = np.bincount(number, minlength=1)[number] > 1
-        left, group = left[order][shared], number[shared]
+        if not len(left):
+            break
+        digit = digits[suffixes[left] + depth].astype(np.uint64)
+        if depth:
+            first, size = run_lengths(group)
+            differs = digit != np.repeat(digit[first], size)
+            mixed = np.flatnonzero(np.repeat(np.logical_or.reduceat(differs, first), size))
+            order = mixed[np.lexsort((digit[mixed], group[mixed]))]
+            left[mixed], digit[mixed] = left[order], digit[order]
+        else:
+            order = np.argsort(digit)
+            left, digit = order, digit[order]
+        new = np.ones(len(left), bool)
+        new[1:] = (digit[1:] != digit[:-1]) | (group[1:] != group[:-1])
+        size = np.diff(np.append(np.flatnonzero(new), len(left)))
+        shared = np.repeat(size > 1, size)
+        left, group = left[shared], np.repeat(np.arange(len(size)), size)[shared]
     return left, group
 
 
@@ -47,9 +57,7 @@ def _repeated(
     if len(line):
         suffixes = bounds[line] + np.arange(len(line)) - (np.cumsum(windows) - windows)[line]
         found, group = equal_groups(data, suffixes, length)
-        least = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
-        np.minimum.at(least, group, owners[line[found]])
-        limits[found] = least[group]
+        limits[found] = least_of_run(group, owners[line[found]])
     return limits
 
 
@@ -76,6 +84,6 @@ def remove_repeated_bytes(documents: DataFrame, length: int = LENGTH, crowd: int
     A byte goes if it lies in a string of `length` bytes that also starts in a document with a smaller doc_id. A null text
     is empty, and a null doc_id comes after all others. Rows with equal ids keep what only they share.
     """
-    kind = Windows(length, GRAM, of_words=False, block_bytes=4 << 20)
+    kind = Windows(length, GRAM, of_words=False, block_bytes=4 << 20, across_only=True)
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     return remove_repeats(documents, kind, partial(_repeated, length=length), _cut, schema, crowd)

@@ -13,6 +13,7 @@ content, where equal ones of a block have become one.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmotifs.llm.sequences import (
-    BYTE_CODES, NO_WINDOW, covered, fingerprint_places, gather, grams, text_bytes, window_fingerprints, word_bounds, word_hashes,
+    BYTE_CODES, NO_WINDOW, covered, fingerprint_places, gather, grams, least_of_run, text_bytes, window_fingerprints, word_bounds,
+    word_hashes,
 )
 
 #: Places with one fingerprint beyond which its windows travel one by one.
@@ -36,12 +38,14 @@ class Windows(NamedTuple):
     """Windows of `length` words or bytes; `gram` of them decide a fingerprint.
 
     A task holds a block of about `block_bytes` of text at a time, with several numbers for each word or byte.
+    With `across_only`, windows need not be compared with others of their own document.
     """
 
     length: int
     gram: int
     of_words: bool
     block_bytes: int
+    across_only: bool = False
 
 
 #: For distinct stretches (bytes, bounds, windows in each, least document, copies): the value that a window must
@@ -65,13 +69,17 @@ class Block:
         self.fingerprints = window_fingerprints(self.symbols, self.bounds, kind.gram, kind.length)
 
     def values(self, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct fingerprints by bucket, the places of each, and where each bucket begins."""
-        places = fingerprint_places(self.symbols, self.fingerprints, self.kind.gram, self.kind.length)
-        values, counts = np.unique(places, return_counts=True)
-        bucket = (values % np.uint64(buckets)).astype(np.int64)
+        """The distinct fingerprints by bucket, how often each occurs, and where each bucket begins."""
+        if self.kind.across_only:  # equal windows of two documents lie in two stretches
+            found = self.fingerprints[self.stretches[0]]
+        else:
+            found = fingerprint_places(self.symbols, self.fingerprints, self.kind.gram, self.kind.length)
+        values, counts = np.unique(found, return_counts=True)
+        bucket = (values % np.uint64(buckets)).astype(np.min_scalar_type(buckets))  # small numbers are sorted faster
         order = np.argsort(bucket, kind="stable")
-        return values[order], counts[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
+        return values[order], counts[order], np.searchsorted(bucket[order], np.arange(buckets + 1).astype(bucket.dtype))
 
+    @cached_property
     def stretches(self) -> tuple[np.ndarray, np.ndarray]:
         """First window of every run of at most STRETCH windows with one fingerprint, and the windows in it."""
         prints = self.fingerprints
@@ -144,9 +152,9 @@ def _send_stretches(kind: Windows, buckets: int):
         block = Block(table, kind)
         values, _, at = block.values(buckets)
         shared, crowded = _flags(answers, "shared", at), _flags(answers, "crowded", at)
-        first, size = block.stretches()
+        first, size = block.stretches
         order = np.argsort(values)
-        place = order[np.searchsorted(values, block.fingerprints[first], sorter=order)] if len(values) else first
+        place = order[np.searchsorted(values[order], block.fingerprints[first])] if len(values) else first
         whole = shared[place] & ~crowded[place]
         single = np.repeat(first[crowded[place]], size[crowded[place]])
         single += np.arange(len(single)) - np.repeat(np.cumsum(size[crowded[place]]) - size[crowded[place]], size[crowded[place]])
@@ -229,7 +237,8 @@ def _lookup(keys: np.ndarray, known: np.ndarray, values: np.ndarray, missing: in
     if not len(known):
         return np.full(len(keys), missing, values.dtype)
     order = np.argsort(known)
-    place = order[np.minimum(np.searchsorted(known, keys, sorter=order), len(known) - 1)]
+    known, values = known[order], values[order]
+    place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
     return np.where(known[place] == keys, values[place], np.array(missing, values.dtype))
 
 
@@ -239,15 +248,14 @@ def marked_windows(block: Block, answers: pa.Table, earlier_only: bool) -> np.nd
     earlier_only: a stretch that an earlier document of the same block holds too is marked as a whole.
     """
     alone = np.array(answers["alone"].to_pylist(), bool)
-    first, size = block.stretches()
-    ids = word_hashes(block.data, *block.spans(first, size))
+    first, size = block.stretches
+    ids, owner = word_hashes(block.data, *block.spans(first, size)), block.owners(first)
+    order = np.argsort(ids)  # equal stretches side by side
+    first, size, ids, owner = first[order], size[order], ids[order], owner[order]
     whole, single = (answers.filter(pa.array(part)) for part in (~alone, alone))
     masks = _lookup(ids, _joined(whole, "ids", "<u8")[0], _joined(whole, "values", "<u8")[0], 0)
     if earlier_only:
-        _, which = np.unique(ids, return_inverse=True)
-        owner, least = block.owners(first), np.full(len(ids), np.iinfo(np.int64).max)
-        np.minimum.at(least, which, owner)
-        masks = np.where(owner > least[which], NO_WINDOW, masks)
+        masks = np.where(owner > least_of_run(ids, owner), NO_WINDOW, masks)
     use = np.flatnonzero(masks)
     bits = np.unpackbits(masks[use].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").astype(bool)
     bits &= np.arange(STRETCH) < size[use, None]

@@ -12,6 +12,8 @@ import pyarrow as pa
 
 #: Symbols worked on at a time, so that memory does not depend on the length of a text.
 CHUNK = 1 << 20
+#: The same for steps that read every symbol many times, so that all they hold fits into a processor's cache.
+SMALL_CHUNK = 1 << 16
 _SEEDS = np.random.default_rng(7)
 #: A random 64-bit value for each byte.
 BYTE_CODES = _SEEDS.integers(1, 2**64, 256, dtype=np.uint64)
@@ -84,10 +86,10 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     hashes = np.empty(len(starts), np.uint64)
     begin = 0
     while begin < len(starts):
-        stop = max(begin + 1, int(np.searchsorted(ends, starts[begin] + CHUNK, "right")))
+        stop = max(begin + 1, int(np.searchsorted(ends, starts[begin] + SMALL_CHUNK, "right")))
         origin = starts[begin]
         part = BYTE_CODES[data[origin : ends[stop - 1]]]
-        up, down = _power_tables(max(CHUNK, len(part)))
+        up, down = _power_tables(max(SMALL_CHUNK, len(part)))
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(part * up[: len(part)], out=sums[1:])
         a, b = starts[begin:stop] - origin, ends[begin:stop] - origin
@@ -97,7 +99,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """pick (minimum or maximum) over every `width` values in a row."""
+    """pick (minimum, maximum or logical or) over every `width` values in a row."""
     size = 1
     while 2 * size <= width:
         values = pick(values[:-size], values[size:])
@@ -141,8 +143,8 @@ def window_fingerprints(symbols: np.ndarray, offsets: np.ndarray, gram: int, len
     sample by which equal windows meet.
     """
     least = np.full(len(symbols), NO_WINDOW)
-    for begin in range(0, max(len(symbols) - length + 1, 0), CHUNK):
-        hashes = grams(symbols[begin : begin + CHUNK + length - 1], gram)
+    for begin in range(0, max(len(symbols) - length + 1, 0), SMALL_CHUNK):
+        hashes = grams(symbols[begin : begin + SMALL_CHUNK + length - 1], gram)
         smallest = _sliding(np.minimum, hashes, length - gram + 1)
         least[begin : begin + len(smallest)] = smallest
     least[~usable_starts(offsets, length)] = NO_WINDOW
@@ -154,8 +156,8 @@ def fingerprint_places(symbols: np.ndarray, fingerprints: np.ndarray, gram: int,
     width = length - gram + 1
     largest = np.concatenate((np.zeros(width - 1, np.uint64), np.where(fingerprints == NO_WINDOW, np.uint64(0), fingerprints)))
     found = [np.zeros(0, np.uint64)]
-    for begin in range(0, max(len(symbols) - gram + 1, 0), CHUNK):
-        hashes = grams(symbols[begin : begin + CHUNK + gram - 1], gram)
+    for begin in range(0, max(len(symbols) - gram + 1, 0), SMALL_CHUNK):
+        hashes = grams(symbols[begin : begin + SMALL_CHUNK + gram - 1], gram)
         found.append(hashes[_sliding(np.maximum, largest[begin : begin + len(hashes) + width - 1], width) == hashes])
     return np.concatenate(found)
 
@@ -169,7 +171,18 @@ def gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
 
 def covered(marked: np.ndarray, n: int, length: int) -> np.ndarray:
     """Which of n symbols lie in a window of `length` symbols that starts at a marked position."""
-    change = np.zeros(n + 1, np.int32)
-    np.add.at(change, marked, 1)
-    np.subtract.at(change, marked + length, 1)
-    return np.cumsum(change[:n]) > 0
+    starts = np.zeros(n + length - 1, bool)
+    starts[marked + length - 1] = True
+    return _sliding(np.logical_or, starts, length)
+
+
+def run_lengths(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys begins, and how many there are in it."""
+    first = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1])))
+    return first, np.diff(np.append(first, len(keys)))
+
+
+def least_of_run(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For every entry the least value in its run of equal keys."""
+    first, size = run_lengths(keys)
+    return np.repeat(np.minimum.reduceat(values, first), size) if len(keys) else values

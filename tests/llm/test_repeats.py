@@ -4,9 +4,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from logmotifs.llm import byte_repeats, word_repeats
+from logmotifs.llm import byte_repeats, repeats, word_repeats
 
 
 def corpus(seed):
@@ -63,6 +64,25 @@ def test_repeated_bytes(spark, crowd):
     assert [(row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) for row in rows] == expected
 
 
+def test_bytes_that_repeat_side_by_side_in_one_text_are_not_sent_on():
+    kind = repeats.Windows(50, 16, of_words=False, block_bytes=1 << 20, across_only=True)
+    counts = lambda *texts: repeats.Block(pa.table({"doc_id": range(len(texts)), "text": texts}), kind).values(255)[1].tolist()
+    assert counts("ab" * 40) == [1]
+    assert counts("ab" * 40, "ab" * 40) == [2]
+
+
+@pytest.mark.parametrize("depth", [8, 13, 50])
+def test_equal_groups_are_the_repeated_strings(depth):
+    data = np.random.default_rng(depth).integers(0, 2, 300).astype(np.uint8)
+    data = np.concatenate([data, data[20:120], data[40:90]])
+    starts = np.arange(len(data) - depth + 1)
+    strings = [data[i : i + depth].tobytes() for i in starts]
+    found, group = byte_repeats.equal_groups(data, starts, depth)
+    seen = Counter(strings)
+    assert sorted(found) == [i for i in starts if seen[strings[i]] > 1]
+    assert len(set(group)) == len({(number, strings[i]) for number, i in zip(group, found, strict=True)}) == len({strings[i] for i in found})
+
+
 @pytest.mark.parametrize("most", [1, 7, 1000])
 @pytest.mark.parametrize("depth", [1, 3, 5, 8])
 def test_deep_nodes_join_equal_starts(most, depth):
