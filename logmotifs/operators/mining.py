@@ -111,20 +111,33 @@ def _adding_tasks(lines: DataFrame, parts: int) -> int | None:
 
 
 def _dealt(lines: DataFrame, keys: list[str], parts: int) -> DataFrame:
-    """Lines dealt into ``parts`` by key, with ``_part``, the same number for all lines of a task."""
+    """Lines dealt into ``parts``, with ``_part``, the same number for all lines of a task.
+
+    Many lines are dealt window by window, so that a part holds lines of few windows, which have much in common.  A window
+    gets as many parts as its lines need, and a line's key decides which of them it goes to.
+    """
     if not _adding_tasks(lines, parts):
         return lines.repartition(parts, *keys).withColumn("_part", F.lit(0))  # nothing is counted by part
-    part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
-    return lines.withColumn("_part", part).repartitionById(parts, "_part")
+    sizes = lines.groupBy(F.col("window_end").alias("_window")).agg(F.sum(F.octet_length("log") + F.lit(VALUE_BYTES)).alias("_size"))
+    before = Window.orderBy("_window").rowsBetween(Window.unboundedPreceding, -1)
+    windows = broadcast_if_small(cut_lineage(sizes.withColumn("_start", F.coalesce(F.sum("_size").over(before), F.lit(0)))))
+    share = F.pmod(F.xxhash64(*keys), F.lit(1 << 20)) / F.lit(1 << 20)
+    part = F.least(F.floor((F.col("_start") + share * F.col("_size")) / F.lit(PART_BYTES)), F.lit(parts - 1)).cast("int")
+    placed = lines.join(windows, F.col("window_end").eqNullSafe(F.col("_window"))).withColumn("_part", part)
+    return placed.drop("_window", "_size", "_start").repartitionById(parts, "_part")
 
 
-def _frequent_token_runs(lines: DataFrame, keys: list[str], min_occurrence: int,
-                         parts: int) -> tuple[DataFrame, DataFrame]:
-    """Frequent single tokens per window, and each line's frequent-token positions as a sorted run array.
+def _frequent_token_runs(lines: DataFrame, keys: list[str], min_occurrence: int, parts: int,
+                         carried: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Frequent single tokens per window, and the lines' frequent-token positions as sorted run arrays.
 
     Positions are chosen by a hash of window and token, which is small enough to send to every task.  A rare token that
     shares a hash does no harm, as the phrases that hold it are counted like all others.  Lines are dealt into ``parts``
-    by key first, so a line's positions are already together; ``_part`` tells which part a run is in.
+    by key first, so a line's positions are already together.
+
+    Lines that differ only in rare tokens, such as ids and numbers, have the same run.  If there are many lines, equal
+    runs in a part are given once; ``lines`` tells how many lines have it and ``_part`` which part it is in.  Lines with
+    different values of the keys in ``carried`` stay apart.
     """
     singles = cut_lineage(
         _tokens(lines, []).groupBy("window_end", "token").agg(F.count(F.lit(1)).alias("occurrence"))
@@ -133,7 +146,9 @@ def _frequent_token_runs(lines: DataFrame, keys: list[str], min_occurrence: int,
     keep = broadcast_if_small(singles.select(name))
     kept = _tokens(_dealt(lines, keys, parts), [*keys, "_part"]).withColumn("_name", name).join(keep, "_name", "left_semi")
     runs = kept.groupBy(*keys, "_part", "window_end").agg(F.sort_array(F.collect_list(F.struct("pos0", "piece"))).alias("run"))
-    return singles, runs
+    if not _adding_tasks(lines, parts):
+        return singles, runs.withColumn("lines", F.lit(1))
+    return singles, runs.groupBy("_part", "window_end", *carried, "run").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def _starts(runs: DataFrame, longest: int, carried: tuple[str, ...] = ()) -> DataFrame:
@@ -171,9 +186,13 @@ def _count(phrases: DataFrame, by: list[str], parts: int, **counts: Column) -> D
 
 
 def _phrases_of_frequent_tokens(lines: DataFrame, keys: list[str], min_occurrence: int, max_tokens: int, parts: int,
-                                carried: tuple[str, ...] = ("_part",)) -> DataFrame:
-    """Every occurrence of a phrase of frequent tokens: ``window_end, num_tokens, pattern`` and the keys in ``carried``."""
-    _, runs = _frequent_token_runs(lines, keys, min_occurrence, parts)
+                                carried: tuple[str, ...] = ()) -> DataFrame:
+    """Phrases of frequent tokens where they occur: ``_part, lines, window_end, num_tokens, pattern`` and the keys in ``carried``.
+
+    A row stands for an occurrence in each of ``lines`` equal lines.
+    """
+    _, runs = _frequent_token_runs(lines, keys, min_occurrence, parts, carried)
+    carried = ("_part", "lines", *carried)
     spans = _starts(runs, max_tokens, carried).select(
         "window_end", *carried, "next", F.explode(F.sequence(F.lit(1), F.size("next"))).alias("num_tokens"))
     return spans.where(_is_phrase(F.col("num_tokens"))).select(
@@ -192,8 +211,9 @@ def frequent_patterns_in_two_periods(lines: DataFrame, keys: list[str], min_occu
     """
     whole = lines.withColumn("window_end", F.timestamp_seconds(F.lit(0)))  # both periods are one window
     parts = _parts(whole, PART_BYTES)
-    phrases = _phrases_of_frequent_tokens(whole, [*keys, "later"], min_occurrence, max_tokens, parts, ("_part", "later"))
-    counts = _count(phrases, ["pattern"], parts, before=F.count_if(~F.col("later")), after=F.count_if("later"))
+    phrases = _phrases_of_frequent_tokens(whole, [*keys, "later"], min_occurrence, max_tokens, parts, ("later",))
+    counted = lambda period: F.sum(F.when(period, F.col("lines")).otherwise(0))
+    counts = _count(phrases, ["pattern"], parts, before=counted(~F.col("later")), after=counted(F.col("later")))
     return counts.where(F.col("before") + F.col("after") >= min_occurrence)
 
 
@@ -205,13 +225,14 @@ def frequent_patterns_by_runs(lines: DataFrame, keys: list[str], min_occurrence:
     its tokens, so a phrase is never more frequent than its rarest token.  Single
     tokens are counted first; only positions of frequent tokens are kept (a semi
     join) and regrouped per line (``keys`` identify a line, so a group is one line);
-    phrases are then cut only inside runs of consecutive kept positions.  Phrases with
+    phrases are then cut only inside runs of consecutive kept positions, once for
+    equal runs of a part.  Phrases with
     an id, number or address in them are never built or shuffled, which is most of
     what a one-pass count would send through the shuffle.  ``lines`` are read twice.
     """
     parts = _parts(lines, PART_BYTES)
     phrases = _phrases_of_frequent_tokens(lines, keys, min_occurrence, max_tokens, parts)
-    counts = _count(phrases, ["window_end", "pattern", "num_tokens"], parts, occurrence=F.count(F.lit(1)))
+    counts = _count(phrases, ["window_end", "pattern", "num_tokens"], parts, occurrence=F.sum("lines"))
     return counts.where(F.col("occurrence") >= min_occurrence)
 
 
@@ -220,8 +241,8 @@ def frequent_patterns_levelwise(lines: DataFrame, keys: list[str], min_occurrenc
     """Breadth-first mining: level n+1 grows only the occurrences of frequent level-n phrases.
 
     Level 1 is the frequent tokens; every later occurrence lies inside a run of
-    frequent tokens, so the runs (one sorted array per line, ``keys`` identify a
-    line) are materialised once in the shared checkpoint folder and each level
+    frequent tokens, so the runs (one sorted array
+    for equal lines; ``keys`` identify a line) are materialised once in the shared checkpoint folder and each level
     explodes only run positions whose next n entries are consecutive, keeps those
     whose n-token prefix is frequent (semi join) and counts the (n+1)-token phrases.
     Each level is materialised, so level ten does not carry the plan of the nine
@@ -238,12 +259,12 @@ def frequent_patterns_levelwise(lines: DataFrame, keys: list[str], min_occurrenc
             break
         survivors = broadcast_if_small(level.select("window_end", F.col("pattern").alias("prefix")))
         grown = (
-            _starts(runs, n + 1, ("_part",)).where(_is_phrase(F.lit(n + 1)))
-            .select("_part", "window_end", _run_phrase(F.lit(n)).alias("prefix"), _run_phrase(F.lit(n + 1)).alias("pattern"))
+            _starts(runs, n + 1, ("_part", "lines")).where(_is_phrase(F.lit(n + 1)))
+            .select("_part", "lines", "window_end", _run_phrase(F.lit(n)).alias("prefix"), _run_phrase(F.lit(n + 1)).alias("pattern"))
             .join(survivors, ["window_end", "prefix"], "left_semi")
         )
         level = cut_lineage(
-            _count(grown, ["window_end", "pattern"], parts, occurrence=F.count(F.lit(1)))
+            _count(grown, ["window_end", "pattern"], parts, occurrence=F.sum("lines"))
             .where(F.col("occurrence") >= min_occurrence)
             .select("window_end", "pattern", F.lit(n + 1).alias("num_tokens"), "occurrence"))
         levels.append(level)

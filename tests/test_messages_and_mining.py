@@ -70,3 +70,14 @@ def test_counts_are_added_up_in_more_tasks_when_there_are_more_lines(spark, monk
     assert many[0].rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
     periods = operators.frequent_patterns_in_two_periods(lines.selectExpr("id", "log", "id >= 20 AS later"), ["id"], min_occurrence=60)
     assert {tuple(row) for row in periods.collect()} == {("a", 40, 80), ("b", 20, 40), ("a b", 20, 40), ("b a", 20, 40), ("a b a", 20, 40)}
+
+
+def test_phrases_are_cut_once_for_equal_lines_of_a_part(spark, monkeypatch):
+    """Made-up lines that differ only in a number, in four windows."""
+    monkeypatch.setattr(operators, "PART_BYTES", 100)
+    lines = spark.range(400).selectExpr("id", "timestamp_seconds(id % 4) AS window_end", "'a b ' || id AS log")
+    _, runs = operators._frequent_token_runs(lines, ["id"], 50, operators._parts(lines, 100))
+    rows = runs.selectExpr("_part", "window_end", "lines").collect()
+    parts = {row["_part"] for row in rows}
+    assert sum(row["lines"] for row in rows) == 400
+    assert len(parts) > 50 and len(rows) <= len(parts) + 3  # a part holds one window, or the end of one and the start of the next
